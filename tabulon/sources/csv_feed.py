@@ -87,7 +87,7 @@ def load_csv_with_header(lines: DataFrame, columns: tuple[tuple[str, str], ...])
     values, problems = [], []
     for name, data_type in columns:
         pos = F.col(f"_pos_{name}")
-        raw = F.when(pos > 0, F.element_at("_fields", pos))
+        raw = F.when(pos > 0, F.try_element_at("_fields", pos))
         present = F.when(F.trim(raw) != "", raw) if data_type != "string" else F.when(raw != "", raw)
         value = typed_value(present, data_type)
         values.append(value.alias(name))

@@ -155,7 +155,7 @@ def load_with_header(lines: DataFrame, columns: tuple[str, ...] = SPORTS_COLUMNS
     accepted = df.where(ok).select(
         "file_name",
         "line_no",
-        *[F.element_at("_fields", F.col(f"_pos_{name}")).alias(name) for name in columns],
+        *[F.try_element_at("_fields", F.col(f"_pos_{name}")).alias(name) for name in columns],
     )
     reason = (
         F.when(~F.col("_has_all"), F.lit("header lacks a column"))
