@@ -105,3 +105,14 @@ def assert_same_rows(actual, expected, ordered: bool = False):
         missing = list((ce - ca).items())[:5]
         extra = list((ca - ce).items())[:5]
         assert ca == ce, f"{len(a)} vs {len(e)} rows; missing {missing}; unexpected {extra}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
