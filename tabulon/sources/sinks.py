@@ -50,15 +50,6 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable dataset."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 class VersionedTable:
     """A parquet table replaced one complete version at a time.
 
@@ -103,6 +94,18 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(version))
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version``, or None.
+
+        A step that builds version ``n`` from the previous one reads it with
+        this, so replaying step ``n`` never reads the folder it overwrites.
+        """
+        log = self.log()
+        if log is None:
+            return None
+        row = log.where(F.col("version") < version).agg(F.max("version")).first()
+        return None if row is None or row[0] is None else self.read(row[0])
+
     def commit(self, df: DataFrame, version: int, note: str = "") -> DataFrame:
         """Write ``df`` as ``version`` and record it; returns the written version."""
         df.write.mode("overwrite").parquet(self.version_path(version))
