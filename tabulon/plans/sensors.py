@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.rules import deviation_flag, temperature_change
 from tabulon.operators.ranking import top_per_group
 from tabulon.plans.common import finish
+from tabulon.sources.catalog import register_functions, register_tables
 from tabulon.sources.sinks import schema_report
 from tabulon.sources.tables import Tables
 
@@ -210,6 +211,22 @@ def temperature_change_check(hvac: DataFrame) -> DataFrame:
     )
 
 
+# The country counts in SQL, over the raw tables registered as views and the
+# deviation test registered as the SQL function isTempChange.
+DEVIATIONS_BY_COUNTRY_SPARK_SQL = """
+SELECT b.Country, count(h.reading_id) AS OccurenceCount
+FROM buildings AS b
+JOIN (SELECT BuildingID, reading_id FROM hvac_readings WHERE isTempChange(TargetTemp, ActualTemp) = 1) AS h
+  ON b.BuildingID = h.BuildingID
+GROUP BY b.Country
+"""
+
+
+def deviations_by_country_sql(spark: SparkSession) -> DataFrame:
+    """The country counts as a SQL user writes them, over registered views and SQL functions."""
+    return spark.sql(DEVIATIONS_BY_COUNTRY_SPARK_SQL)
+
+
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
@@ -229,6 +246,13 @@ def temperature_deviations_job(spark: SparkSession, tables_dir: str, output_dir:
     return finish(deviations_by_country(buildings, hvac), output_dir, "country_deviations")
 
 
+def sql_temperature_deviations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the raw tables as views and the rules as SQL functions, then count in SQL."""
+    register_tables(spark, tables_dir)
+    register_functions(spark)
+    return deviations_by_country_sql(spark)
+
+
 def flag_hvac_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_readings(Tables(spark, tables_dir).hvac_readings)
 
