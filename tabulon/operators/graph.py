@@ -20,42 +20,56 @@ from tabulon.operators.lineage import cut_lineage
 # Damping factor of the rank iteration: the chance of following an edge.
 DAMPING = 0.85
 
+# The rank iteration checks its convergence every this many rounds.
+CHECK_EVERY = 5
+
 
 def shortest_hops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """All pairs ``(from_city, to_city)`` joined by a directed path, with the fewest edges.
 
     Breadth-first search from every node at once: round k joins the pairs
     first reached in round k-1 with the edges and keeps the pairs not seen
-    before.  The loop ends when a round reaches no new pair, after as many
-    rounds as the longest shortest path.
+    before.  Each round's new pairs are checkpointed once and never
+    rewritten; the pairs seen so far are the union of those levels.  The
+    loop ends when a round reaches no new pair, after as many rounds as the
+    longest shortest path.
     """
     edges = cut_lineage(
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .select("src", "dst")
         .distinct()
     )
-    reached = cut_lineage(
+    first = cut_lineage(
         edges.select(
             F.col("src").alias("from_city"), F.col("dst").alias("to_city"), F.lit(1).alias("hops")
         )
     )
-    frontier = reached
+    levels = [first]
+    frontier = first
     hops = 1
     while max_rounds is None or hops < max_rounds:
         hops += 1
+        seen = _union([lv.select("from_city", "to_city") for lv in levels])
         step = (
             frontier.join(edges, frontier["to_city"] == edges["src"])
             .select("from_city", F.col("dst").alias("to_city"))
             .where(F.col("from_city") != F.col("to_city"))
             .distinct()
-            .join(reached.select("from_city", "to_city"), ["from_city", "to_city"], "left_anti")
+            .join(seen, ["from_city", "to_city"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
         frontier = cut_lineage(step)
         if frontier.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(frontier))
-    return reached.select("from_city", "to_city", F.col("hops").cast("int"))
+        levels.append(frontier)
+    return _union(levels).select("from_city", "to_city", F.col("hops").cast("int"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -103,9 +117,11 @@ def weighted_rank(
     """Stationary ranks of a random walk on weighted edges, with teleporting.
 
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum_{dangling} r / N)``:
-    a node without outgoing edges spreads its rank over all nodes.  The loop
-    runs until the ranks move by less than ``tolerance`` in total (L1), which
-    shrinks by the factor ``d`` per round.  ``edges`` has ``src, dst, weight``;
+    a node without outgoing edges spreads its rank over all nodes.  The mass
+    of those nodes enters each round as a scalar subquery, so a round is one
+    job; every few rounds the loop checks whether the ranks moved by less
+    than ``tolerance`` in total (L1), which shrinks by the factor ``d`` per
+    round.  ``edges`` has ``src, dst, weight``;
     ``nodes`` has one column ``node``.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
@@ -126,8 +142,8 @@ def weighted_rank(
             F.lit(1.0 / n).alias("rank"),
         )
     )
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
+        dangling_mass = F.coalesce(ranks.where("dangling").agg(F.sum("rank")).scalar(), F.lit(0.0))
         received = (
             ranks.join(shares, ranks["node"] == shares["src"])
             .groupBy(F.col("dst").alias("node"))
@@ -139,16 +155,14 @@ def weighted_rank(
                 "dangling",
                 (
                     F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("received"), F.lit(0.0)) + F.lit(dangling_mass / n))
+                    + F.lit(damping) * (F.coalesce(F.col("received"), F.lit(0.0)) + dangling_mass / n)
                 ).alias("rank"),
                 F.col("rank").alias("previous"),
             )
         )
-        moved, dangling_mass = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("previous"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
-        ).first()
         ranks = updated.select("node", "dangling", "rank")
-        if moved < tolerance:
-            break
+        if round_no % CHECK_EVERY == 0:
+            moved = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+            if moved < tolerance:
+                break
     return ranks.select("node", "rank")

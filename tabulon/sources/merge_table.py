@@ -60,6 +60,7 @@ class MergeTable:
         self.order = list(order)
         self.partition_name = partition_name
         self.partition_value = partition_value
+        self._steps: dict[int, set[str]] | None = None
 
     @property
     def data_path(self) -> str:
@@ -78,22 +79,27 @@ class MergeTable:
         self.spark.createDataFrame([(batch, step, note)], _LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(f"{self.root}/_log")
+        self.steps().setdefault(batch, set()).add(step)
 
     def steps(self) -> dict[int, set[str]]:
-        """Recorded steps per batch (a small table: one row per step)."""
-        log = self.log()
-        done: dict[int, set[str]] = {}
-        if log is not None:
-            for row in log.collect():
-                done.setdefault(row["batch"], set()).add(row["step"])
-        return done
+        """Recorded steps per batch (a small table: one row per step).
+
+        The log is read once per ``MergeTable`` object and then kept up to
+        date by its own records; one job owns a table at a time.
+        """
+        if self._steps is None:
+            log = self.log()
+            done: dict[int, set[str]] = {}
+            if log is not None:
+                for row in log.collect():
+                    done.setdefault(row["batch"], set()).add(row["step"])
+            self._steps = done
+        return self._steps
 
     def last_committed(self) -> int | None:
         """The greatest committed batch number, or None."""
-        log = self.log()
-        if log is None:
-            return None
-        return log.where(F.col("step") == "committed").agg(F.max("batch")).first()[0]
+        committed = [b for b, steps in self.steps().items() if "committed" in steps]
+        return max(committed) if committed else None
 
     def read(self) -> DataFrame | None:
         """The current table without its partition column, or None before the first commit."""
