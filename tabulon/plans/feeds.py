@@ -142,20 +142,36 @@ def feed_line_audit(lines: DataFrame) -> DataFrame:
 
 
 def measure_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """For each text column read as a number: rows, nulls, readable and unreadable values."""
+    """For each text column read as a number: rows, nulls, readable and unreadable values.
+
+    Each table is scanned once: one aggregate counts all of its audited
+    columns, and its single result row is turned into one row per column.
+    """
     parts = []
-    for table, column in MEASURE_COLUMNS:
-        c = F.col(column)
-        parts.append(
-            tables[table].agg(
-                F.lit(table).alias("table_name"),
+    for table in dict.fromkeys(t for t, _ in MEASURE_COLUMNS):
+        columns = [c for t, c in MEASURE_COLUMNS if t == table]
+        counts = []
+        for column in columns:
+            c = F.col(column)
+            counts += [
+                F.count(F.when(c.isNull(), 1)).alias(f"{column}__null"),
+                F.count(F.when(is_readable_number(c), 1)).alias(f"{column}__readable"),
+                F.count(F.when(~is_readable_number(c), 1)).alias(f"{column}__unreadable"),
+            ]
+        row = tables[table].agg(F.count(F.lit(1)).alias("total_rows"), *counts)
+        per_column = F.explode(F.array(*[
+            F.struct(
                 F.lit(column).alias("column_name"),
-                F.count(F.lit(1)).alias("total_rows"),
-                F.count(F.when(c.isNull(), 1)).alias("null_values"),
-                F.count(F.when(is_readable_number(c), 1)).alias("readable_values"),
-                F.count(F.when(~is_readable_number(c), 1)).alias("unreadable_values"),
+                F.col(f"{column}__null").alias("null_values"),
+                F.col(f"{column}__readable").alias("readable_values"),
+                F.col(f"{column}__unreadable").alias("unreadable_values"),
             )
-        )
+            for column in columns
+        ])).alias("m")
+        parts.append(row.select("total_rows", per_column).select(
+            F.lit(table).alias("table_name"), "m.column_name", "total_rows",
+            "m.null_values", "m.readable_values", "m.unreadable_values",
+        ))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -269,8 +269,15 @@ def student_grade_reports_job(spark: SparkSession, tables_dir: str, output_dir:
     return result
 
 
-def student_average_intersection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return average_intersection(Tables(spark, tables_dir).student_marks)
+def student_average_intersection_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Names with a common average; with ``output_dir`` also written as ``common_averages``,
+    with a one-row ``common_average_message`` that says when there is none."""
+    result = average_intersection(Tables(spark, tables_dir).student_marks)
+    if output_dir is None:
+        return result
+    written = finish(result, output_dir, "common_averages")
+    finish(intersection_message(written), output_dir, "common_average_message")
+    return written
 
 
 def average_marks_by_student_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.text import split_tokens
 from tabulon.operators.ranking import top_rows
 from tabulon.plans.common import finish
+from tabulon.sources.lines import read_lines
 from tabulon.sources.tables import Tables
 
 # DuckDB form of the space split, for the reference SQL below.
@@ -137,6 +138,16 @@ def word_document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_count_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Number of lines of plain text files, read in parallel as lines."""
+    return line_count(read_lines(spark, paths))
+
+
+def word_frequencies_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Word frequencies of plain text files."""
+    return word_frequencies(read_lines(spark, paths))
+
+
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
