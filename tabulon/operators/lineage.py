@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import hashlib
 
+# Layout of the state that jobs keep under the checkpoint root; state of another layout is not read.
+STATE_LAYOUT = 2
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,7 +36,7 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     resumes from its state; other inputs get another folder.
     """
     digest = hashlib.sha256("\0".join(inputs).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tabulon/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/tabulon-state-{STATE_LAYOUT}/{job}/{digest}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

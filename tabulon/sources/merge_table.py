@@ -5,25 +5,25 @@ readings, the date of measurement), so a batch rewrites only the partitions
 it touches: corrections and late readings land in the few dates they belong
 to, not in the whole table.
 
-Every merge runs in two recorded steps, each followed by a record in the
-table's commit log (written with Spark, so it works on any shared file
-system):
-
-1. *staged*: the touched partitions are read, merged with the batch, and
-   written complete to a staging folder for that batch;
-2. *committed*: the staged rows replace the touched partitions (dynamic
-   partition overwrite).  The rows are rebalanced by partition first, so
-   adaptive execution writes about one file per partition and splits a
-   partition that is too large for one task.
-
-A job stopped anywhere is simply run again: a committed batch is skipped, a
-staged one repeats only step 2 from its staging folder, and any other batch
-starts over.  Merging keeps the greatest version per key, which does not
-depend on order or batch boundaries, so replaying a batch cannot double a row.
+Nothing is ever overwritten.  A merge reads the current rows of the touched
+partitions, merges the batch into them, and writes the result into a new
+attempt folder (partitioned as the table).  It then appends to a manifest
+one row per touched partition naming that attempt, and finally records the
+batch as committed in the commit log.  The current table is, for every
+partition, the attempt of the newest committed batch that touched it; it is
+read through a small broadcast semi-join on the partition columns, so Spark
+prunes every other folder.
+
+A job stopped anywhere is simply run again: a committed batch is skipped,
+and any other batch is merged again into a new attempt; attempts that were
+never committed are ignored.  Merging keeps the greatest version per key,
+which does not depend on order or batch boundaries, so replaying a batch
+cannot double a row.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,12 +32,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.operators.latest import merge_latest
+from tabulon.sources.sinks import new_folder_name
 
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType()),
-        T.StructField("step", T.StringType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("note", T.StringType()),
+        T.StructField("committed_at", T.LongType()),
+    ]
+)
+
+_MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("part", T.StringType()),
     ]
 )
 
@@ -60,76 +70,85 @@ class MergeTable:
         self.order = list(order)
         self.partition_name = partition_name
         self.partition_value = partition_value
-        self._steps: dict[int, set[str]] | None = None
+        self._committed: dict[int, str] | None = None
 
     @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
-
-    def _staging_path(self, batch: int) -> str:
-        return f"{self.root}/_staging/batch={batch:012d}"
+    def attempts_path(self) -> str:
+        return f"{self.root}/attempts"
 
-    def log(self) -> DataFrame | None:
+    def _read_json(self, name: str, schema: T.StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log")
+            return self.spark.read.schema(schema).json(f"{self.root}/{name}")
         except AnalysisException:
             return None
 
-    def _record(self, batch: int, step: str, note: str) -> None:
-        self.spark.createDataFrame([(batch, step, note)], _LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(f"{self.root}/_log")
-        self.steps().setdefault(batch, set()).add(step)
+    def committed(self) -> dict[int, str]:
+        """The committed attempt of each batch (a small table: one row per commit).
 
-    def steps(self) -> dict[int, set[str]]:
-        """Recorded steps per batch (a small table: one row per step).
-
-        The log is read once per ``MergeTable`` object and then kept up to
-        date by its own records; one job owns a table at a time.
+        Read once per ``MergeTable`` object and then kept up to date by its
+        own commits; one job owns a table at a time.
         """
-        if self._steps is None:
-            log = self.log()
-            done: dict[int, set[str]] = {}
+        if self._committed is None:
+            log = self._read_json("_log", _LOG_SCHEMA)
+            latest: dict[int, tuple[int, str]] = {}
             if log is not None:
-                for row in log.collect():
-                    done.setdefault(row["batch"], set()).add(row["step"])
-            self._steps = done
-        return self._steps
+                for r in log.collect():
+                    if r["batch"] not in latest or r["committed_at"] > latest[r["batch"]][0]:
+                        latest[r["batch"]] = (r["committed_at"], r["attempt"])
+            self._committed = {b: a for b, (_, a) in latest.items()}
+        return self._committed
 
     def last_committed(self) -> int | None:
         """The greatest committed batch number, or None."""
-        committed = [b for b, steps in self.steps().items() if "committed" in steps]
-        return max(committed) if committed else None
+        done = self.committed()
+        return max(done) if done else None
+
+    def _current_files(self) -> DataFrame:
+        """Rows of the attempts that hold each partition's current version (partition column kept)."""
+        files = self.spark.read.option("basePath", self.attempts_path).parquet(f"{self.attempts_path}/*")
+        manifest = self._read_json("_manifest", _MANIFEST_SCHEMA)
+        committed = self.spark.createDataFrame(list(self.committed().items()), "batch bigint, attempt string")
+        current = (
+            manifest.join(committed, ["batch", "attempt"], "left_semi")
+            .groupBy("part")
+            .agg(F.max_by("attempt", "batch").alias("attempt"))
+            .select("attempt", F.col("part").cast(files.schema[self.partition_name].dataType)
+                    .alias(self.partition_name))
+        )
+        return files.join(F.broadcast(current), ["attempt", self.partition_name], "left_semi").drop("attempt")
 
     def read(self) -> DataFrame | None:
         """The current table without its partition column, or None before the first commit."""
-        if self.last_committed() is None:
+        if not self.committed():
             return None
-        return self.spark.read.parquet(self.data_path).drop(self.partition_name)
+        return self._current_files().drop(self.partition_name)
 
     def merge(self, updates: DataFrame, batch: int, note: str = "") -> None:
         """Merge ``updates`` as batch number ``batch``; safe to repeat after a stop."""
-        done = self.steps().get(batch, set())
-        if "committed" in done:
+        if batch in self.committed():
             return
-        staged = self._staging_path(batch)
-        if "staged" not in done:
-            rows = updates.withColumn(self.partition_name, self.partition_value)
-            touched = [r[0] for r in rows.select(self.partition_name).distinct().collect()]
-            current = None
-            if self.last_committed() is not None:
-                current = self.spark.read.parquet(self.data_path).where(
-                    F.col(self.partition_name).isin(touched)
-                ).select(*rows.columns)
-            merged = merge_latest(current, rows, self.keys, self.order)
-            merged.write.mode("overwrite").parquet(staged)
-            self._record(batch, "staged", note)
+        rows = updates.withColumn(self.partition_name, self.partition_value)
+        touched = [r[0] for r in rows.select(self.partition_name).distinct().collect()]
+        current = None
+        if self.committed():
+            current = self._current_files().where(F.col(self.partition_name).isin(touched))
+            current = current.select(*rows.columns)
+        merged = merge_latest(current, rows, self.keys, self.order)
+        attempt = new_folder_name(f"batch-{batch:012d}")
         (
-            self.spark.read.parquet(staged)
-            .hint("rebalance", self.partition_name)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            merged.hint("rebalance", self.partition_name)
+            .write.mode("errorifexists")
             .partitionBy(self.partition_name)
-            .parquet(self.data_path)
+            .parquet(f"{self.attempts_path}/attempt={attempt}")
         )
-        self._record(batch, "committed", note)
+        self._commit(batch, attempt, [str(p) for p in touched], note)
+
+    def _commit(self, batch: int, attempt: str, parts: list[str], note: str) -> None:
+        """Name ``attempt`` as the home of ``parts`` in the manifest, then record the batch."""
+        self.spark.createDataFrame(
+            [(batch, attempt, p) for p in parts], _MANIFEST_SCHEMA
+        ).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        self.spark.createDataFrame(
+            [(batch, attempt, note, time.time_ns())], _LOG_SCHEMA
+        ).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        self.committed()[batch] = attempt

@@ -12,7 +12,6 @@ results, so the state stays small and the join never sees raw readings.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -101,20 +100,20 @@ def hourly_deviations_stream(
         .groupBy("BuildingID", F.window("event_time", WINDOW).alias("hour"))
         .agg(F.count(F.lit(1)).alias("flagged"))
     )
-    out_dir = f"{work_dir}/hourly_deviations"
+    out = VersionedTable(spark, f"{work_dir}/hourly_deviations")
     located = buildings.select("BuildingID", "Country")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         closed = batch.join(located, "BuildingID").groupBy(
             "Country", _as_wall_clock("hour.start").alias("hour_start")
         ).agg(F.sum("flagged").cast("bigint").alias("flagged_count"))
-        closed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        out.commit(closed, batch_id)
 
     run_until_caught_up(per_building_hour, f"{work_dir}/checkpoint", publish, "append")
-    try:
-        return spark.read.parquet(out_dir).select("Country", "hour_start", "flagged_count")
-    except AnalysisException:
+    emitted = out.read_all()
+    if emitted is None:
         return _empty(spark, "Country string, hour_start timestamp_ntz, flagged_count bigint")
+    return emitted.select("Country", "hour_start", "flagged_count")
 
 
 def word_frequencies_stream(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str) -> DataFrame:
@@ -191,33 +190,37 @@ def latest_building_state_stream(spark: SparkSession, source_dir: str, schema: S
 
 
 def feed_quarantine_stream(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str) -> DataFrame:
-    """Validate streamed feed lines: ok lines go to each feed's table, short lines to quarantine.
+    """Validate streamed feed lines: ok lines go to the records table, short lines to quarantine.
 
-    Returns the lines seen so far per headerless feed (``feed, ok_lines,
-    short_lines``), counted from the two output tables.
+    The records table holds the ok lines of every feed with their ``feed``
+    and fields (a feed's table is its rows there).  Returns the lines seen so
+    far per headerless feed (``feed, ok_lines, short_lines``), counted from
+    the two output tables.
     """
     parsed = arrivals(spark, source_dir, schema).where(F.col("feed").isin(list(HEADERLESS_WIDTHS)))
-    records_dir, quarantine_dir = f"{work_dir}/records", f"{work_dir}/quarantine"
+    records = VersionedTable(spark, f"{work_dir}/records")
+    quarantine = VersionedTable(spark, f"{work_dir}/quarantine")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = parse_fixed_width(batch)
-        checked.where(F.col("status") == "ok").select("feed", "file_name", "line_no", "fields").write.mode(
-            "overwrite"
-        ).partitionBy("feed").parquet(f"{records_dir}/batch={batch_id:012d}")
-        checked.where(F.col("status") == "short").select("feed", "file_name", "line_no").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_dir}/batch={batch_id:012d}")
+        records.commit(
+            checked.where(F.col("status") == "ok").select("feed", "file_name", "line_no", "fields"), batch_id
+        )
+        quarantine.commit(
+            checked.where(F.col("status") == "short").select("feed", "file_name", "line_no"), batch_id
+        )
 
     run_until_caught_up(parsed, f"{work_dir}/checkpoint", route, "append")
     parts = []
-    for path, status in ((records_dir, "ok"), (quarantine_dir, "short")):
-        try:
-            parts.append(spark.read.parquet(path).select("feed", F.lit(status).alias("status")))
-        except AnalysisException:
-            continue
+    for table, status in ((records, "ok"), (quarantine, "short")):
+        rows = table.read_all()
+        if rows is not None:
+            parts.append(rows.select("feed", F.lit(status).alias("status")))
     if not parts:
         return _empty(spark, "feed string, ok_lines bigint, short_lines bigint")
-    seen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    seen = parts[0]
+    for part in parts[1:]:
+        seen = seen.unionByName(part)
     return seen.groupBy("feed").agg(
         F.count(F.when(F.col("status") == "ok", 1)).alias("ok_lines"),
         F.count(F.when(F.col("status") == "short", 1)).alias("short_lines"),

@@ -43,20 +43,19 @@ def test_incremental_ingest_resumes_after_stops(spark, odd_dir, scratch):
     table = ingest.readings_table(spark, _fresh(scratch, "ingest-"))
     assert ingest.ingest_in_batches(table, readings, days=60, max_batches=2) == 2
     first = table.last_committed()
-    # A run stopped between staging and committing a batch.
-    original = table._record
-    calls = {"n": 0}
+    # A run stopped after writing a batch's rows but before committing them.
+    original = table._commit
 
-    def stop_after_staging(batch, step, note):
-        original(batch, step, note)
-        if step == "staged":
-            calls["n"] += 1
-            raise RuntimeError("stopped")
+    def stop_before_commit(*args):
+        raise RuntimeError("stopped")
 
-    table._record = stop_after_staging
+    table._commit = stop_before_commit
     with pytest.raises(RuntimeError):
         ingest.ingest_in_batches(table, readings, days=60)
-    table._record = original
+    table._commit = original
+    assert table.last_committed() == first
+    # A fresh job over the same folder sees only committed batches.
+    table = ingest.readings_table(spark, table.root)
     assert table.last_committed() == first
     ingest.ingest_in_batches(table, readings, days=60)
     assert ingest.ingest_in_batches(table, readings, days=60) == 0
@@ -66,7 +65,7 @@ def test_incremental_ingest_resumes_after_stops(spark, odd_dir, scratch):
 
 def _land(df, folder, parts, order):
     """Write ``df`` as ``parts`` files split by ``order`` and return their paths in order."""
-    df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(folder)
+    df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(folder)
     return folder
 
 
@@ -77,10 +76,10 @@ def _landing_in_two_steps(spark, df, scratch, order):
     _land(df, staged, 6, order)
     files = sorted(p for p in spark.read.parquet(staged).inputFiles())
     source = f"{base}/incoming"
-    spark.read.parquet(*files[:3]).write.mode("overwrite").parquet(f"{source}/part-a")
+    spark.read.parquet(*files[:3]).write.parquet(f"{source}/part-a")
 
     def add_rest():
-        spark.read.parquet(*files[3:]).write.mode("overwrite").parquet(f"{source}/part-b")
+        spark.read.parquet(*files[3:]).write.parquet(f"{source}/part-b")
 
     return source, add_rest
 
@@ -127,9 +126,10 @@ def test_feed_stream_routes_and_counts(spark, odd_dir, scratch):
     add_rest()
     got = jobs.feed_quarantine_stream(spark, f"{source}/*", lines.schema, work).collect()
     assert_same_rows([tuple(r) for r in got], duck_rows(jobs.FEED_QUARANTINE_COUNTS_SQL, odd_dir))
-    records = spark.read.parquet(f"{work}/records")
-    expect_ok = parse_fixed_width(lines).where("status = 'ok'").count()
-    assert records.count() == expect_ok
+    records = jobs.VersionedTable(spark, f"{work}/records").read_all()
+    for feed in ("students", "users", "transport", "holidays"):
+        expect_ok = parse_fixed_width(lines).where(f"status = 'ok' AND feed = '{feed}'").count()
+        assert records.where(F.col("feed") == feed).count() == expect_ok
 
 
 def test_hourly_stream_emits_closed_hours_only(spark, odd_dir, scratch):
