@@ -2,7 +2,7 @@
 
 Each algorithm is a loop on the Spark driver in which every round is a
 distributed join of the current state with the edge table followed by an
-aggregate.  The driver only asks whether the round changed anything (one
+aggregate.  The Spark driver only asks whether the round changed anything (one
 number); the data stays on the executors.  Every round's state is
 checkpointed, which keeps plans short and lets a lost executor redo one round
 instead of the whole history.
