@@ -10,6 +10,8 @@ the table does not depend on the order or batching of its input.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,21 @@ def arrival_batch(days: int) -> Column:
     return F.floor(F.datediff(F.to_date("ReceivedAt"), F.lit("1970-01-01").cast("date")) / days).cast("bigint")
 
 
+def in_arrival_batch(batch: int, days: int) -> Column:
+    """True for readings received in arrival batch ``batch``.
+
+    A plain range on ``ReceivedAt``, so the filter reaches the parquet scan:
+    readings are stored in arrival order, and row groups outside the range
+    are skipped from their min/max statistics instead of being read.
+    """
+    start = date(1970, 1, 1) + timedelta(days=batch * days)
+    end = start + timedelta(days=days)
+    received = F.col("ReceivedAt")
+    return (received >= F.lit(f"{start} 00:00:00").cast("timestamp_ntz")) & (
+        received < F.lit(f"{end} 00:00:00").cast("timestamp_ntz")
+    )
+
+
 def ingest_in_batches(
     table: MergeTable, readings: DataFrame, days: int = 1, max_batches: int | None = None
 ) -> int:
@@ -84,7 +101,7 @@ def ingest_in_batches(
     if max_batches is not None:
         pending = pending[:max_batches]
     for batch in pending:
-        table.merge(readings.where(arrival_batch(days) == batch).select(*READING_COLUMNS), batch)
+        table.merge(readings.where(in_arrival_batch(batch, days)).select(*READING_COLUMNS), batch)
     return len(pending)
 
 

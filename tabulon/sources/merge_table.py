@@ -7,9 +7,8 @@ to, not in the whole table.
 
 Nothing is ever overwritten.  A merge reads the current rows of the touched
 partitions, merges the batch into them, and writes the result into a new
-attempt folder (partitioned as the table).  It then appends to a manifest
-one row per touched partition naming that attempt, and finally records the
-batch as committed in the commit log.  The current table is, for every
+attempt folder (partitioned as the table).  It then appends one record to
+the commit log naming the batch, its attempt and the partitions it holds.  The current table is, for every
 partition, the attempt of the newest committed batch that touched it; it is
 read through a small broadcast semi-join on the partition columns, so Spark
 prunes every other folder.
@@ -38,19 +37,12 @@ _LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType()),
         T.StructField("attempt", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
         T.StructField("note", T.StringType()),
         T.StructField("committed_at", T.LongType()),
     ]
 )
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("part", T.StringType()),
-    ]
-)
-
 
 class MergeTable:
     """A table at ``root`` holding the greatest version (by ``order``) of each ``keys`` value."""
@@ -106,10 +98,11 @@ class MergeTable:
     def _current_files(self) -> DataFrame:
         """Rows of the attempts that hold each partition's current version (partition column kept)."""
         files = self.spark.read.option("basePath", self.attempts_path).parquet(f"{self.attempts_path}/*")
-        manifest = self._read_json("_manifest", _MANIFEST_SCHEMA)
+        log = self._read_json("_log", _LOG_SCHEMA)
         committed = self.spark.createDataFrame(list(self.committed().items()), "batch bigint, attempt string")
         current = (
-            manifest.join(committed, ["batch", "attempt"], "left_semi")
+            log.join(committed, ["batch", "attempt"], "left_semi")
+            .select("batch", "attempt", F.explode("parts").alias("part"))
             .groupBy("part")
             .agg(F.max_by("attempt", "batch").alias("attempt"))
             .select("attempt", F.col("part").cast(files.schema[self.partition_name].dataType)
@@ -144,11 +137,12 @@ class MergeTable:
         self._commit(batch, attempt, [str(p) for p in touched], note)
 
     def _commit(self, batch: int, attempt: str, parts: list[str], note: str) -> None:
-        """Name ``attempt`` as the home of ``parts`` in the manifest, then record the batch."""
-        self.spark.createDataFrame(
-            [(batch, attempt, p) for p in parts], _MANIFEST_SCHEMA
-        ).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        """Record the batch as committed, naming ``attempt`` as the home of ``parts``.
+
+        The record is one small file written by one task, so it appears
+        whole or not at all.
+        """
         self.spark.createDataFrame(
-            [(batch, attempt, note, time.time_ns())], _LOG_SCHEMA
+            [(batch, attempt, parts, note, time.time_ns())], _LOG_SCHEMA
         ).coalesce(1).write.mode("append").json(f"{self.root}/_log")
         self.committed()[batch] = attempt
