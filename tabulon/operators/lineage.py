@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 
 # Layout of the state that jobs keep under the checkpoint root; state of another layout is not read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 from pyspark.sql import DataFrame, SparkSession
 
