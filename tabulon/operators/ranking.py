@@ -40,3 +40,11 @@ def top_per_group(
             rank_name, F.col(rank_name).cast("int")
         )
     return ranked.drop("_rank")
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of ``df`` in a total order over all its columns, nulls first.
+
+    A quick look that is the same on every run, planned as a per-task top-n.
+    """
+    return top_rows(df, [F.asc_nulls_first(c) for c in df.columns], n)

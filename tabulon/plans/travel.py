@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import read_number
 from tabulon.functions.rules import age_band
-from tabulon.operators.ranking import top_per_group, top_rows
+from tabulon.operators.ranking import preview, top_per_group, top_rows
 from tabulon.plans.common import finish, join_lookup
 from tabulon.sources.tables import Tables
 
@@ -363,7 +363,7 @@ def namesake_travellers(travellers: DataFrame) -> DataFrame:
 
 def preview_trips(trips: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` trips in a total order over all six columns, nulls first."""
-    return top_rows(trips, [F.asc_nulls_first(c) for c in trips.columns], n)
+    return preview(trips, n)
 
 
 def travel_reports(travellers: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:

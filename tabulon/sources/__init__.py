@@ -11,12 +11,14 @@ from tabulon.sources.feeds import (
     split_fields,
 )
 from tabulon.sources.lines import read_feed_files, read_lines
+from tabulon.sources.merge_table import MergeTable
 from tabulon.sources.sinks import VersionedTable, schema_report, write_table
 from tabulon.sources.tables import REPORT_TABLES, Tables, read_table, table_path
 
 __all__ = [
     "REPORT_TABLES",
     "Loaded",
+    "MergeTable",
     "Tables",
     "VersionedTable",
     "csv_fields",

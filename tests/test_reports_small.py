@@ -218,3 +218,13 @@ def test_building_listed_twice_counts_twice(spark, sensor_tables):
     buildings, hvac = sensor_tables
     twice = buildings.unionByName(buildings.where("BuildingID = 1"))
     assert_same_rows(sensors.deviations_by_country(twice, hvac).collect(), [("Chile", 4), ("Kenya", 1)])
+
+
+def test_intersection_operators_agree_with_window_form(student):
+    from tabulon.operators import common_rows, has_common_rows
+
+    overall = students.average_marks(student, "name")
+    per_grade = students.grade_average_list(student)
+    assert_same_rows(common_rows(overall, per_grade).collect(), students.average_intersection(student).collect())
+    assert has_common_rows(overall, per_grade).first()[0] is True
+    assert has_common_rows(overall.where("name = 'Ana'"), per_grade).first()[0] is False
