@@ -55,7 +55,12 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def country_deviations_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, buildings: DataFrame, work_dir: str
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    buildings: DataFrame,
+    work_dir: str,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Running count of flagged readings per building country (``Country, OccurenceCount``).
 
@@ -64,7 +69,7 @@ def country_deviations_stream(
     Late readings count like any other.
     """
     per_building = (
-        arrivals(spark, source_dir, schema)
+        arrivals(spark, source_dir, schema, files_per_batch)
         .where(is_flagged())
         .groupBy("BuildingID")
         .agg(F.count(F.lit(1)).alias("flagged"))
@@ -83,7 +88,12 @@ def country_deviations_stream(
 
 
 def hourly_deviations_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, buildings: DataFrame, work_dir: str
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    buildings: DataFrame,
+    work_dir: str,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Flagged readings per country and hour, emitted once each hour closes.
 
@@ -93,7 +103,7 @@ def hourly_deviations_stream(
     buildings and appended to the output per country and hour.
     """
     per_building_hour = (
-        arrivals(spark, source_dir, schema)
+        arrivals(spark, source_dir, schema, files_per_batch)
         .where(is_flagged())
         .withColumn("event_time", _as_instant("ReadingTime"))
         .withWatermark("event_time", LATENESS)
@@ -116,10 +126,12 @@ def hourly_deviations_stream(
     return emitted.select("Country", "hour_start", "flagged_count")
 
 
-def word_frequencies_stream(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str) -> DataFrame:
+def word_frequencies_stream(
+    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Word frequencies of streamed text lines (``word, word_count``), split at single spaces."""
     counts = (
-        arrivals(spark, source_dir, schema)
+        arrivals(spark, source_dir, schema, files_per_batch)
         .select(F.explode(split_tokens("line", " ")).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("word_count"))
@@ -160,7 +172,9 @@ STATE_ORDER = ("ReadingTime", "ReceivedAt", "reading_id", "ActualTemp")
 STATE_COLUMNS = ("BuildingID", "SystemID", "reading_id", "ReadingTime", "ReceivedAt", "TargetTemp", "ActualTemp")
 
 
-def latest_building_state_stream(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str) -> DataFrame:
+def latest_building_state_stream(
+    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Latest measured reading per building system, late readings included.
 
     The latest is the greatest ReadingTime, then ReceivedAt, reading_id and
@@ -171,7 +185,7 @@ def latest_building_state_stream(spark: SparkSession, source_dir: str, schema: S
     order = list(STATE_ORDER)
     rest = [c for c in STATE_COLUMNS if c not in STATE_KEYS and c not in order]
     latest = (
-        arrivals(spark, source_dir, schema)
+        arrivals(spark, source_dir, schema, files_per_batch)
         .groupBy(*STATE_KEYS)
         .agg(F.max(F.struct(*order, *rest)).alias("best"))
         .select(*STATE_KEYS, *[F.col(f"best.{c}").alias(c) for c in order + rest])
@@ -189,7 +203,9 @@ def latest_building_state_stream(spark: SparkSession, source_dir: str, schema: S
                "ReceivedAt timestamp_ntz, TargetTemp int, ActualTemp int")
 
 
-def feed_quarantine_stream(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str) -> DataFrame:
+def feed_quarantine_stream(
+    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Validate streamed feed lines: ok lines go to the records table, short lines to quarantine.
 
     The records table holds the ok lines of every feed with their ``feed``
@@ -197,7 +213,9 @@ def feed_quarantine_stream(spark: SparkSession, source_dir: str, schema: StructT
     far per headerless feed (``feed, ok_lines, short_lines``), counted from
     the two output tables.
     """
-    parsed = arrivals(spark, source_dir, schema).where(F.col("feed").isin(list(HEADERLESS_WIDTHS)))
+    parsed = arrivals(spark, source_dir, schema, files_per_batch).where(
+        F.col("feed").isin(list(HEADERLESS_WIDTHS))
+    )
     records = VersionedTable(spark, f"{work_dir}/records")
     quarantine = VersionedTable(spark, f"{work_dir}/quarantine")
 
