@@ -146,3 +146,25 @@ def test_hourly_stream_emits_closed_hours_only(spark, odd_dir, scratch):
     for country, hour, count in (tuple(r) for r in got):
         # Late readings can only be dropped, never added.
         assert 0 < count <= batch[(country, hour)]
+
+
+def test_feed_stream_replays_a_failed_batch_without_double_counting(spark, odd_dir, scratch, monkeypatch):
+    lines = read_table(spark, odd_dir, "feed_lines")
+    source, add_rest = _landing_in_two_steps(spark, lines, scratch, ["file_name", "line_no"])
+    add_rest()
+    work = _fresh(scratch, "stream-crash-")
+    original = jobs.VersionedTable.commit
+    calls = {"n": 0}
+
+    def fail_on_second_write(self, df, version, note="", partition_by=None):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped after the records were written")
+        return original(self, df, version, note, partition_by)
+
+    monkeypatch.setattr(jobs.VersionedTable, "commit", fail_on_second_write)
+    with pytest.raises(Exception):
+        jobs.feed_quarantine_stream(spark, f"{source}/*", lines.schema, work)
+    monkeypatch.setattr(jobs.VersionedTable, "commit", original)
+    got = jobs.feed_quarantine_stream(spark, f"{source}/*", lines.schema, work).collect()
+    assert_same_rows([tuple(r) for r in got], duck_rows(jobs.FEED_QUARANTINE_COUNTS_SQL, odd_dir))
