@@ -10,7 +10,14 @@ from tabulon.sources.feeds import (
     parse_fixed_width,
     split_fields,
 )
-from tabulon.sources.lines import read_feed_files, read_lines
+from tabulon.sources.lines import (
+    infer_csv_types,
+    read_csv_typed,
+    read_delimited,
+    read_feed_files,
+    read_lines,
+    read_with_header,
+)
 from tabulon.sources.merge_table import MergeTable
 from tabulon.sources.sinks import VersionedTable, schema_report, write_table
 from tabulon.sources.tables import REPORT_TABLES, Tables, read_table, table_path
@@ -23,14 +30,18 @@ __all__ = [
     "VersionedTable",
     "csv_fields",
     "infer_column_types",
+    "infer_csv_types",
     "load_csv_with_header",
     "load_feed",
     "load_headerless",
     "load_with_header",
     "parse_fixed_width",
+    "read_csv_typed",
+    "read_delimited",
     "read_feed_files",
     "read_lines",
     "read_table",
+    "read_with_header",
     "register_functions",
     "register_tables",
     "register_view",

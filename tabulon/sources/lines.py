@@ -52,3 +52,40 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
     """Raw lines of one feed's files, tagged with the feed name."""
     return read_lines(spark, paths).select(F.lit(feed).alias("feed"), "file_name", "line_no", "line")
+
+
+def read_delimited(spark: SparkSession, paths: str | list[str], columns: tuple[str, ...]):
+    """Headerless comma files as named string columns, with rejected lines set aside.
+
+    Returns a ``Loaded`` pair; see ``tabulon.sources.feeds.load_headerless``.
+    """
+    from tabulon.sources.feeds import load_headerless
+
+    return load_headerless(read_lines(spark, paths), columns)
+
+
+def read_with_header(spark: SparkSession, paths: str | list[str], columns: tuple[str, ...]):
+    """Comma files whose first line names the columns; every copy of the header is dropped.
+
+    Returns a ``Loaded`` pair; see ``tabulon.sources.feeds.load_with_header``.
+    """
+    from tabulon.sources.feeds import load_with_header
+
+    return load_with_header(read_lines(spark, paths), columns)
+
+
+def read_csv_typed(spark: SparkSession, paths: str | list[str], columns: tuple[tuple[str, str], ...]):
+    """CSV files with a header, loaded into typed columns; bad lines set aside.
+
+    Returns a ``Loaded`` pair; see ``tabulon.sources.csv_feed.load_csv_with_header``.
+    """
+    from tabulon.sources.csv_feed import load_csv_with_header
+
+    return load_csv_with_header(read_lines(spark, paths), columns)
+
+
+def infer_csv_types(spark: SparkSession, paths: str | list[str], feed: str = "csv") -> DataFrame:
+    """Column names and the narrowest types of CSV files with a header (one row per column)."""
+    from tabulon.sources.csv_feed import infer_column_types
+
+    return infer_column_types(read_feed_files(spark, paths, feed))

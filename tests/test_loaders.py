@@ -246,3 +246,38 @@ def test_loaders_write_tables_and_quarantine(spark, mid_dir, scratch):
     total = read_table(spark, mid_dir, "feed_lines").where("feed = 'students'").count()
     assert accepted.count() == written.count()
     assert written.count() + quarantine.count() == total
+
+
+def test_file_readers_end_to_end(spark, scratch):
+    from tabulon.plans import sensors, students as student_reports
+    from tabulon.sources import infer_csv_types, read_csv_typed, read_delimited, read_with_header
+    from tabulon.sources.feeds import HEADERLESS_COLUMNS, SPORTS_COLUMNS
+
+    folder = tempfile.mkdtemp(prefix="files-", dir=scratch)
+
+    def write(name, text):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        return path
+
+    # Made-up feed files, with a short line, a blank line, CRLF ends and a repeated header.
+    marks = write("marks.txt", "Mathew,science,grade-3,55,12\nAna,maths,grade-1,80,11\nBo,maths\n\n")
+    sports = write("sports.txt", "firstname,lastname,sports,medal_type,age,year,country\r\n"
+                                 "alex,ray,judo,gold,32,2016,USA\r\n"
+                                 "firstname,lastname,sports,medal_type,age,year,country\r\n")
+    hvac = write("hvac.csv", "BuildingID,TargetTemp,ActualTemp\n1,70,64\n2,70,\n\"3\",70,x\n")
+    loaded = read_delimited(spark, marks, HEADERLESS_COLUMNS["students"])
+    assert loaded.accepted.count() == 2 and loaded.rejected.count() == 2
+    avg = student_reports.average_marks(loaded.accepted, "name")
+    assert_same_rows([tuple(r) for r in avg.collect()], [("Mathew", 55.0), ("Ana", 80.0)])
+    medals = read_with_header(spark, sports, SPORTS_COLUMNS)
+    assert [tuple(r)[2:] for r in medals.accepted.collect()] == [
+        ("alex", "ray", "judo", "gold", "32", "2016", "USA")]
+    typed = read_csv_typed(spark, hvac, (("BuildingID", "bigint"), ("TargetTemp", "int"), ("ActualTemp", "int")))
+    assert [tuple(r)[2:] for r in typed.accepted.orderBy("line_no").collect()] == [(1, 70, 64), (2, 70, None)]
+    assert typed.rejected.count() == 1
+    flagged = sensors.flag_readings(typed.accepted).orderBy("line_no").select("TempChange").collect()
+    assert [r[0] for r in flagged] == [1, 0]
+    types = {r["column_name"]: r["data_type"] for r in infer_csv_types(spark, hvac).collect()}
+    assert types == {"BuildingID": "int", "TargetTemp": "int", "ActualTemp": "string"}
