@@ -8,10 +8,11 @@ to, not in the whole table.
 Nothing is ever overwritten.  A merge reads the current rows of the touched
 partitions, merges the batch into them, and writes the result into a new
 attempt folder (partitioned as the table).  It then appends one record to
-the commit log naming the batch, its attempt and the partitions it holds.  The current table is, for every
-partition, the attempt of the newest committed batch that touched it; it is
-read through a small broadcast semi-join on the partition columns, so Spark
-prunes every other folder.
+the commit log naming the batch, its attempt and the partitions it holds.
+The current table is, for every partition, the attempt of the newest
+committed batch that touched it; reads list only those attempt folders and
+keep each partition from its home attempt through a small broadcast
+semi-join on the partition columns.
 
 A job stopped anywhere is simply run again: a committed batch is skipped,
 and any other batch is merged again into a new attempt; attempts that were
@@ -96,8 +97,12 @@ class MergeTable:
         return max(done) if done else None
 
     def _current_files(self) -> DataFrame:
-        """Rows of the attempts that hold each partition's current version (partition column kept)."""
-        files = self.spark.read.option("basePath", self.attempts_path).parquet(f"{self.attempts_path}/*")
+        """Rows of the attempts that hold each partition's current version (partition column kept).
+
+        Only the attempt folders that still hold a current partition are
+        listed, so reads do not slow down as superseded attempts pile up.
+        The map from partition to attempt has one row per partition value.
+        """
         log = self._read_json("_log", _LOG_SCHEMA)
         committed = self.spark.createDataFrame(list(self.committed().items()), "batch bigint, attempt string")
         current = (
@@ -105,10 +110,17 @@ class MergeTable:
             .select("batch", "attempt", F.explode("parts").alias("part"))
             .groupBy("part")
             .agg(F.max_by("attempt", "batch").alias("attempt"))
-            .select("attempt", F.col("part").cast(files.schema[self.partition_name].dataType)
-                    .alias(self.partition_name))
+            .collect()
+        )
+        live = sorted({r["attempt"] for r in current})
+        files = self.spark.read.option("basePath", self.attempts_path).parquet(
+            *[f"{self.attempts_path}/attempt={a}" for a in live]
         )
-        return files.join(F.broadcast(current), ["attempt", self.partition_name], "left_semi").drop("attempt")
+        part_type = files.schema[self.partition_name].dataType
+        homes = self.spark.createDataFrame(
+            [(r["attempt"], r["part"]) for r in current], "attempt string, part string"
+        ).select("attempt", F.col("part").cast(part_type).alias(self.partition_name))
+        return files.join(F.broadcast(homes), ["attempt", self.partition_name], "left_semi").drop("attempt")
 
     def read(self) -> DataFrame | None:
         """The current table without its partition column, or None before the first commit."""
