@@ -82,16 +82,20 @@ def sampled_distance_per_year(trips: DataFrame, fraction: float = SAMPLE_FRACTIO
 
 
 def approx_distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct space-separated tokens, the empty token included."""
     return approx_distinct_words(Tables(spark, tables_dir).text_lines)
 
 
 def approx_marks_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of the readable marks per subject, with the exact count."""
     return approx_marks_quantiles(Tables(spark, tables_dir).student_marks)
 
 
 def approx_travellers_per_destination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct non-null traveller ids per destination (0 when all ids are null)."""
     return approx_travellers_per_destination(Tables(spark, tables_dir).trips)
 
 
 def sampled_distance_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total distance per year estimated from a Bernoulli sample of the trips."""
     return sampled_distance_per_year(Tables(spark, tables_dir).trips)

@@ -225,6 +225,7 @@ def infer_csv_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_line_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and file: total, blank, header, short, over-long and usable lines."""
     return feed_line_audit(Tables(spark, tables_dir).feed_lines)
 
 
@@ -241,5 +242,6 @@ def csv_reading_load_job(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def unreadable_measure_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each text column read as a number: rows, nulls, readable and unreadable values."""
     t = Tables(spark, tables_dir)
     return measure_audit({name: getattr(t, name) for name in {tb for tb, _ in MEASURE_COLUMNS}})

@@ -254,37 +254,45 @@ def sql_temperature_deviations_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def flag_hvac_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with an int ``TempChange``: 1 when more than 5 degrees off target, else 0."""
     return flag_readings(Tables(spark, tables_dir).hvac_readings)
 
 
 def located_hvac_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading joined to each buildings row of its building: country and manager."""
     t = Tables(spark, tables_dir)
     return located_readings(t.buildings, t.hvac_readings)
 
 
 def temperature_change_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading, the deviation test as a function: 1, 0, or null for a missing temperature."""
     return temperature_change_check(Tables(spark, tables_dir).hvac_readings)
 
 
 def country_deviation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, flagged readings and their share per building country."""
     t = Tables(spark, tables_dir)
     return country_deviation_rate(t.buildings, t.hvac_readings)
 
 
 def building_deviation_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` buildings with most flagged readings in each country, ranked 1..k."""
     t = Tables(spark, tables_dir)
     return building_deviation_ranking(t.buildings, t.hvac_readings)
 
 
 def hourly_deviation_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged readings per building country and hour of measurement (as stored)."""
     t = Tables(spark, tables_dir)
     return hourly_deviation_counts(t.buildings, t.hvac_readings)
 
 
 def late_reading_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date of measurement: readings, readings more than an hour late, and the largest delay."""
     return late_reading_audit(Tables(spark, tables_dir).hvac_readings)
 
 
 def orphan_hvac_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose building is not listed, per BuildingID, with first and last reading time."""
     t = Tables(spark, tables_dir)
     return orphan_readings(t.buildings, t.hvac_readings)

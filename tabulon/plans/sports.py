@@ -98,12 +98,15 @@ def medal_table_by_country(medals: DataFrame) -> DataFrame:
 
 
 def player_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its display name and proficiency level."""
     return player_profiles(Tables(spark, tables_dir).medal_records)
 
 
 def medal_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold per year and USA silver per sport as one tagged table."""
     return medal_reports(Tables(spark, tables_dir).medal_records)
 
 
 def medal_table_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold, silver and bronze counts per country (exact text), for countries with a medal."""
     return medal_table_by_country(Tables(spark, tables_dir).medal_records)

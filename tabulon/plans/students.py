@@ -256,6 +256,7 @@ def marks_age_regression(student: DataFrame) -> DataFrame:
 
 
 def student_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: records, distinct subjects (null counts as one) and records of Mathew with marks '55'."""
     return student_overview(Tables(spark, tables_dir).student_marks)
 
 
@@ -281,20 +282,25 @@ def student_average_intersection_job(spark: SparkSession, tables_dir: str, outpu
 
 
 def average_marks_by_student_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean readable mark per ``keys`` (``avg_marks``); null when a group has no readable mark."""
     return average_marks(Tables(spark, tables_dir).student_marks, "name")
 
 
 def grade_average_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each name's mean per grade, without the grade: a name repeats once per grade."""
     return grade_average_list(Tables(spark, tables_dir).student_marks)
 
 
 def grade2_above_50_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many names average strictly above 50 within grade-2."""
     return grade2_above_50_count(Tables(spark, tables_dir).student_marks)
 
 
 def distinct_students_per_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grade: distinct non-null names and records, counted in two steps without a distinct aggregate."""
     return distinct_students_per_grade(Tables(spark, tables_dir).student_marks)
 
 
 def marks_age_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject, the least-squares line ``marks = intercept + slope * age``."""
     return marks_age_regression(Tables(spark, tables_dir).student_marks)

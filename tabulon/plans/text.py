@@ -152,6 +152,7 @@ def word_frequencies_of_files(spark: SparkSession, paths: str | list[str]) -> Da
 
 
 def text_line_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of lines, blank lines included; 0 for no input."""
     return line_count(Tables(spark, tables_dir).text_lines)
 
 
@@ -161,24 +162,30 @@ def text_word_frequencies_job(spark: SparkSession, tables_dir: str, output_dir:
 
 
 def text_hyphen_word_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of ``sep``-separated tokens over all lines, empty tokens included; 0 for no input."""
     return word_total(Tables(spark, tables_dir).text_lines, "-")
 
 
 def text_space_word_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of ``sep``-separated tokens over all lines, empty tokens included; 0 for no input."""
     return word_total(Tables(spark, tables_dir).text_lines, " ")
 
 
 def tokenize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token: ``file_name, line_no, position`` (0-based) and ``token``."""
     return tokenize_lines(Tables(spark, tables_dir).text_lines)
 
 
 def word_totals_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, space-separated tokens and hyphen-separated tokens."""
     return word_totals_per_file(Tables(spark, tables_dir).text_lines)
 
 
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` most frequent tokens, ranked 1..k; ties go to the smaller token."""
     return top_words(Tables(spark, tables_dir).text_lines)
 
 
 def word_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token: the number of files containing it and its total occurrences."""
     return word_document_frequency(Tables(spark, tables_dir).text_lines)

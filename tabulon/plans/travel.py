@@ -418,38 +418,46 @@ def travel_reports_job(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def trips_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per year value as stored, over all transport modes (``year, Count``)."""
     return trips_per_year(Tables(spark, tables_dir).trips)
 
 
 def distance_per_traveller_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance per traveller name and year (``name, year, air_distance``)."""
     t = Tables(spark, tables_dir)
     return distance_per_traveller_year(t.travellers, t.trips)
 
 
 def top_traveller_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name with the largest total distance; ties go to the smaller name (null first)."""
     t = Tables(spark, tables_dir)
     return top_traveller(t.travellers, t.trips)
 
 
 def destination_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per destination, most visited first; a null destination counts 0."""
     return destination_visits(Tables(spark, tables_dir).trips)
 
 
 def top_destination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most visited destination; ties go to the smaller name."""
     return top_destination(Tables(spark, tables_dir).trips)
 
 
 def air_route_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airplane revenue per directed route and year, every route, highest first."""
     t = Tables(spark, tables_dir)
     return air_route_revenue(t.trips, t.fares)
 
 
 def traveller_air_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airplane spend per traveller name and year, highest first."""
     t = Tables(spark, tables_dir)
     return traveller_air_spend(t.travellers, t.trips, t.fares)
 
 
 def age_group_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance per year and age band; by year, then longest first, then band."""
     t = Tables(spark, tables_dir)
     return age_group_distance(t.travellers, t.trips)
 
@@ -461,50 +469,61 @@ def priced_traveller_trips_job(spark: SparkSession, tables_dir: str, output_dir:
 
 
 def traveller_age_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every traveller row with its age band."""
     return traveller_age_groups(Tables(spark, tables_dir).travellers)
 
 
 def best_air_route_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the airplane route with the largest revenue; ties go to the smaller route."""
     t = Tables(spark, tables_dir)
     return best_air_route_per_year(t.trips, t.fares)
 
 
 def top_age_group_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the age band with the longest total distance; ties go to the smaller band name."""
     t = Tables(spark, tables_dir)
     return top_age_group_per_year(t.travellers, t.trips)
 
 
 def air_travellers_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers with an airplane trip, per year (deduplicated per (year, id) first)."""
     return air_travellers_per_year(Tables(spark, tables_dir).trips)
 
 
 def air_distance_per_traveller_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance per traveller name and year (``name, year, air_distance``)."""
     t = Tables(spark, tables_dir)
     return distance_per_traveller_year(t.travellers, t.trips, AIRPLANE)
 
 
 def traveller_yearly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per traveller name and year: trips, total distance and airplane trips."""
     t = Tables(spark, tables_dir)
     return traveller_yearly_summary(t.travellers, t.trips)
 
 
 def route_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and total distance per directed route and mode."""
     return route_popularity(Tables(spark, tables_dir).trips)
 
 
 def unpriced_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose mode has no fare row (exact text; a null mode never has one), per mode."""
     t = Tables(spark, tables_dir)
     return unpriced_trips(t.trips, t.fares)
 
 
 def orphan_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose id is not a traveller id (exact text; a null id never is), per id."""
     t = Tables(spark, tables_dir)
     return orphan_trips(t.travellers, t.trips)
 
 
 def namesake_travellers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names held by two or more distinct ids, with the ids sorted."""
     return namesake_travellers(Tables(spark, tables_dir).travellers)
 
 
 def preview_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ``n`` trips in a total order over all six columns, nulls first."""
     return preview_trips(Tables(spark, tables_dir).trips)
