@@ -228,3 +228,31 @@ def test_intersection_operators_agree_with_window_form(student):
     assert_same_rows(common_rows(overall, per_grade).collect(), students.average_intersection(student).collect())
     assert has_common_rows(overall, per_grade).first()[0] is True
     assert has_common_rows(overall.where("name = 'Ana'"), per_grade).first()[0] is False
+
+
+def test_travel_bundle_agrees_with_each_report(spark, mid_dir):
+    from tabulon.sources import Tables
+
+    t = Tables(spark, mid_dir)
+    users, trips, fares = t.travellers, t.trips, t.fares
+    bundle = travel.travel_reports(users, trips, fares).collect()
+    by_report = {}
+    for r in bundle:
+        by_report.setdefault(r["report"], []).append(r)
+
+    def pick(report, keys):
+        return [tuple(r[k] for k in keys) + (r["metric"],) for r in by_report.get(report, [])]
+
+    assert_same_rows(pick("trips_per_year", ["year"]), travel.trips_per_year(trips).collect())
+    assert_same_rows(pick("distance_per_traveller_year", ["name", "year"]),
+                     travel.distance_per_traveller_year(users, trips).collect())
+    assert_same_rows(pick("top_traveller", ["name"]), travel.top_traveller(users, trips).collect())
+    assert_same_rows(pick("destination_visits", ["destination"]), travel.destination_visits(trips).collect())
+    assert_same_rows(pick("air_route_revenue", ["source", "destination", "year"]),
+                     travel.air_route_revenue(trips, fares).collect())
+    assert_same_rows(pick("traveller_air_spend", ["name", "year"]),
+                     travel.traveller_air_spend(users, trips, fares).collect())
+    assert_same_rows(pick("age_group_distance", ["year", "age_group"]),
+                     travel.age_group_distance(users, trips).collect())
+    top = travel.top_destination(trips).first()[0]
+    assert [r["destination"] for r in by_report["top_destination"]] == [top]
