@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import as_column
 
 # A byte-order mark as it appears at the start of a decoded text line.
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_tokens(line: Column | str, sep: str) -> Column:

@@ -34,9 +34,6 @@ HEADERLESS_COLUMNS = {
 # Column names of a medal record; the sports files name them in their header.
 SPORTS_COLUMNS = ("firstname", "lastname", "sports", "medal_type", "age", "year", "country")
 
-QUARANTINE_COLUMNS = ("feed", "file_name", "line_no", "line", "reason")
-
-
 @dataclass(frozen=True)
 class Loaded:
     """Accepted records and rejected lines of one load."""

@@ -58,10 +58,10 @@ def test_split_tokens_exhaustive_short_strings(spark):
 
 
 def test_clean_line_strips_one_carriage_return_and_bom(spark):
-    rows = [("a,b\r",), ("﻿h1,h2\r",), ("x\r\r",), ("﻿﻿y",)]
+    rows = [("a,b\r",), ("\ufeffh1,h2\r",), ("x\r\r",), ("\ufeff\ufeffy",)]
     df = spark.createDataFrame(rows, "line string")
     got = [r[0] for r in df.select(clean_line("line")).collect()]
-    assert got == ["a,b", "h1,h2", "x\r", "﻿y"]
+    assert got == ["a,b", "h1,h2", "x\r", "\ufeffy"]
 
 
 def test_read_number_is_lenient_but_strict_about_form(spark):

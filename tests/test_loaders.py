@@ -20,7 +20,7 @@ from tabulon.sources import read_lines, read_table
 from tabulon.sources.csv_feed import BUILDING_COLUMNS, READING_COLUMNS, load_csv_with_header
 from tabulon.sources.feeds import load_headerless, load_with_header, parse_fixed_width
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def jvm_split(line: str, sep: str = ",") -> list[str]:
