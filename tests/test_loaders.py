@@ -281,3 +281,28 @@ def test_file_readers_end_to_end(spark, scratch):
     assert [r[0] for r in flagged] == [1, 0]
     types = {r["column_name"]: r["data_type"] for r in infer_csv_types(spark, hvac).collect()}
     assert types == {"BuildingID": "int", "TargetTemp": "int", "ActualTemp": "string"}
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_reports_from_feeds_match_reports_on_plainly_parsed_records(spark, request, folder):
+    from tabulon.plans import from_feeds, sensors, sports
+
+    tables_dir = request.getfixturevalue(folder)
+    lines = read_table(spark, tables_dir, "feed_lines")
+    kept, _ = _expected_sports(lines.where(F.col("feed") == "sports").collect())
+    medals = spark.createDataFrame(
+        kept, "file_name string, line_no bigint, firstname string, lastname string, sports string, "
+              "medal_type string, age string, year string, country string")
+    assert_same_rows([tuple(r) for r in from_feeds.sports_feed_medal_reports_job(spark, tables_dir).collect()],
+                     [tuple(r) for r in sports.medal_reports(medals).collect()])
+    b_rows, _ = _expected_csv(lines.where(F.col("feed") == "buildings_csv").collect(), BUILDING_COLUMNS)
+    r_rows, _ = _expected_csv(lines.where(F.col("feed") == "hvac_csv").collect(), READING_COLUMNS)
+    buildings = spark.createDataFrame(
+        b_rows, "file_name string, line_no bigint, BuildingID bigint, BuildingMgr string, BuildingAge int, "
+                "HVACproduct string, Country string")
+    readings = spark.createDataFrame(
+        r_rows, "file_name string, line_no bigint, reading_id bigint, BuildingID bigint, "
+                "ReadingTime timestamp_ntz, SystemID int, SystemAge int, TargetTemp int, ActualTemp int")
+    assert_same_rows(
+        [tuple(r) for r in from_feeds.csv_feed_temperature_deviations_job(spark, tables_dir).collect()],
+        [tuple(r) for r in sensors.deviations_by_country(buildings, readings).collect()])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows
-from tabulon.plans import feeds, sensors, sports, students, text, travel
+from tabulon.plans import feeds, from_feeds, sensors, sports, students, text, travel
 
 # (report job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -65,6 +65,11 @@ CASES = {
     "holiday_feed": (feeds.load_holiday_feed_job, feeds.LOAD_HOLIDAY_FEED_SQL, False),
     "line_audit": (feeds.feed_line_audit_job, feeds.FEED_LINE_AUDIT_SQL, False),
     "measure_audit": (feeds.unreadable_measure_audit_job, feeds.UNREADABLE_MEASURE_AUDIT_SQL, False),
+    "sql_deviations": (sensors.sql_temperature_deviations_job, sensors.DEVIATIONS_BY_COUNTRY_SQL, False),
+    "student_feed_reports": (from_feeds.student_feed_grade_reports_job, from_feeds.STUDENT_FEED_GRADE_REPORTS_SQL,
+                             False),
+    "holiday_feed_revenue": (from_feeds.holiday_feed_air_route_revenue_job,
+                             from_feeds.HOLIDAY_FEED_AIR_ROUTE_REVENUE_SQL, False),
 }
 
 
