@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.numbers import read_integer
 from tabulon.functions.rules import full_name, proficiency
+from tabulon.sources.feeds import Loaded
+from tabulon.plans.common import finish
 from tabulon.sources.tables import Tables
 
 MEDALS = ("gold", "silver", "bronze")
@@ -50,6 +53,25 @@ def player_profiles(medals: DataFrame) -> DataFrame:
     )
 
 
+def profiles_with_quarantine(medals: DataFrame):
+    """Player profiles that set aside, instead of failing on, records no level can be given for.
+
+    A gold or silver record whose age is present but not a whole number goes
+    to the rejected side with its reason; every other record gets its
+    profile by the same rules as ``player_profiles``.  Returns a ``Loaded``
+    pair (profiles, rejected records).
+    """
+    unreadable = (
+        F.col("medal_type").isin("gold", "silver") & F.col("age").isNotNull() & read_integer("age").isNull()
+    )
+    flagged = medals.withColumn("_unreadable", F.coalesce(unreadable, F.lit(False)))
+    profiles = player_profiles(flagged.where(~F.col("_unreadable")))
+    rejected = flagged.where(F.col("_unreadable")).drop("_unreadable").withColumn(
+        "reason", F.lit("age is not a whole number")
+    )
+    return Loaded(profiles, rejected)
+
+
 def gold_per_year(medals: DataFrame) -> DataFrame:
     """Records whose space-trimmed medal is exactly ``gold``, per year, ascending by year."""
     return (
@@ -102,6 +124,16 @@ def player_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_profiles(Tables(spark, tables_dir).medal_records)
 
 
+def player_profiles_quarantined_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Player profiles with records that cannot be given a level set aside in ``profile_quarantine``."""
+    loaded = profiles_with_quarantine(Tables(spark, tables_dir).medal_records)
+    if output_dir is not None:
+        finish(loaded.rejected, output_dir, "profile_quarantine")
+    return finish(loaded.accepted, output_dir, "player_profiles")
+
+
 def medal_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold per year and USA silver per sport as one tagged table."""
     return medal_reports(Tables(spark, tables_dir).medal_records)

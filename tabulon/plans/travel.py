@@ -74,6 +74,16 @@ GROUP BY t.source, t.destination, t.year
 ORDER BY yearly_revenue DESC NULLS LAST, t.source NULLS FIRST, t.destination NULLS FIRST, t.year NULLS FIRST
 """
 
+# Reference SQL (DuckDB): airplane revenue per route, source, destination and overall.
+ROUTE_REVENUE_ROLLUP_SQL = f"""
+SELECT CASE GROUPING(t.source, t.destination) WHEN 0 THEN 'route' WHEN 1 THEN 'source'
+            WHEN 2 THEN 'destination' ELSE 'total' END AS level,
+       t.source, t.destination, sum({_DIST} * {_COST}) AS revenue
+FROM trips t JOIN fares f ON f.transport_mode = 'airplane'
+WHERE t.transport_mode = 'airplane'
+GROUP BY GROUPING SETS ((t.source, t.destination), (t.source), (t.destination), ())
+"""
+
 # Reference SQL (DuckDB): airplane spend per traveller name and year.
 TRAVELLER_AIR_SPEND_SQL = f"""
 SELECT u.name, t.year, sum({_DIST} * {_COST}) AS total_expense
@@ -249,6 +259,26 @@ def air_route_revenue(trips: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
+def route_revenue_rollup(trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """Airplane revenue per route, per source city, per destination city and overall.
+
+    One aggregate with grouping sets (one scan, one shuffle).  ``level`` names
+    the grouping: ``route``, ``source``, ``destination`` or ``total``; keys
+    not in a level are null.
+    """
+    priced = air_trips_priced(trips, fares)
+    sets = priced.groupingSets(
+        [["source", "destination"], ["source"], ["destination"], []], "source", "destination"
+    ).agg(F.sum("revenue").alias("revenue"), F.grouping_id().alias("gid"))
+    level = (
+        F.when(F.col("gid") == 0, F.lit("route"))
+        .when(F.col("gid") == 1, F.lit("source"))
+        .when(F.col("gid") == 2, F.lit("destination"))
+        .otherwise(F.lit("total"))
+    )
+    return sets.select(level.alias("level"), "source", "destination", "revenue")
+
+
 def traveller_air_spend(travellers: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Airplane spend per traveller name and year, highest first."""
     per_id = air_trips_priced(trips, fares).groupBy("id", "year").agg(F.sum("revenue").alias("r"))
@@ -450,6 +480,12 @@ def air_route_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return air_route_revenue(t.trips, t.fares)
 
 
+def route_revenue_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airplane revenue per route, per source city, per destination city and overall."""
+    t = Tables(spark, tables_dir)
+    return route_revenue_rollup(t.trips, t.fares)
+
+
 def traveller_air_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airplane spend per traveller name and year, highest first."""
     t = Tables(spark, tables_dir)

@@ -65,6 +65,7 @@ CASES = {
     "holiday_feed": (feeds.load_holiday_feed_job, feeds.LOAD_HOLIDAY_FEED_SQL, False),
     "line_audit": (feeds.feed_line_audit_job, feeds.FEED_LINE_AUDIT_SQL, False),
     "measure_audit": (feeds.unreadable_measure_audit_job, feeds.UNREADABLE_MEASURE_AUDIT_SQL, False),
+    "revenue_rollup": (travel.route_revenue_rollup_job, travel.ROUTE_REVENUE_ROLLUP_SQL, False),
     "sql_deviations": (sensors.sql_temperature_deviations_job, sensors.DEVIATIONS_BY_COUNTRY_SQL, False),
     "student_feed_reports": (from_feeds.student_feed_grade_reports_job, from_feeds.STUDENT_FEED_GRADE_REPORTS_SQL,
                              False),

@@ -256,3 +256,15 @@ def test_travel_bundle_agrees_with_each_report(spark, mid_dir):
                      travel.age_group_distance(users, trips).collect())
     top = travel.top_destination(trips).first()[0]
     assert [r["destination"] for r in by_report["top_destination"]] == [top]
+
+
+def test_profiles_with_quarantine_sets_aside_unreadable_ages(spark, medals):
+    # Made-up extra records: a gold with an unreadable age, a silver with a fractional age.
+    extra = spark.createDataFrame(
+        [("hal", "oak", "judo", "gold", "n/a", "2016", "USA"), ("ivy", "elm", "judo", "silver", "32.0", "2016", "KEN"),
+         ("jo", "ash", "judo", "gold", None, "2016", "KEN")], medals.schema)
+    loaded = sports.profiles_with_quarantine(medals.unionByName(extra))
+    assert sorted(r["firstname"] for r in loaded.rejected.collect()) == ["hal", "ivy"]
+    profiles = {r["firstname"]: r["proficiency"] for r in loaded.accepted.collect()}
+    assert profiles["alex"] == "Professional" and profiles["jo"] is None and "hal" not in profiles
+    assert loaded.accepted.count() + loaded.rejected.count() == medals.count() + 3
