@@ -132,8 +132,9 @@ def grade_reports(student: DataFrame) -> DataFrame:
 
     ``records_per_grade``, ``avg_by_name_grade``, ``avg_by_subject`` and
     ``avg_by_subject_grade`` come from one aggregation with grouping sets (one
-    scan, one shuffle); ``grade2_above_50`` is its own small aggregate over
-    the grade-2 rows.  Columns a report does not use are null.
+    scan, one shuffle); ``grade2_above_50`` rows are the name-and-grade groups
+    of grade-2 with a mean above 50, emitted a second time from the same
+    aggregate.  Columns a report does not use are null.
     """
     m = with_mark(student)
     sets = m.groupingSets(
@@ -155,23 +156,33 @@ def grade_reports(student: DataFrame) -> DataFrame:
         F.element_at(tagged, F.col("gid")).alias("report"),
         "name", "subject", "grade", "record_count", "avg_marks",
     )
-    grouped = grouped.select(
-        "report",
-        F.when(F.col("report") == "avg_by_name_grade", F.col("name")).alias("name"),
-        F.when(F.col("report").isin("avg_by_subject", "avg_by_subject_grade"), F.col("subject")).alias("subject"),
-        F.when(F.col("report") != "avg_by_subject", F.col("grade")).alias("grade"),
-        F.when(F.col("report") == "records_per_grade", F.col("record_count")).cast("bigint").alias("record_count"),
-        F.when(F.col("report") != "records_per_grade", F.col("avg_marks")).alias("avg_marks"),
+
+    def row(report, name=None, subject=None, grade=None, count=None, avg=None):
+        none = F.lit(None)
+        return F.struct(
+            F.lit(report).alias("report"),
+            (name if name is not None else none.cast("string")).alias("name"),
+            (subject if subject is not None else none.cast("string")).alias("subject"),
+            (grade if grade is not None else none.cast("string")).alias("grade"),
+            (count if count is not None else none).cast("bigint").alias("record_count"),
+            (avg if avg is not None else none.cast("double")).alias("avg_marks"),
+        )
+
+    report = F.col("report")
+    name, subject, grade = F.col("name"), F.col("subject"), F.col("grade")
+    count, avg = F.col("record_count"), F.col("avg_marks")
+    own = (
+        F.when(report == "records_per_grade", row("records_per_grade", grade=grade, count=count))
+        .when(report == "avg_by_name_grade", row("avg_by_name_grade", name=name, grade=grade, avg=avg))
+        .when(report == "avg_by_subject", row("avg_by_subject", subject=subject, avg=avg))
+        .otherwise(row("avg_by_subject_grade", subject=subject, grade=grade, avg=avg))
     )
-    above = students_above(student).select(
-        F.lit("grade2_above_50").alias("report"),
-        "name",
-        F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("string").alias("grade"),
-        F.lit(None).cast("bigint").alias("record_count"),
-        "avg_marks",
+    # A name's mean within grade-2 is its (name, grade-2) group: emit it a second time when above 50.
+    above = F.when(
+        (report == "avg_by_name_grade") & (grade == GRADE_2) & (avg > PASS_MARK),
+        row("grade2_above_50", name=name, avg=avg),
     )
-    return grouped.unionByName(above)
+    return grouped.select(F.explode(F.array(own, above)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
 
 
 def grade_average_list(student: DataFrame) -> DataFrame:
