@@ -2,10 +2,11 @@
 
 Every stream job here reads parquet files as they arrive in a folder, keeps
 its progress (and any aggregation state) in a checkpoint folder, and writes
-each micro-batch through ``foreachBatch`` into tables whose writes are keyed
-by the batch id.  If the job stops after writing a batch but before
-recording it in the checkpoint, Spark replays that batch on restart and the
-replay overwrites the same output instead of adding to it.
+each micro-batch through ``foreachBatch`` into versioned tables keyed by the
+batch id.  If the job stops after writing a batch but before recording it in
+the checkpoint, Spark replays that batch on restart; the replay is committed
+under the same batch id and replaces the earlier attempt for readers, so
+nothing is counted twice.
 """
 
 from __future__ import annotations
