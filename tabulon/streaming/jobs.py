@@ -126,6 +126,51 @@ def hourly_deviations_stream(
     return emitted.select("Country", "hour_start", "flagged_count")
 
 
+# Lateness allowed before a day of measurement is closed in the lateness stream.
+DAY_LATENESS = "3 days"
+
+
+def late_reading_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    work_dir: str,
+    files_per_batch: int = 1,
+    lateness: str = DAY_LATENESS,
+) -> DataFrame:
+    """Per day of measurement: readings, readings more than an hour late, and the largest delay.
+
+    A day is emitted once, when the latest measurement time seen is more
+    than ``lateness`` past its end; readings of a day already emitted are
+    dropped.  State is one row per open day.
+    """
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("ReadingTime"), F.col("ReceivedAt"))
+    per_day = (
+        arrivals(spark, source_dir, schema, files_per_batch)
+        .withColumn("event_time", _as_instant("ReadingTime"))
+        .withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 day").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("reading_count"),
+            F.count(F.when(delay_us > 3_600_000_000, 1)).alias("late_count"),
+            F.max(F.floor(delay_us / 1_000_000)).cast("bigint").alias("max_delay_seconds"),
+        )
+    )
+    out = VersionedTable(spark, f"{work_dir}/late_readings")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        out.commit(batch.select(
+            F.to_date(_as_wall_clock("day.start")).alias("reading_date"),
+            "reading_count", "late_count", "max_delay_seconds",
+        ), batch_id)
+
+    run_until_caught_up(per_day, f"{work_dir}/checkpoint", publish, "append")
+    emitted = out.read_all()
+    if emitted is None:
+        return _empty(spark, "reading_date date, reading_count bigint, late_count bigint, max_delay_seconds bigint")
+    return emitted
+
+
 def word_frequencies_stream(
     spark: SparkSession, source_dir: str, schema: StructType, work_dir: str, files_per_batch: int = 1
 ) -> DataFrame:

@@ -168,3 +168,20 @@ def test_feed_stream_replays_a_failed_batch_without_double_counting(spark, odd_d
     monkeypatch.setattr(jobs.VersionedTable, "commit", original)
     got = jobs.feed_quarantine_stream(spark, f"{source}/*", lines.schema, work).collect()
     assert_same_rows([tuple(r) for r in got], duck_rows(jobs.FEED_QUARANTINE_COUNTS_SQL, odd_dir))
+
+
+def test_late_reading_stream_emits_closed_days_within_the_batch_audit(spark, odd_dir, scratch):
+    readings = read_table(spark, odd_dir, "hvac_readings")
+    source, add_rest = _landing_in_two_steps(spark, readings, scratch, ["ReceivedAt", "reading_id"])
+    work = _fresh(scratch, "stream-late-")
+    jobs.late_reading_stream(spark, f"{source}/*", readings.schema, work)
+    add_rest()
+    got = jobs.late_reading_stream(spark, f"{source}/*", readings.schema, work).collect()
+    batch = {r[0]: tuple(r)[1:] for r in sensors.late_reading_audit(readings).collect()}
+    days = [r["reading_date"] for r in got]
+    assert got and len(days) == len(set(days))
+    for r in got:
+        count, late, longest = batch[r["reading_date"]]
+        # Readings later than the allowance can only be dropped, never added.
+        assert r["reading_count"] <= count and r["late_count"] <= late and r["max_delay_seconds"] <= longest
+    assert sum(r["reading_count"] for r in got) >= 0.9 * sum(batch[d][0] for d in days)
