@@ -76,10 +76,16 @@ def _landing_in_two_steps(spark, df, scratch, order):
     _land(df, staged, 6, order)
     files = sorted(p for p in spark.read.parquet(staged).inputFiles())
     source = f"{base}/incoming"
-    spark.read.parquet(*files[:3]).write.parquet(f"{source}/part-a")
+
+    def land_files(numbers):
+        # One write per file, in arrival order, so the source takes them oldest first.
+        for i in numbers:
+            spark.read.parquet(files[i]).write.parquet(f"{source}/part-{i}")
+
+    land_files(range(3))
 
     def add_rest():
-        spark.read.parquet(*files[3:]).write.parquet(f"{source}/part-b")
+        land_files(range(3, len(files)))
 
     return source, add_rest
 
