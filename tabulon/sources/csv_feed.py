@@ -4,8 +4,9 @@ The building and sensor feeds are real CSV: double quotes enclose a field
 that may hold a comma, and ``""`` inside quotes is one quote.  Each file's
 first line is its header and names the columns, so the loaders map fields by
 the position their name has in that file's header.  Fields are split with a
-regular expression inside the JVM, which keeps the field count (needed to
-reject short lines) that ``from_csv`` would hide by padding with nulls.
+regular expression inside the JVM (a comma counts when an even number of
+quotes follows it), which keeps the field count (needed to reject short
+lines) that ``from_csv`` would hide by padding with nulls.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from tabulon.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
 from tabulon.sources.feeds import Loaded, _rejected, attach_headers
 from tabulon.functions.text import clean_line
 
-# One CSV field: a quoted field with doubled inner quotes, or plain text up to the next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma outside quotes: one followed by an even number of double quotes up to the end of the line.
+CSV_SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 # Text layout of the timestamps in the sensor feed.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -45,8 +46,12 @@ READING_COLUMNS = (
 
 
 def csv_fields(line: Column | str) -> Column:
-    """Fields of one CSV line, unquoted; an empty line gives one empty field."""
-    raw = F.regexp_extract_all(line if isinstance(line, Column) else F.col(line), F.lit(CSV_FIELD_PATTERN), 1)
+    """Fields of one CSV line, unquoted; an empty line gives one empty field.
+
+    The line is split at commas outside quotes, keeping empty fields at both
+    ends, and each quoted field loses its quotes and has ``""`` read as ``"``.
+    """
+    raw = F.split(line if isinstance(line, Column) else F.col(line), CSV_SEPARATOR_PATTERN, -1)
     return F.transform(
         raw,
         lambda x: F.when(

@@ -306,3 +306,11 @@ def test_reports_from_feeds_match_reports_on_plainly_parsed_records(spark, reque
     assert_same_rows(
         [tuple(r) for r in from_feeds.csv_feed_temperature_deviations_job(spark, tables_dir).collect()],
         [tuple(r) for r in sensors.deviations_by_country(buildings, readings).collect()])
+
+
+def test_csv_fields_keep_leading_and_trailing_empty_fields(spark):
+    from tabulon.sources.csv_feed import csv_fields
+
+    rows = [",x,y", ",", "a,", '"a,b",,"c""d"', "", '""']
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in rows], "l string").select(csv_fields("l")).collect()]
+    assert got == [["", "x", "y"], ["", ""], ["a", ""], ["a,b", "", 'c"d'], [""], [""]]

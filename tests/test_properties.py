@@ -79,3 +79,26 @@ def test_deviation_flag_is_exact_and_symmetric(spark, pairs):
     for (t, a), row in zip(pairs, got):
         expect = 1 if t is not None and a is not None and abs(t - a) > 5 else 0
         assert row["f"] == expect and row["g"] == expect
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"1é')), max_size=6)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=1, max_size=150))
+def test_csv_fields_round_trip(spark, records):
+    import csv
+    import io
+
+    from tabulon.sources.csv_feed import csv_fields
+
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [r[0] for r in df.select(csv_fields("line")).collect()]
+    for fields, line, parsed in zip(records, lines, got):
+        expected = fields if line != "" else [""]
+        assert parsed == expected, line
