@@ -102,3 +102,31 @@ def test_csv_fields_round_trip(spark, records):
     for fields, line, parsed in zip(records, lines, got):
         expected = fields if line != "" else [""]
         assert parsed == expected, line
+
+
+LINE = st.text(alphabet=st.sampled_from(list("ab -,\té中")), max_size=40)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(LINE, min_size=1, max_size=60), min_size=1, max_size=4),
+       st.integers(min_value=48, max_value=400))
+def test_read_lines_round_trip(spark, files, block_bytes):
+    import os
+    import tempfile
+
+    from tabulon.sources import read_lines
+
+    folder = tempfile.mkdtemp(prefix="roundtrip-")
+    expect = []
+    for i, lines in enumerate(files):
+        path = os.path.join(folder, f"f{i}.txt")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expect += [(f"file:{path}", n + 1, line) for n, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    try:
+        got = sorted(tuple(r) for r in read_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(expect)
