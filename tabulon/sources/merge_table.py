@@ -119,8 +119,10 @@ class MergeTable:
         part_type = files.schema[self.partition_name].dataType
         homes = self.spark.createDataFrame(
             [(r["attempt"], r["part"]) for r in current], "attempt string, part string"
-        ).select("attempt", F.col("part").cast(part_type).alias(self.partition_name))
-        return files.join(F.broadcast(homes), ["attempt", self.partition_name], "left_semi").drop("attempt")
+        ).select(F.col("attempt").alias("_home"), F.col("part").cast(part_type).alias("_part"))
+        # Null-safe on the partition value: rows without one live in a partition of their own.
+        match = (files["attempt"] == homes["_home"]) & files[self.partition_name].eqNullSafe(homes["_part"])
+        return files.join(F.broadcast(homes), match, "left_semi").drop("attempt")
 
     def read(self) -> DataFrame | None:
         """The current table without its partition column, or None before the first commit."""
@@ -136,8 +138,11 @@ class MergeTable:
         touched = [r[0] for r in rows.select(self.partition_name).distinct().collect()]
         current = None
         if self.committed():
-            current = self._current_files().where(F.col(self.partition_name).isin(touched))
-            current = current.select(*rows.columns)
+            part = F.col(self.partition_name)
+            in_touched = part.isin([p for p in touched if p is not None])
+            if None in touched:
+                in_touched = in_touched | part.isNull()
+            current = self._current_files().where(in_touched).select(*rows.columns)
         merged = merge_latest(current, rows, self.keys, self.order)
         attempt = new_folder_name(f"batch-{batch:012d}")
         (
@@ -146,7 +151,7 @@ class MergeTable:
             .partitionBy(self.partition_name)
             .parquet(f"{self.attempts_path}/attempt={attempt}")
         )
-        self._commit(batch, attempt, [str(p) for p in touched], note)
+        self._commit(batch, attempt, [None if p is None else str(p) for p in touched], note)
 
     def _commit(self, batch: int, attempt: str, parts: list[str], note: str) -> None:
         """Record the batch as committed, naming ``attempt`` as the home of ``parts``.

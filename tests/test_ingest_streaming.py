@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pytest
@@ -191,3 +192,18 @@ def test_late_reading_stream_emits_closed_days_within_the_batch_audit(spark, odd
         # Readings later than the allowance can only be dropped, never added.
         assert r["reading_count"] <= count and r["late_count"] <= late and r["max_delay_seconds"] <= longest
     assert sum(r["reading_count"] for r in got) >= 0.9 * sum(batch[d][0] for d in days)
+
+
+def test_merge_table_keeps_rows_without_a_partition_value(spark, scratch):
+    from tabulon.sources import MergeTable
+
+    # Made-up keyed rows; some have no date, so they live in the null partition.
+    schema = "k bigint, day date, v int"
+    table = MergeTable(spark, _fresh(scratch, "merge-null-"), ["k"], ["v"], "part", F.col("day"))
+    first = spark.createDataFrame([(1, None, 1), (2, None, 5), (3, datetime.date(2025, 1, 1), 1)], schema)
+    table.merge(first, 0)
+    second = spark.createDataFrame([(1, None, 7), (4, None, 2)], schema)
+    table.merge(second, 1)
+    got = sorted(tuple(r) for r in table.read().select("k", "day", "v").collect())
+
+    assert got == [(1, None, 7), (2, None, 5), (3, datetime.date(2025, 1, 1), 1), (4, None, 2)]
