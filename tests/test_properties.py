@@ -130,3 +130,43 @@ def test_read_lines_round_trip(spark, files, block_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(expect)
+
+
+SMALL = st.one_of(st.none(), st.integers(min_value=0, max_value=3))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), SMALL, SMALL, SMALL), min_size=1, max_size=120))
+def test_latest_per_key_matches_plain_maximum(spark, rows):
+    from tabulon.operators import latest_per_key
+
+    df = spark.createDataFrame(rows, "k int, a int, b int, c int")
+    got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["a", "b"]).collect())
+
+    def rank(row):
+        # Nulls are lowest in every ordering column, then the remaining column breaks ties.
+        return tuple((v is not None, v if v is not None else 0) for v in row[1:])
+
+    best = {}
+    for row in rows:
+        if row[0] not in best or rank(row) > rank(best[row[0]]):
+            best[row[0]] = row
+    assert got == sorted(best.values())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5), st.integers(0, 1000)), min_size=1, max_size=150,
+                unique_by=lambda r: r[2]))
+def test_top_per_group_matches_plain_sort(spark, rows):
+    from pyspark.sql import functions as F
+
+    from tabulon.operators import top_per_group
+
+    df = spark.createDataFrame(rows, "g int, score int, id int")
+    got = sorted(tuple(r) for r in top_per_group(
+        df, ["g"], [F.desc("score"), F.asc("id")], 3, rank_name="rank").collect())
+    expect = []
+    for g in {r[0] for r in rows}:
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
+        expect += [(r[0], r[1], r[2], i + 1) for i, r in enumerate(ranked)]
+    assert got == sorted(expect)
