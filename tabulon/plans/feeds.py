@@ -84,10 +84,10 @@ WITH c AS (SELECT feed, file_name, line_no,
                   regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '') AS t FROM feed_lines),
 h AS (SELECT file_name, t AS header FROM c WHERE line_no = 1),
 x AS (SELECT c.*, h.header,
-             CASE WHEN c.feed IN ('sports', 'buildings_csv', 'hvac_csv')
+             coalesce(CASE WHEN c.feed IN ('sports', 'buildings_csv', 'hvac_csv')
                   THEN len({_SPLIT_SQL.format(x='h.header')})
                   ELSE CASE c.feed WHEN 'students' THEN 5 WHEN 'users' THEN 3 WHEN 'transport' THEN 2
-                                   WHEN 'holidays' THEN 6 END END AS width,
+                                   WHEN 'holidays' THEN 6 END END, 0) AS width,
              len({_SPLIT_SQL.format(x='c.t')}) AS n,
              c.feed IN ('sports', 'buildings_csv', 'hvac_csv') AND c.t <> '' AND c.t = h.header AS is_header
       FROM c LEFT JOIN h ON c.file_name = h.file_name)
@@ -119,13 +119,18 @@ def feed_line_audit(lines: DataFrame) -> DataFrame:
     Lines lose one trailing carriage return and one leading byte-order mark
     first.  The width of a headerless feed is fixed; for a header feed it is
     the number of names in the file's line 1, and lines equal to line 1 are
-    header lines.  The five counts add up to the total.
+    header lines.  The five counts add up to the total (a header feed file
+    without a line 1, or an unknown feed, has width 0, so its non-blank lines
+    are over-long).
     """
     df = attach_headers(lines, clean_line("line"))
     widths = F.create_map(*[x for feed, w in HEADERLESS_WIDTHS.items() for x in (F.lit(feed), F.lit(w))])
     header_feed = F.col("feed").isin(*HEADER_FEEDS)
-    width = F.when(header_feed, F.size(split_fields(F.col("header")))).otherwise(
-        F.element_at(widths, F.col("feed"))
+    # A header feed file without a line 1 has no names, and an unknown feed no width: both count as
+    # width 0, so their non-blank lines are over-long and the five counts still add up.
+    width = F.coalesce(
+        F.when(header_feed, F.size(split_fields(F.col("header")))).otherwise(F.element_at(widths, F.col("feed"))),
+        F.lit(0),
     )
     n = F.size(split_fields(F.col("text")))
     blank = F.col("text") == ""

@@ -170,3 +170,46 @@ def test_top_per_group_matches_plain_sort(spark, rows):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
         expect += [(r[0], r[1], r[2], i + 1) for i, r in enumerate(ranked)]
     assert got == sorted(expect)
+
+
+VALUE = st.text(alphabet=st.sampled_from(list("ab 1é-")), min_size=1, max_size=5)
+SPORTS_NAMES = ("firstname", "lastname", "sports", "medal_type", "age", "year", "country")
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.permutations(list(SPORTS_NAMES)), st.lists(st.tuples(*[VALUE] * 7), min_size=1, max_size=40))
+def test_header_named_loading_round_trips(spark, order, records):
+    from tabulon.sources import load_with_header
+
+    lines = [("sports", "f", 1, ",".join(order))]
+    for i, rec in enumerate(records):
+        values = dict(zip(SPORTS_NAMES, rec))
+        lines.append(("sports", "f", i + 2, ",".join(values[n] for n in order)))
+    df = spark.createDataFrame(lines, "feed string, file_name string, line_no bigint, line string")
+    got = sorted(tuple(r)[1:] for r in load_with_header(df).accepted.collect())
+    # A data line equal to the header text is dropped like a repeated header.
+    header = ",".join(order)
+    expect = sorted((i + 2, *rec) for i, rec in enumerate(records)
+                    if ",".join(dict(zip(SPORTS_NAMES, rec))[n] for n in order) != header)
+    assert got == expect
+
+
+RAW_LINE = st.text(alphabet=st.sampled_from(list("a,\r﻿ ")), max_size=10)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["students", "users", "sports", "hvac_csv"]), RAW_LINE),
+                min_size=1, max_size=80))
+def test_line_audit_counts_add_up(spark, rows):
+    from tabulon.plans.feeds import feed_line_audit
+
+    lines = [(feed, f"{feed}.txt", i + 1, line) for i, (feed, line) in enumerate(rows)]
+    df = spark.createDataFrame(lines, "feed string, file_name string, line_no bigint, line string")
+    audit = feed_line_audit(df).collect()
+    totals = {}
+    for feed, *_ in lines:
+        totals[feed] = totals.get(feed, 0) + 1
+    assert {r["feed"]: r["total_lines"] for r in audit} == totals
+    for r in audit:
+        parts = r["blank_lines"] + r["header_lines"] + r["short_lines"] + r["extra_field_lines"] + r["ok_lines"]
+        assert parts == r["total_lines"]
