@@ -314,3 +314,20 @@ def test_csv_fields_keep_leading_and_trailing_empty_fields(spark):
     rows = [",x,y", ",", "a,", '"a,b",,"c""d"', "", '""']
     got = [r[0] for r in spark.createDataFrame([(x,) for x in rows], "l string").select(csv_fields("l")).collect()]
     assert got == [["", "x", "y"], ["", ""], ["a", ""], ["a,b", "", 'c"d'], [""], [""]]
+
+
+def test_csv_file_with_byte_order_mark_and_crlf(spark, scratch):
+    from tabulon.sources import infer_csv_types, read_csv_typed
+
+    folder = tempfile.mkdtemp(prefix="bom-", dir=scratch)
+    path = os.path.join(folder, "buildings.csv")
+    # Made-up building file: a byte-order mark before the header and CRLF line ends.
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(BOM + 'BuildingID,BuildingMgr,BuildingAge,HVACproduct,Country\r\n'
+                 '1,M1,20,"AC, big",Chile\r\n2,M2,,,Kenya\r\n')
+    typed = read_csv_typed(spark, path, BUILDING_COLUMNS)
+    assert [tuple(r)[2:] for r in typed.accepted.orderBy("line_no").collect()] == [
+        (1, "M1", 20, "AC, big", "Chile"), (2, "M2", None, None, "Kenya")]
+    types = {r["column_name"]: r["data_type"] for r in infer_csv_types(spark, path).collect()}
+    assert types == {"BuildingID": "int", "BuildingMgr": "string", "BuildingAge": "int",
+                     "HVACproduct": "string", "Country": "string"}
