@@ -47,12 +47,13 @@ _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-class _WordTokens:
+class WordTokens:
     """Tokens of single words, remembered from text to text."""
 
     def __init__(self, vocabulary: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        self.kind = np.dtype(np.uint16 if len(self.is_byte) <= 1 << 16 else np.uint32)
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
@@ -64,16 +65,14 @@ class _WordTokens:
         self.known.update((w, self.before[w]) for w in new if w in self.before)
         new = [w for w in new if w not in self.known]
         found = self.model.encode([w.decode() for w in new], num_threads=1) if new else []
-        self.known.update((w, np.array(i, np.uint16 if len(self.is_byte) <= 65536 else np.uint32).tobytes()) for w, i in zip(new, found))
+        self.known.update((w, np.array(i, self.kind).tobytes()) for w, i in zip(new, found))
         data = [b"".join(map(self.known.__getitem__, ws)) for ws in split]
-        width = 2 if len(self.is_byte) <= 65536 else 4
-        ids = np.frombuffer(b"".join(data), np.uint16 if width == 2 else np.uint32)
-        return ids, np.array([len(d) // width for d in data], np.int64)
+        return np.frombuffer(b"".join(data), self.kind), np.array([len(d) // self.kind.itemsize for d in data], np.int64)
 
 
 @lru_cache(maxsize=2)
-def _word_tokens(vocabulary: str) -> _WordTokens:
-    return _WordTokens(vocabulary)
+def word_tokens(vocabulary: str) -> WordTokens:
+    return WordTokens(vocabulary)
 
 
 def _sums(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -120,7 +119,7 @@ def measure_texts(docs: DataFrame, vocabulary: str, *, text: str = "text", keep=
         _, hashes, first = words(texts)
         joined = pa.array([b"".join(ws) for ws in split], pa.binary()).cast(pa.string())
         chars = np.array(pa.compute.utf8_length(joined), np.int64)
-        ids, counts = _word_tokens(vocabulary).encode(split)
+        ids, counts = word_tokens(vocabulary).encode(split)
         owner = np.repeat(np.arange(n), counts)
         size = np.maximum(counts, 1)
         keys, times = np.unique(owner << 32 | ids, return_counts=True)
@@ -128,7 +127,7 @@ def measure_texts(docs: DataFrame, vocabulary: str, *, text: str = "text", keep=
         entropy = np.log2(size) - _sums(times * np.log2(times), of, n) / size
         measures = [
             chars / size,
-            _sums(_word_tokens(vocabulary).is_byte[ids], owner, n) / size,
+            _sums(word_tokens(vocabulary).is_byte[ids], owner, n) / size,
             entropy / np.maximum(np.log2(size), 1),
         ]
         symbols = [len(_SYMBOLS.findall(t)) for t in raw]
