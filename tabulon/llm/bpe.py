@@ -12,6 +12,7 @@ joined result equals the encoding of the whole stretch.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from concurrent.futures import ThreadPoolExecutor
@@ -152,6 +153,11 @@ def _encoder(vocabulary: str) -> TreeEncoder:
     return TreeEncoder(vocabulary)
 
 
+def default_vocabulary() -> str:
+    """The public vocabulary with word ends, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: str, *, text: str = "text", keep=None) -> DataFrame:
     """``docs`` with ``token_ids`` of each whole text and the ``decoded`` text of those ids.
 
@@ -171,12 +177,14 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, *, text: str = "text", k
     return map_texts(docs, compute, "token_ids array<int>, decoded string", text=text, keep=keep)
 
 
-def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str) -> DataFrame:
+def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document.
 
     The digests let two runs, or two tokenizer versions, be compared without
     keeping the tokens: equal digests mean equal ids and equal decoded texts.
+    ``vocabulary`` defaults to the word-level file in the folder ``TOKENIZER_DIR``.
     """
+    vocabulary = vocabulary or default_vocabulary()
     docs = encode_and_decode(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
     return docs.select(
         "doc_id",

@@ -9,6 +9,7 @@ quartiles over the whole corpus; texts outside a band are rejected.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -163,8 +164,12 @@ def judge_texts(measured: DataFrame, group: str = "lang") -> DataFrame:
     return judged.drop("_band", *(f"_{m}" for m in MEASURES))
 
 
-def document_quality_rules(spark: SparkSession, tables_dir: str, vocabulary: str) -> DataFrame:
-    """Counts, base rules and verdict for every document, with its tokenizer measures."""
+def document_quality_rules(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Counts, base rules and verdict for every document, with its tokenizer measures.
+
+    ``vocabulary`` defaults to the one with byte fallback in the folder ``TOKENIZER_DIR``.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents")
     measured = cut_lineage(measure_texts(docs, vocabulary, keep=["doc_id", "lang"]))
     return judge_texts(measured).select(
