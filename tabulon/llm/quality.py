@@ -25,7 +25,7 @@ SLOTS = 1 << 18
 TEXTS_PER_GRADE = 2_000
 
 # Chance of reaching the wanted grade from which a text is selected.
-SELECT_FROM = 0.5
+SELECT_FROM = 0.3
 
 # Kinds of characters: white space, letters, digits, marks. Bytes of other scripts count as letters.
 _KIND = np.full(256, 3, np.uint8)
@@ -84,16 +84,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str], ratings: list[int], *, steps: int = 300, decay: float = 3e-4) -> GradeModel:
+def train(texts: list[str], ratings: list[int], *, steps: int = 300, penalty: float = 5e-4) -> GradeModel:
     """Fit weights and thresholds to rated texts by gradient descent (Adam) on the likelihood of their grades.
 
-    Every grade weighs the same, however many texts have it.
+    Every grade weighs the same, however many texts have it.  ``penalty`` is
+    the gain in likelihood below which a feature gets no weight at all, so
+    that only telling ones count; features of a single text never do.
     """
     grades = tuple(sorted(set(ratings)))
     level = np.searchsorted(grades, ratings)
     share = 1 / np.bincount(level)[level] / len(grades)
     owner, slots = features(pa.array(texts, pa.string()))
-    used, place = np.unique(slots, return_inverse=True)
+    used, seen = np.unique(slots, return_counts=True)
+    used = used[seen > 1]
+    told = np.isin(slots, used)
+    owner, place = owner[told], np.searchsorted(used, slots[told])
     weights, gaps = np.zeros(len(used)), np.zeros(len(grades) - 1)
     moments = [np.zeros((2, len(p))) for p in (weights, gaps)]
     rows = np.arange(len(texts))
@@ -111,11 +116,14 @@ def train(texts: list[str], ratings: list[int], *, steps: int = 300, decay: floa
         cut_sum = by_cut[:, 1:-1].sum(axis=0)
         by_gap = np.cumsum(cut_sum[::-1])[::-1].copy()
         by_gap[1:] *= np.exp(gaps[1:])
-        by_weight = np.bincount(place, by_score[owner], len(used)) + decay * weights
+        by_weight = np.bincount(place, by_score[owner], len(used))
         for p, g, m in zip((weights, gaps), (by_weight, by_gap), moments):
             m[0] += 0.1 * (g - m[0])
             m[1] += 0.001 * (g * g - m[1])
-            p -= 0.05 * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.999**step)) + 1e-8)
+            size = 0.05 / (np.sqrt(m[1] / (1 - 0.999**step)) + 1e-8)
+            p -= size * m[0] / (1 - 0.9**step)
+            if p is weights:
+                p[:] = np.sign(p) * np.maximum(np.abs(p) - size * penalty, 0)
     full = np.zeros(SLOTS, np.float32)
     full[used] = weights
     return GradeModel(grades, full, _ordered(gaps))
