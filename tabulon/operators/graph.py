@@ -24,7 +24,7 @@ DAMPING = 0.85
 CHECK_EVERY = 5
 
 
-def shortest_hops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """All pairs ``(from_city, to_city)`` joined by a directed path, with the fewest edges.
 
     Breadth-first search from every node at once: round k joins the pairs
@@ -47,7 +47,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     levels = [first]
     frontier = first
     hops = 1
-    while max_rounds is None or hops < max_rounds:
+    while True:
         hops += 1
         seen = _union([lv.select("from_city", "to_city") for lv in levels])
         step = (
@@ -164,5 +164,5 @@ def weighted_rank(
         if round_no % CHECK_EVERY == 0:
             moved = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
             if moved < tolerance:
-                break
-    return ranks.select("node", "rank")
+                return ranks.select("node", "rank")
+    raise RuntimeError(f"the ranks have not settled after {max_rounds} rounds")

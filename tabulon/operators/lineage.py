@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 
-# Layout of the state that jobs keep under the checkpoint root; state of another layout is not read.
-STATE_LAYOUT = 3
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Layout of the state that jobs keep under the checkpoint root; state of another layout is not read.
+STATE_LAYOUT = 4
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +40,13 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/tabulon-state-{STATE_LAYOUT}/{job}/{digest}"
 
 
+def data_version(spark: SparkSession, path: str) -> str:
+    """Changes whenever the files at ``path`` do: a checksum of their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    return str(marks.agg(F.sum("mark"), F.count("*")).first())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and start a fresh plan from it.
 

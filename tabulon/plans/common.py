@@ -3,30 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabulon.sources.sinks import write_table
 
-# Above this many rows a lookup table is joined normally instead of broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def finish(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Return ``df``, or write it as table ``name`` under ``output_dir`` and return the written table."""
     if output_dir is None:
         return df
     return write_table(df, f"{output_dir.rstrip('/')}/{name}")
-
-
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting the lookup only when it is proven small.
-
-    The lookup's rows are counted first (a cheap job over a small table); up
-    to ``limit`` rows it is broadcast, so ``big`` is not shuffled at all.
-    Beyond that the join is left to the planner, which shuffles both sides
-    and splits skewed keys at run time.
-    """
-    if lookup.count() <= limit:
-        return big.join(F.broadcast(lookup), on, how)
-    return big.join(lookup, on, how)

@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.lineage import job_folder
+from tabulon.operators.lineage import data_version, job_folder
 from tabulon.plans.common import finish
 from tabulon.sources.merge_table import MergeTable
 from tabulon.sources.tables import Tables, table_path
@@ -57,9 +57,14 @@ def readings_table(spark: SparkSession, root: str) -> MergeTable:
     )
 
 
-def upsert_readings(table: MergeTable, received: DataFrame, batch: int) -> DataFrame:
-    """Merge ``received`` readings into ``table`` as batch ``batch`` and return the table."""
-    table.merge(received.select(*READING_COLUMNS), batch)
+def upsert_readings(table: MergeTable, received: DataFrame, batch: int | None = None) -> DataFrame:
+    """Merge ``received`` readings into ``table`` and return the table.
+
+    Merging is safe to repeat, so by default every call merges what it is
+    given.  A caller that numbers its batches can pass ``batch`` to have a
+    committed one skipped.
+    """
+    table.merge(received.select(*READING_COLUMNS), table.next_batch() if batch is None else batch)
     return table.read().select(*READING_COLUMNS)
 
 
@@ -86,22 +91,30 @@ def in_arrival_batch(batch: int, days: int) -> Column:
 def ingest_in_batches(
     table: MergeTable, readings: DataFrame, days: int = 1, max_batches: int | None = None
 ) -> int:
-    """Merge ``readings`` into ``table`` batch by batch in arrival order; returns batches merged.
-
-    Only batches after the last committed one are processed, so a run that
-    was stopped resumes where it stopped.  ``max_batches`` limits one run
-    (a scheduler would run the job again for the rest).  The list of pending
-    batch numbers is one small row per batch.
+    """Merge ``readings`` into ``table`` period by period in arrival order; returns batches merged.
+
+    Each commit notes the latest ``ReceivedAt`` it holds and how many readings
+    arrived at that moment.  The next run goes on from there, so readings that
+    arrive later in a period already begun are merged too, and a run that was
+    stopped resumes where it stopped.  The filter is on ``ReceivedAt`` itself,
+    which lets the scan skip what was merged before.  ``max_batches`` limits
+    one run (a scheduler would run the job again for the rest).  The list of
+    pending periods is one small row per period.
     """
-    last = table.last_committed()
-    batches = readings.select(arrival_batch(days).alias("batch")).distinct()
-    if last is not None:
-        batches = batches.where(F.col("batch") > last)
-    pending = sorted(r[0] for r in batches.collect())
+    received = F.col("ReceivedAt")
+    if note := table.last_note():
+        latest, count = note.split("|")
+        moment = F.lit(latest).cast("timestamp_ntz")
+        known = readings.where(received == moment).count() == int(count)
+        readings = readings.where(received > moment if known else received >= moment)
+    pending = sorted(r[0] for r in readings.select(arrival_batch(days)).distinct().collect())
     if max_batches is not None:
         pending = pending[:max_batches]
-    for batch in pending:
-        table.merge(readings.where(in_arrival_batch(batch, days)).select(*READING_COLUMNS), batch)
+    for period in pending:
+        batch = readings.where(in_arrival_batch(period, days)).select(*READING_COLUMNS)
+        latest = batch.agg(F.max("ReceivedAt").cast("string")).first()[0]
+        count = batch.where(received == F.lit(latest).cast("timestamp_ntz")).count()
+        table.merge(batch, table.next_batch(), note=f"{latest}|{count}")
     return len(pending)
 
 
@@ -117,21 +130,25 @@ def upsert_hvac_readings_job(spark: SparkSession, tables_dir: str, target: str |
     """Merge all received readings into the readings table at ``target``.
 
     By default the table lives in the session's checkpoint folder, keyed by
-    the input folder, so running the job again merges the same rows into the
-    same table and leaves it unchanged.
+    the input and its version: running the job again leaves it unchanged, and
+    other data at the same place start a new table.
     """
-    target = target or job_folder(spark, "upsert_hvac_readings", table_path(tables_dir, "hvac_readings"))
+    source = table_path(tables_dir, "hvac_readings")
+    target = target or job_folder(spark, "upsert_hvac_readings", source, data_version(spark, source))
     table = readings_table(spark, target)
-    return upsert_readings(table, Tables(spark, tables_dir).hvac_readings, 0)
+    return upsert_readings(table, Tables(spark, tables_dir).hvac_readings)
 
 
 def incremental_hvac_ingest_job(
     spark: SparkSession, tables_dir: str, target: str | None = None, days: int = DEFAULT_BATCH_DAYS
 ) -> DataFrame:
-    """Ingest the readings in arrival batches of ``days`` days and return the readings table."""
-    target = target or job_folder(
-        spark, "incremental_hvac_ingest", table_path(tables_dir, "hvac_readings"), str(days)
-    )
+    """Ingest the readings in arrival batches of ``days`` days and return the readings table.
+
+    With a ``target`` the table there goes on from the last reading it holds;
+    by default the table is keyed by the input and its version.
+    """
+    source = table_path(tables_dir, "hvac_readings")
+    target = target or job_folder(spark, "incremental_hvac_ingest", source, data_version(spark, source), str(days))
     table = readings_table(spark, target)
     ingest_in_batches(table, Tables(spark, tables_dir).hvac_readings, days)
     return table.read().select(*READING_COLUMNS)

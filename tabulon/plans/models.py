@@ -152,7 +152,7 @@ def traveller_profiles(travellers: DataFrame, trips: DataFrame) -> DataFrame:
     """Per traveller id: yearly trips and distance, and the share of airplane trips.
 
     Trips are reduced per (id, year) before anything else, so a frequent
-    traveller is summed map-side.
+    traveller is summed map-side.  Travellers without trips count as zeros.
     """
     per_year = trips.where(F.col("id").isNotNull()).groupBy("id", "year").agg(
         F.count(F.lit(1)).alias("n"),
@@ -164,8 +164,8 @@ def traveller_profiles(travellers: DataFrame, trips: DataFrame) -> DataFrame:
         (F.sum("d") / F.count(F.lit(1))).alias("distance_per_year"),
         (F.sum("a") / F.sum("n")).alias("air_share"),
     )
-    names = travellers.groupBy("id").agg(F.min("name").alias("name"))
-    return per_id.join(names, "id")
+    names = travellers.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("name").alias("name"))
+    return names.join(per_id, "id", "left").fillna(0.0, ["trips_per_year", "distance_per_year", "air_share"])
 
 
 def traveller_segments(travellers: DataFrame, trips: DataFrame, k: int = SEGMENTS) -> DataFrame:

@@ -166,9 +166,9 @@ def building_deviation_ranking(buildings: DataFrame, hvac: DataFrame, k: int = 1
 
 def hourly_deviation_counts(buildings: DataFrame, hvac: DataFrame) -> DataFrame:
     """Flagged readings per building country and hour of measurement (as stored)."""
-    per_building_hour = flagged_per_building(
-        hvac, F.date_trunc("hour", "ReadingTime").alias("hour_start")
-    )
+    # Taking off the minutes and seconds keeps the hour as stored; date_trunc would go through the session's zone.
+    past_hour = F.expr("make_dt_interval(0, 0, minute(ReadingTime), extract(SECOND FROM ReadingTime))")
+    per_building_hour = flagged_per_building(hvac, (F.col("ReadingTime") - past_hour).alias("hour_start"))
     return (
         per_building_hour.join(buildings.select("BuildingID", "Country"), "BuildingID")
         .groupBy("Country", "hour_start")

@@ -9,8 +9,8 @@ one row per transport mode.  Two rules shape every plan:
   partial aggregate, so a frequent traveller is summed inside each task, and
   only the reduced rows meet the travellers in the join.  Summing the
   per-id sums over the join gives the same totals as pairing row by row.
-* Fares are joined through ``join_lookup``, which broadcasts them after
-  checking their size, so the trips are never shuffled for the fare.
+* Fares join as any table: the planner broadcasts them when they are small,
+  and the trips are then not shuffled for the fare.
 
 People are grouped by name, so two ids with one name merge.  Distances and
 fares are text read leniently as numbers; unreadable values are skipped.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.numbers import read_number
 from tabulon.functions.rules import age_band
 from tabulon.operators.ranking import preview, top_per_group, top_rows
-from tabulon.plans.common import finish, join_lookup
+from tabulon.plans.common import finish
 from tabulon.sources.tables import Tables
 
 AIRPLANE = "airplane"
@@ -194,7 +194,7 @@ def airplane_fares(fares: DataFrame) -> DataFrame:
 def air_trips_priced(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Airplane trips, each paired with every airplane fare row, with ``revenue`` = distance x fare."""
     air = trips.where(F.col("transport_mode") == AIRPLANE)
-    return join_lookup(air, airplane_fares(fares), "transport_mode").withColumn(
+    return air.join(airplane_fares(fares), "transport_mode").withColumn(
         "revenue", distance() * F.col("cost")
     )
 
@@ -307,7 +307,7 @@ def age_group_distance(travellers: DataFrame, trips: DataFrame) -> DataFrame:
 def priced_traveller_trips(travellers: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Every trip with each matching traveller row and fare row, and its cost."""
     fare = fares.select("transport_mode", read_number("cost_per_unit").alias("cost_value"))
-    priced = join_lookup(trips, fare, "transport_mode")
+    priced = trips.join(fare, "transport_mode")
     return priced.join(travellers.select("id", "name", "age"), "id").select(
         "id", "name", "age", "source", "destination", "transport_mode", "year",
         distance().alias("distance_value"),

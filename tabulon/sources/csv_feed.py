@@ -3,8 +3,8 @@
 The building and sensor feeds are real CSV: double quotes enclose a field
 that may hold a comma, and ``""`` inside quotes is one quote.  Each file's
 first line is its header and names the columns, so the loaders map fields by
-the position their name has in that file's header.  Fields are split with a
-regular expression inside the JVM (a comma counts when an even number of
+the position their name has in that file's header.  Fields are split inside
+the JVM in one pass over the line (a comma counts when an even number of
 quotes follows it), which keeps the field count (needed to reject short
 lines) that ``from_csv`` would hide by padding with nulls.
 """
@@ -18,11 +18,8 @@ from tabulon.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
 from tabulon.sources.feeds import Loaded, _rejected, attach_headers
 from tabulon.functions.text import clean_line
 
-# A comma outside quotes: one followed by an even number of double quotes up to the end of the line.
-CSV_SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-# Text layout of the timestamps in the sensor feed.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text layout of the timestamps in the sensor feed: yyyy-MM-dd HH:mm:ss.
+TIMESTAMP_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
 
 # Columns of the building CSV feed and their types.
 BUILDING_COLUMNS = (
@@ -50,10 +47,16 @@ def csv_fields(line: Column | str) -> Column:
 
     The line is split at commas outside quotes, keeping empty fields at both
     ends, and each quoted field loses its quotes and has ``""`` read as ``"``.
+    Commas inside quotes are set aside as line breaks, which a line cannot
+    hold, so the work grows with the length of the line.
     """
-    raw = F.split(line if isinstance(line, Column) else F.col(line), CSV_SEPARATOR_PATTERN, -1)
+    pieces = F.split(line if isinstance(line, Column) else F.col(line), '"', -1)
+    # Pieces lie inside and outside quotes in turn, and the last one lies outside.
+    from_end = F.reverse(pieces)
+    aside = F.transform(from_end, lambda x, i: F.when(i % 2 == 1, F.translate(x, ",", "\n")).otherwise(x))
+    raw = F.split(F.array_join(F.reverse(aside), '"'), ",", -1)
     return F.transform(
-        raw,
+        F.transform(raw, lambda x: F.translate(x, "\n", ",")),
         lambda x: F.when(
             x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
             F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
@@ -70,7 +73,7 @@ def typed_value(text: Column, data_type: str) -> Column:
     if data_type == "double":
         return F.when(text.rlike(NUMBER_PATTERN), F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double"))
     if data_type == "timestamp":
-        return F.try_to_timestamp(F.trim(text), F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        return F.when(F.trim(text).rlike(TIMESTAMP_PATTERN), F.trim(text).try_cast("timestamp_ntz"))
     raise ValueError(f"unsupported type {data_type}")
 
 
@@ -146,7 +149,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         share_not(typed_value(F.col("value"), "int").isNotNull()).alias("not_int"),
         share_not(typed_value(F.col("value"), "bigint").isNotNull()).alias("not_bigint"),
         share_not(typed_value(F.col("value"), "double").isNotNull()).alias("not_double"),
-        share_not(F.try_to_timestamp(F.col("value"), F.lit(TIMESTAMP_FORMAT)).isNotNull()).alias("not_ts"),
+        share_not(typed_value(F.col("value"), "timestamp").isNotNull()).alias("not_ts"),
     )
     data_type = (
         F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit("string"))

@@ -2,8 +2,8 @@
 
 The table is partitioned by a column derived from each row (for sensor
 readings, the date of measurement), so a batch rewrites only the partitions
-it touches: corrections and late readings land in the few dates they belong
-to, not in the whole table.
+it touches: those its rows belong to, and those that hold earlier versions of
+its keys.
 
 Nothing is ever overwritten.  A merge reads the current rows of the touched
 partitions, merges the batch into them, and writes the result into a new
@@ -64,6 +64,7 @@ class MergeTable:
         self.partition_name = partition_name
         self.partition_value = partition_value
         self._committed: dict[int, str] | None = None
+        self._notes: dict[int, str] = {}
 
     @property
     def attempts_path(self) -> str:
@@ -88,6 +89,7 @@ class MergeTable:
                 for r in log.collect():
                     if r["batch"] not in latest or r["committed_at"] > latest[r["batch"]][0]:
                         latest[r["batch"]] = (r["committed_at"], r["attempt"])
+                        self._notes[r["batch"]] = r["note"] or ""
             self._committed = {b: a for b, (_, a) in latest.items()}
         return self._committed
 
@@ -96,6 +98,16 @@ class MergeTable:
         done = self.committed()
         return max(done) if done else None
 
+    def last_note(self) -> str:
+        """The note of the last committed batch; empty without one."""
+        last = self.last_committed()
+        return "" if last is None else self._notes[last]
+
+    def next_batch(self) -> int:
+        """A batch number that no commit has used."""
+        last = self.last_committed()
+        return 0 if last is None else last + 1
+
     def _current_files(self) -> DataFrame:
         """Rows of the attempts that hold each partition's current version (partition column kept).
 
@@ -135,9 +147,12 @@ class MergeTable:
         if batch in self.committed():
             return
         rows = updates.withColumn(self.partition_name, self.partition_value)
-        touched = [r[0] for r in rows.select(self.partition_name).distinct().collect()]
+        touched = {r[0] for r in rows.select(self.partition_name).distinct().collect()}
         current = None
         if self.committed():
+            # A new version may belong to another partition than the one that holds the old version.
+            same = self._current_files().join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+            touched |= {r[0] for r in same.select(self.partition_name).distinct().collect()}
             part = F.col(self.partition_name)
             in_touched = part.isin([p for p in touched if p is not None])
             if None in touched:
@@ -163,3 +178,4 @@ class MergeTable:
             [(batch, attempt, parts, note, time.time_ns())], _LOG_SCHEMA
         ).coalesce(1).write.mode("append").json(f"{self.root}/_log")
         self.committed()[batch] = attempt
+        self._notes[batch] = note

@@ -64,6 +64,44 @@ def test_incremental_ingest_resumes_after_stops(spark, odd_dir, scratch):
     assert_same_rows(got, duck_rows(ingest.LATEST_READINGS_SQL, odd_dir))
 
 
+def test_ingest_takes_the_rest_of_a_period(spark, odd_dir, scratch):
+    readings = read_table(spark, odd_dir, "hvac_readings")
+    table = ingest.readings_table(spark, _fresh(scratch, "ingest-parts-"))
+    for end in ("2025-02-10", "2025-02-20", "2026-12-31"):
+        ingest.ingest_in_batches(table, readings.where(F.col("ReceivedAt") < end), days=90)
+    got = [tuple(r) for r in table.read().select(*ingest.READING_COLUMNS).collect()]
+    assert_same_rows(got, duck_rows(ingest.LATEST_READINGS_SQL, odd_dir))
+
+
+def test_correction_with_another_date_replaces_the_reading(spark, scratch):
+    columns = "reading_id bigint, BuildingID bigint, ReadingTime timestamp_ntz, ReceivedAt timestamp_ntz, " \
+              "SystemID int, SystemAge int, TargetTemp int, ActualTemp int"
+    day = [datetime.datetime(2025, 3, d) for d in range(1, 9)]
+    table = ingest.readings_table(spark, _fresh(scratch, "moved-"))
+    for received, measured in ((3, 1), (5, 4), (4, 2)):
+        rows = [(1, 1, day[measured], day[received], 1, 1, 70, 70 + received)]
+        found = ingest.upsert_readings(table, spark.createDataFrame(rows, columns)).collect()
+    assert [(r["ReadingTime"], r["ActualTemp"]) for r in found] == [(day[4], 75)]
+
+
+def test_upsert_job_merges_every_input(spark, odd_dir, small_dir, scratch):
+    target = _fresh(scratch, "two-inputs-")
+    ingest.upsert_hvac_readings_job(spark, small_dir, target)
+    both = ingest.upsert_hvac_readings_job(spark, odd_dir, target)
+    ids = [read_table(spark, d, "hvac_readings").select("reading_id") for d in (small_dir, odd_dir)]
+    assert both.count() == ids[0].union(ids[1]).distinct().count()
+
+
+def test_replaced_input_starts_a_new_table(spark, odd_dir, scratch):
+    folder = _fresh(scratch, "replaced-")
+    readings = read_table(spark, odd_dir, "hvac_readings")
+    for keep in ("reading_id % 2 = 0", "reading_id % 2 = 1"):
+        readings.where(keep).write.mode("overwrite").parquet(f"{folder}/hvac_readings.parquet")
+        spark.catalog.refreshByPath(folder)
+        found = ingest.upsert_hvac_readings_job(spark, folder)
+        assert found.count() == readings.where(keep).select("reading_id").distinct().count()
+
+
 def _land(df, folder, parts, order):
     """Write ``df`` as ``parts`` files split by ``order`` and return their paths in order."""
     df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(folder)

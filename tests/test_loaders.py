@@ -331,3 +331,29 @@ def test_csv_file_with_byte_order_mark_and_crlf(spark, scratch):
     types = {r["column_name"]: r["data_type"] for r in infer_csv_types(spark, path).collect()}
     assert types == {"BuildingID": "int", "BuildingMgr": "string", "BuildingAge": "int",
                      "HVACproduct": "string", "Country": "string"}
+
+
+def test_csv_line_of_many_quoted_fields(spark):
+    from tabulon.sources.csv_feed import csv_fields
+
+    line = ",".join(f'"a,{i}"' for i in range(20_000))
+    fields = spark.createDataFrame([(line,)], "line string").select(csv_fields("line")).first()[0]
+    assert fields == [f"a,{i}" for i in range(20_000)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tabulon.plans.sensors import hourly_deviation_counts
+    from tabulon.sources.csv_feed import typed_value
+
+    skipped = "2025-03-09 02:30:00"  # clocks in New York jump from 02:00 to 03:00 on this day
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        read = spark.createDataFrame([(skipped,)], "t string").select(typed_value(F.col("t"), "timestamp").alias("ReadingTime"))
+        hvac = read.selectExpr("1L AS BuildingID", "ReadingTime", "60 AS TargetTemp", "70 AS ActualTemp")
+        buildings = spark.createDataFrame([(1, "Chile")], "BuildingID bigint, Country string")
+        hours = hourly_deviation_counts(buildings, hvac).selectExpr("string(hour_start)").first()[0]
+        assert (read.selectExpr("string(ReadingTime)").first()[0], hours) == (skipped, "2025-03-09 02:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

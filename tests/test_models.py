@@ -56,7 +56,6 @@ def test_traveller_segments_cover_every_traveller(spark, mid_dir):
     rows = segments.collect()
     ids = [r["id"] for r in rows]
     assert len(ids) == len(set(ids))
-    expected = trips.join(travellers.select("id").distinct(), "id").select("id").distinct().count()
-    assert len(ids) == expected
+    assert set(ids) == {r["id"] for r in travellers.collect()}
     assert {r["segment"] for r in rows} <= set(range(models.SEGMENTS))
     assert all(0.0 <= r["air_share"] <= 1.0 for r in rows)
