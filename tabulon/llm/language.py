@@ -169,7 +169,7 @@ def fit_language_model(
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - SAMPLE_CHARS // 2)
     sample = rows.where(draw < chance).select(F.substr("text", middle, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
-    examples = sorted(map(tuple, sample.collect()))
+    examples = sorted(map(tuple, sample.distinct().collect()))
     if not examples:
         return None
     return train(*map(list, zip(*examples)))

@@ -134,20 +134,26 @@ def _ordered(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
 
 
+def _chances(rated: DataFrame) -> Column:
+    """With which chance a row is an example, by its grade."""
+    chance = F.lit(0.0)
+    for value, count in rated.groupBy("grade").count().collect():
+        chance = F.when(F.col("grade") == value, F.lit(min(1.0, TEXTS_PER_GRADE / count))).otherwise(chance)
+    return chance
+
+
+def _draw(name: str) -> Column:
+    """A number from 0 to 1 that depends on the value of a column alone."""
+    return F.pmod(F.xxhash64(name), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
 def fit_grades(rated: DataFrame, *, text: str = "text", grade: str = "grade") -> GradeModel | None:
     """Fit to a sample of about ``TEXTS_PER_GRADE`` texts of each grade; rows with a null are no examples.
 
     ``None`` when there is no example.
     """
     rows = rated.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).dropna()
-    counts = {r["grade"]: r["count"] for r in rows.groupBy("grade").count().collect()}
-    if not counts:
-        return None
-    chance = F.lit(0.0)
-    for value, count in counts.items():
-        chance = F.when(F.col("grade") == value, F.lit(min(1.0, TEXTS_PER_GRADE / count))).otherwise(chance)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    examples = sorted(map(tuple, rows.where(draw < chance).collect()))
+    examples = sorted(map(tuple, rows.where(_draw("text") < _chances(rows)).distinct().collect()))
     return train(*map(list, zip(*examples))) if examples else None
 
 
@@ -176,9 +182,19 @@ def rating(quality: Column, toxic: Column) -> Column:
     return quality + 1 - toxic
 
 
+def rated_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rated documents as ``text`` and ``grade``, about ``TEXTS_PER_GRADE`` of each grade.
+
+    The ratings are sampled before their texts are looked up, so the texts of
+    all other documents stay where they are.  Repeated ratings count once.
+    """
+    rated = labels.select("doc_id", rating(F.col("quality"), F.col("toxic")).alias("grade")).dropna().distinct()
+    chosen = rated.where(_draw("doc_id") < _chances(rated))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
+
+
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected grade and selection of every document, learnt from the rated ones."""
+    """Expected grade and selection of every document, learnt from a sample of the rated ones."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels")
-    rated = docs.join(labels, "doc_id").withColumn("grade", rating(F.col("quality"), F.col("toxic")))
+    rated = rated_sample(docs, read_table(spark, tables_dir, "labels"))
     return grade_texts(docs, fit_grades(rated), keep=["doc_id"])

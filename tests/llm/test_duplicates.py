@@ -77,6 +77,20 @@ def test_repeats_match_brute_force(spark):
     assert {(r["doc_id"], k) for r in rows for p in r["passages"] for k in range(p["begin"], p["end"])} == expected
 
 
+def test_no_repeat_is_lost_in_a_crowd(spark):
+    """Two documents share a passage around a stretch that many others hold in other surroundings."""
+    common = prose(1, 30)
+    near_left, near_right = prose(2, 12).split(), prose(3, 12).split()
+    texts = [" ".join([prose(10, 40), *near_left, common, *near_right, prose(11, 40)])]
+    texts += [" ".join([prose(12, 40), *near_left, common, *near_right, prose(13, 40)])]
+    for i in range(12):
+        texts.append(" ".join([prose(20 + i, 60), common, *near_right, f"w{i}", prose(50 + i, 40)]))
+        texts.append(" ".join([prose(80 + i, 60), *near_left, common, prose(110 + i, 40)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [tuple(p) for p in r["passages"]] for r in repeated_passages(docs).collect()}
+    assert found == {0: [(40, 94)], 1: [(40, 94)]}
+
+
 def test_edited_items_are_found(spark):
     items = [prose(i, 15 + i) for i in range(40)]
     index = ItemIndex(list(range(40)), items)
