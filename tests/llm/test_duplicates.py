@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabulon.llm.contamination import ItemIndex, find_leaks
-from tabulon.llm.near_duplicates import classify_documents, drop_near_duplicates, registers
+from tabulon.llm.near_duplicates import classify_documents, drop_near_duplicates, registers, remaining_pairs
 from tabulon.llm.repeats import repeated_passages
 from tests.llm.conftest import prose
 
@@ -114,3 +114,24 @@ def test_place_of_a_leak(spark):
     items = spark.createDataFrame([(7, "the item has these words")], "item_id bigint, text string")
     leaks = {r["doc_id"]: [tuple(x) for x in r["leaks"]] for r in find_leaks(docs, items).collect()}
     assert leaks == {1: [(7, 4, 9, 0)], 2: []}
+
+
+def test_outlying_copies_in_a_crowd_are_linked(spark):
+    """Two copies too far from the original of a crowd, but near each other, make one class."""
+    base = prose(1, 300)
+    texts = [base, *(changed(base, 2, 10 + i) for i in range(30))]
+    far = changed(base, 16, 99)
+    texts += [far, *(changed(far, 1, 200 + i) for i in range(3))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r[0]: r[1] for r in classify_documents(docs).collect()}
+    assert found == {i: 0 if i <= 30 else 31 for i in range(len(texts))}
+
+
+def test_remaining_pairs_link_groups_of_a_large_bucket(spark):
+    """Of a bucket in two groups, only texts of different groups at like distances from the centre meet."""
+    shared = spark.createDataFrame([(1, n, 20) for n in "cdefgh"], "bucket bigint, node string, size bigint")
+    centres = spark.createDataFrame([(1, "c")], "bucket bigint, centre string")
+    far = {"d": 0.05, "e": 0.15, "f": 0.18, "g": 0.3, "h": 0.9}
+    compared = spark.createDataFrame([("c", n, d) for n, d in far.items()], "a string, b string, distance double")
+    groups = spark.createDataFrame([(n, "c") for n in "cdef"], "node string, label string")
+    assert {tuple(r) for r in remaining_pairs(shared, centres, compared, groups).collect()} == {("e", "g"), ("f", "g")}
