@@ -128,10 +128,20 @@ def test_outlying_copies_in_a_crowd_are_linked(spark):
 
 
 def test_remaining_pairs_link_groups_of_a_large_bucket(spark):
-    """Of a bucket in two groups, only texts of different groups at like distances from the centre meet."""
-    shared = spark.createDataFrame([(1, n, 20) for n in "cdefgh"], "bucket bigint, node string, size bigint")
+    """Texts outside the group of the centre meet those they share something of their own with, or lack as much as."""
+    central = list(range(100))
+    texts = {
+        "c": central,
+        "near": central[:95] + [200],
+        "far": central[:60] + list(range(300, 340)),
+        "akin": central[:60] + list(range(302, 342)),
+        "cut": central[:70],
+        "cut too": central[:72],
+        "other": central[40:] + list(range(400, 440)),
+    }
+    sets = spark.createDataFrame(list(texts.items()), "node string, shingles array<bigint>")
+    shared = spark.createDataFrame([(1, n, 20) for n in texts], "bucket bigint, node string, size bigint")
     centres = spark.createDataFrame([(1, "c")], "bucket bigint, centre string")
-    far = {"d": 0.05, "e": 0.15, "f": 0.18, "g": 0.3, "h": 0.9}
-    compared = spark.createDataFrame([("c", n, d) for n, d in far.items()], "a string, b string, distance double")
-    groups = spark.createDataFrame([(n, "c") for n in "cdef"], "node string, label string")
-    assert {tuple(r) for r in remaining_pairs(shared, centres, compared, groups).collect()} == {("e", "g"), ("f", "g")}
+    groups = spark.createDataFrame([("c", "c"), ("near", "c")], "node string, label string")
+    found = {tuple(r) for r in remaining_pairs(shared, centres, groups, sets).collect()}
+    assert found == {("akin", "far"), ("cut", "cut too")}
