@@ -25,7 +25,8 @@ SQL_FUNCTIONS = {
         "STRING",
         """CASE
              WHEN medal IN ('gold', 'silver') AND age IS NULL THEN CAST(NULL AS STRING)
-             WHEN medal IN ('gold', 'silver') AND NOT age RLIKE '^\\\\s*[+-]?[0-9]+\\\\s*$'
+             WHEN medal IN ('gold', 'silver')
+               AND (NOT age RLIKE '^\\\\s*[+-]?[0-9]+\\\\s*$' OR try_cast(trim(age) AS INT) IS NULL)
                THEN CAST(raise_error(concat('unreadable age: ', age)) AS STRING)
              WHEN medal = 'gold' THEN
                CASE WHEN try_cast(trim(age) AS INT) >= 32 THEN 'Professional' ELSE 'Amateur' END

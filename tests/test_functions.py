@@ -139,6 +139,17 @@ def test_sql_functions_match_column_rules(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in expect]
 
 
+@pytest.mark.parametrize("age", ["99999999999", "32.0"])
+def test_sql_proficiency_fails_where_the_column_rule_does(spark, age):
+    from tabulon.sources.catalog import register_functions
+
+    register_functions(spark)
+    df = spark.createDataFrame([("gold", age)], "m string, a string")
+    for level in (proficiency("m", "a"), F.expr("playerProficiency(m, a)")):
+        with pytest.raises(PySparkException):
+            df.select(level).collect()
+
+
 def test_no_python_udf_in_rules(spark):
     df = spark.createDataFrame([("gold", "32", "a b", 1, 2)], "m string, a string, s string, t int, u int")
     plan = plan_text(df.select(
