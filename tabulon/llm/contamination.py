@@ -1,15 +1,10 @@
 """Benchmark decontamination: documents that hold a benchmark item, give or take a few words.
 
-Windows of a document as long as an item are compared with the items by a
-random-walk embedding (CGK): the walk reads a text word by word and, on each
-step, a coin that depends on the step and the word decides whether to move on.
-Two texts a few edits apart fall into step again after each edit, so edit
-distance becomes Hamming distance, and samples of the steps serve as hash keys.
-Windows and items that share a key are compared by exact edit distance.
-
-Only places where an edit distance within the limit is possible are embedded:
-with at most a tenth of its words edited, an item keeps some three words in a
-row, which mark where its window must start.
+At most a tenth of an item's words may be edited.  Cut into one part more than
+it may have edits, an item keeps at least one part unchanged wherever it is
+held, so the places of those parts in a text are the only ones to look at, and
+no item within the limit is lost at any length.  Texts that lack too many of
+the item's words are passed over; exact edit distance decides about the rest.
 """
 
 from __future__ import annotations
@@ -19,17 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.texts import map_texts, mix, runs, words
+from tabulon.llm.texts import map_texts, mix, owners, runs, words
 from tabulon.sources.tables import read_table
 
 # Share of an item's words that may be inserted, deleted or replaced.
 MOST_EDITED = 0.1
 
-# Words in a row that mark a place; items of fewer words are marked by all of them.
-SEED_WORDS = 3
-
-# Embeddings, samples of each, and steps in a sample: nearly every window within the limit shares a key.
-WALKS, SAMPLES, SAMPLED = 6, 6, 5
+# Words of items looked up in texts at once.
+WORDS_AT_ONCE = 1 << 20
 
 # Characters of benchmark text sent to the executors at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 32 << 20
@@ -38,7 +30,7 @@ LEAK = "struct<item_id bigint, start_word bigint, end_word bigint, edits bigint>
 
 
 class ItemIndex:
-    """Benchmark items ready to be found: their marks and the keys of their embeddings."""
+    """Benchmark items ready to be found by their parts."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         _, self.hashes, first = words(pa.array(texts, pa.string()))
@@ -47,96 +39,85 @@ class ItemIndex:
         self.ids = np.array(ids, np.int64)[used] if len(used) else np.zeros(0, np.int64)
         self.start, self.length = first[:-1][used], lengths[used]
         self.limit = (self.length * MOST_EDITED).astype(np.int64)
-        self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for size in np.unique(np.minimum(self.length, SEED_WORDS)).tolist():
-            mine = np.flatnonzero(np.minimum(self.length, SEED_WORDS) == size)
-            count = self.length[mine] - size + 1
-            item = np.repeat(mine, count)
-            offset = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
-            keys = runs(self.hashes, size)[self.start[item] + offset]
-            order = np.argsort(keys)
-            self.seeds[size] = keys[order], offset[order], self.length[item[order]]
-        self.tables = []
-        for keys in embedding_keys(self.hashes, self.start, self.length, self.start + self.length):
+        self.parts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        sizes = self.length // (self.limit + 1)
+        for size in np.unique(sizes).tolist():
+            mine = np.flatnonzero(sizes == size)
+            item, number = _spread(mine, self.limit[mine] + 1)
+            keys = runs(self.hashes, size)[self.start[item] + number * size]
             order = np.argsort(keys)
-            self.tables.append((keys[order], order))
+            self.parts[size] = keys[order], item[order], number[order] * size
 
-    def windows(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of the windows in which an item could lie."""
-        found = [np.zeros((2, 0), np.int64)]
-        for size, (keys, offset, length) in self.seeds.items():
+    def places(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and expected start of the item, wherever a text holds a part of an item."""
+        found = [np.zeros((3, 0), np.int64)]
+        for size, (keys, items, offset) in self.parts.items():
             marks = runs(hashes, size)
             seen = np.zeros(1 << 20, bool)
             seen[keys & np.uint64((1 << 20) - 1)] = True
             at = np.flatnonzero(seen[marks & np.uint64((1 << 20) - 1)])
+            text = np.searchsorted(first, at, side="right") - 1
+            inside = at + size <= first[text + 1]
+            at, text = at[inside], text[inside]
             place, entry = _matches(keys, marks[at])
-            start = at[place] - offset[entry]
-            text_start = first[np.searchsorted(first, at[place], side="right") - 1]
-            found.append(np.stack([np.maximum(start, text_start), length[entry]]))
+            found.append(np.stack([text[place], items[entry], at[place] - offset[entry]]))
         return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
 
+    def share_words(self, hashes: np.ndarray, first: np.ndarray, text: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether each text lacks no more of the item's words than may be edited."""
+        wanted = np.zeros(len(first) - 1, bool)
+        wanted[text] = True
+        owner = owners(first)
+        rows = wanted[owner]
+        held = np.unique(hashes[rows] ^ mix(owner[rows] + 1))
+        result = np.zeros(len(text), bool)
+        block = np.cumsum(self.length[item]) // WORDS_AT_ONCE
+        for pairs in np.split(np.arange(len(text)), np.flatnonzero(np.diff(block)) + 1):
+            pair, number = _spread(pairs, self.length[item[pairs]])
+            keys = self.hashes[self.start[item[pair]] + number] ^ mix(text[pair] + 1)
+            lacking = held[np.minimum(np.searchsorted(held, keys), len(held) - 1)] != keys
+            result[pairs] = np.bincount(pair - pairs[0], lacking, len(pairs)) <= self.limit[item[pairs]]
+        return result
+
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items it holds with where and how many edits away, the best place of each."""
         result: list[list[dict]] = [[] for _ in range(len(texts))]
         _, hashes, first = words(texts)
-        if not len(self.ids) or not len(hashes):
+        text, item, start = self.places(hashes, first)
+        if not len(text):
             return result
-        start, length = self.windows(hashes, first)
-        owner = np.searchsorted(first, start, side="right") - 1
-        end = first[owner + 1]
-        pairs = [np.zeros((2, 0), np.int64)]
-        for (keys, items), mine in zip(self.tables, embedding_keys(hashes, start, length, end)):
-            window, entry = _matches(keys, mine)
-            pairs.append(np.stack([window, items[entry]]))
+        new = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0))
+        near = self.share_words(hashes, first, text[new], item[new])[np.cumsum(new) - 1]
+        text, item, start, new = text[near], item[near], start[near], new[near]
+        # Places whose surroundings overlap are searched as one.
+        heads = np.flatnonzero(new | (np.diff(start, prepend=0) > self.length[item] + 2 * self.limit[item]))
+        tails = np.append(heads[1:], len(text)) - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for window, item in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
-            text, limit = int(owner[window]), int(self.limit[item])
-            if best.get((text, item), (limit + 1,))[0] == 0:
+        for t, i, begin, last in zip(*(x.tolist() for x in (text[heads], item[heads], start[heads], start[tails]))):
+            limit, origin = int(self.limit[i]), int(first[t])
+            if best.get((t, i), (limit + 1,))[0] == 0:
                 continue
-            low = max(int(start[window]) - limit, int(first[text]))
-            high = min(int(start[window] + self.length[item]) + limit, int(end[window]))
-            wanted = self.hashes[self.start[item] : self.start[item] + self.length[item]]
+            wanted = self.hashes[self.start[i] : self.start[i] + self.length[i]]
+            low, high = max(begin - limit, origin), min(last + len(wanted) + limit, int(first[t + 1]))
             edits, stop = closest(wanted, hashes[low:high])
             if edits <= limit:
-                place = (edits, max(low + stop - len(wanted), low) - int(first[text]), low + stop - int(first[text]))
-                best[text, item] = min(place, best.get((text, item), place))
-        for (text, item), (edits, begin, stop) in sorted(best.items()):
-            result[text].append({"item_id": int(self.ids[item]), "start_word": begin, "end_word": stop, "edits": edits})
+                place = (edits, max(low + stop - len(wanted), low) - origin, low + stop - origin)
+                best[t, i] = min(place, best.get((t, i), place))
+        for (t, i), (edits, begin, stop) in sorted(best.items()):
+            result[t].append({"item_id": int(self.ids[i]), "start_word": begin, "end_word": stop, "edits": edits})
         return result
 
 
+def _spread(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value as often as its count says, and the number of each repetition from 0 on."""
+    return np.repeat(values, counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (place in ``wanted``, place in the sorted ``keys``) of equal values."""
     low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-    count = high - low
-    place = np.repeat(np.arange(len(wanted)), count)
-    return place, np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-
-
-def embedding_keys(hashes: np.ndarray, start: np.ndarray, length: np.ndarray, end: np.ndarray):
-    """For every sample of every walk, a key for each window ``start``, ``length`` of the words ``hashes``.
-
-    A walk takes two steps for each word of the window and reads a blank
-    where the window or its text (``end``) is over.
-    """
-    padded = np.append(hashes, np.uint64(0))
-    stop = np.minimum(start + length, end)
-    rng = np.random.default_rng(11)
-    for walk in range(WALKS):
-        at = start.copy()
-        picks = rng.random((SAMPLES, SAMPLED))
-        steps = [np.floor(p * 2 * length).astype(np.int64) for p in picks.ravel()]
-        read = np.zeros((SAMPLES * SAMPLED, len(start)), np.uint64)
-        for step in range(2 * int(length.max(initial=0))):
-            word = padded[np.where(at < stop, at, len(hashes))]
-            for k, wanted in enumerate(steps):
-                np.copyto(read[k], word, where=wanted == step)
-            at = at + (mix(word + np.uint64(walk * 100_003 + step + 1)) & np.uint64(1)).astype(np.int64)
-        for sample in range(SAMPLES):
-            key = mix(length.astype(np.uint64))
-            for k in range(SAMPLED):
-                key = mix(key + read[sample * SAMPLED + k])
-            yield key
+    place, number = _spread(np.arange(len(wanted)), high - low)
+    return place, number + low[place]
 
 
 def closest(wanted: np.ndarray, text: np.ndarray) -> tuple[int, int]:

@@ -109,6 +109,21 @@ def test_edited_items_are_found(spark):
     assert not any(index.find(clean))
 
 
+def test_edited_items_of_any_length_are_found():
+    """No item is lost, however its edits are spread."""
+    lengths = [10, 19, 59, 100, 200, 400, 800]
+    index = ItemIndex(lengths, [prose(n, n) for n in lengths])
+    rng = random.Random(5)
+    for trial in range(6):
+        texts = []
+        for n in lengths:
+            words = prose(n, n).split()
+            for at in sorted(rng.sample(range(n), n // 10), reverse=True):
+                words[at : at + rng.choice([0, 1])] = rng.choice([[], ["other"]])
+            texts.append(" ".join([prose(5000 + trial, 30), *words, prose(6000 + trial, 30)]))
+        assert [[leak["item_id"] for leak in found] for found in index.find(pa.array(texts))] == [[n] for n in lengths]
+
+
 def test_place_of_a_leak(spark):
     docs = spark.createDataFrame([(1, "a b c d the item has these words e f"), (2, "a b c")], "doc_id bigint, text string")
     items = spark.createDataFrame([(7, "the item has these words")], "item_id bigint, text string")
