@@ -4,20 +4,21 @@ Two character models of variable order, one of accepted and one of rejected
 URLs, learn from the URLs that the rules decide.  A URL without a rule is
 rejected when the rejected model explains it better: when the difference of
 the log-likelihoods per character passes a threshold that is calibrated on
-rule-decided URLs kept out of the counts.
+rule-decided URLs kept out of the counts.  The counts are a table that grows
+with the URLs, and every context has a row of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm.texts import map_texts, mix, text_bytes
+from tabulon.llm.texts import map_texts, owners, text_bytes
+from tabulon.operators.lineage import cut_lineage
 from tabulon.sources.tables import read_table
 
 # (verdict, host, path): the host covers its subdomains, the path is a prefix; the longest rule wins.
@@ -32,8 +33,8 @@ PAGE_RULES = (
 # Characters of context in the longest order of the models.
 ORDER = 5
 
-# Cells of the count table; contexts share cells by hash, which bounds the model at any corpus size.
-CELLS = 1 << 18
+# Values of a byte, and one for the places before the start of a URL.
+SYMBOLS = 257
 
 # Weight of the next shorter context when a context was seen n times: BACKOFF / (n + BACKOFF).
 BACKOFF = 2.0
@@ -67,78 +68,72 @@ def longest_rule(rules: Sequence[tuple[str, str, str]], part: int | None = None)
     return found
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """Counts of (context, next character) and of contexts, for accepted and rejected URLs."""
+def is_calibrating(url: Column) -> Column:
+    """Whether a rule-decided URL calibrates the threshold instead of feeding the counts."""
+    return F.pmod(F.xxhash64(url), F.lit(CALIBRATION_FOLD)) == 0
 
-    counts: np.ndarray
-    threshold: float = 0.0
 
-    def difference(self, urls: pa.Array) -> np.ndarray:
-        """Log-likelihood per character under the rejected model less that under the accepted one."""
-        cells, owner = _cells(urls)
-        size = np.maximum(np.bincount(owner, minlength=len(urls)), 1)
-        logs = []
-        for counts in self.counts:
-            chance = np.full(len(owner), 1 / 256)
-            for context, following in cells:
-                seen = counts[context]
-                longer = (counts[following] + BACKOFF * chance) / (seen + BACKOFF)
-                chance = np.where(seen >= LEAST_SEEN, longer, chance)
-            logs.append(np.bincount(owner, np.log(np.minimum(chance, 1)), len(urls)) / size)
-        return logs[1] - logs[0]
-
-
-def _cells(urls: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """For each order, the cells of every character's context and of the context with the character."""
+def _grams(urls: pa.Array) -> list[pa.Array]:
+    """For each URL, every byte behind the ``ORDER`` bytes before it, as the digits of one number."""
     data, offsets = text_bytes(urls)
-    owner = np.repeat(np.arange(len(urls)), np.diff(offsets))
-    place = np.arange(len(data)) - offsets[owner]
-    context = np.zeros(len(data), np.uint64)
-    result = []
-    for order in range(ORDER + 1):
-        if order:
-            before = np.where(place >= order, np.roll(data, order).astype(np.uint64) + np.uint64(1), np.uint64(0))
-            context = context * np.uint64(257) + before
-        key = context * np.uint64(16) + np.uint64(order)
-        following = mix(mix(key) + data.astype(np.uint64) + np.uint64(1))
-        result.append(tuple((mix(k) % np.uint64(CELLS)).astype(np.int64) for k in (key, following)))
-    return result, owner
+    place = np.arange(len(data)) - offsets[owners(offsets)]
+    gram = np.zeros(len(data), np.int64)
+    for back in range(ORDER, -1, -1):
+        gram = gram * SYMBOLS + np.where(place >= back, np.roll(data, back).astype(np.int64) + 1, 0)
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(gram))]
 
 
-def fit_url_model(urls: DataFrame) -> UrlModel | None:
-    """Train on ``url`` and ``verdict`` (allow or block) of every row that has both.
+def _gram_differences(counts: DataFrame) -> DataFrame:
+    """What each ``gram`` adds to the difference of the log-likelihoods.
 
-    Each task counts its own URLs and only the filled cells are shuffled.
-    ``None`` unless both verdicts occur: there is nothing to compare then.
+    ``counts`` has the times each gram was seen in ``allowed`` and ``blocked``
+    URLs.  The last digits of a gram are a shorter context with the same
+    character, from which its chance is carried on order by order.
     """
-    known = urls.where(F.col("url").isNotNull() & F.col("verdict").isin("allow", "block"))
-    fold = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLD)) == 0
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, CELLS), np.int64)
-        for batch in batches:
-            rejected = np.array(batch.column("blocked").to_numpy(zero_copy_only=False), bool)
-            cells, owner = _cells(batch.column("url"))
-            for side in (0, 1):
-                mine = rejected[owner] == bool(side)
-                for pair in cells:
-                    for cell in pair:
-                        table[side] += np.bincount(cell[mine], minlength=CELLS)
-        side, cell = np.nonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(side * CELLS + cell), pa.array(table[side, cell])], ["cell", "n"])
-
-    labelled = known.select("url", (F.col("verdict") == "block").alias("blocked"), fold.alias("fold"))
-    counted = labelled.where(~F.col("fold")).drop("fold").mapInArrow(count, "cell long, n long")
-    cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(2 * CELLS)
-    table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    model = UrlModel(table.reshape(2, CELLS))
-    if not model.counts.any(axis=1).all():
+    sides = ("allowed", "blocked")
+    chances = None
+    for order in range(ORDER + 1):
+        seen = counts.groupBy((F.col("gram") % SYMBOLS ** (order + 1)).alias("gram")).agg(*(F.sum(s).alias(s) for s in sides))
+        context = Window.partitionBy(F.expr(f"gram div {SYMBOLS}"))
+        level = seen.withColumns({f"{s}_context": F.sum(s).over(context) for s in sides})
+        if chances is None:
+            level = level.withColumns({f"{s}_chance": F.lit(1 / 256) for s in sides})
+        else:
+            level = level.withColumn("shorter", F.col("gram") % SYMBOLS**order).join(chances, "shorter")
+        new = []
+        for s in sides:
+            shorter, context = F.col(f"{s}_chance"), F.col(f"{s}_context")
+            longer = (F.col(s) + BACKOFF * shorter) / (context + BACKOFF)
+            new.append(F.when(context >= LEAST_SEEN, longer).otherwise(shorter).alias(f"{s}_chance"))
+        chances = level.select(F.col("gram").alias("shorter"), *new)
+    return chances.select(F.col("shorter").alias("gram"), (F.ln("blocked_chance") - F.ln("allowed_chance")).alias("added"))
+
+
+def score_urls(urls: DataFrame) -> tuple[DataFrame, float] | None:
+    """The ``difference`` of every distinct ``url``, and the threshold above which a URL is rejected.
+
+    The difference is the log-likelihood per character under the rejected
+    model less that under the accepted one.  The models learn from the rows
+    with a ``verdict`` (allow or block), which must be the same for equal
+    URLs.  Null and empty URLs are left out.  ``None`` unless both verdicts
+    occur: there is nothing to compare then.
+    """
+    distinct = urls.where(F.col("url") != "").groupBy("url").agg(F.first("verdict").alias("verdict"), F.count("*").alias("rows"))
+    distinct = cut_lineage(distinct.withColumn("id", F.monotonically_increasing_id()))
+    learnt = {
+        name: F.when((F.col("verdict") == verdict) & ~is_calibrating(F.col("url")), F.col("rows")).otherwise(0)
+        for name, verdict in (("allowed", "allow"), ("blocked", "block"))
+    }
+    cut = map_texts(distinct.withColumns(learnt), _grams, "grams array<bigint>", text="url", keep=["id", *learnt])
+    grams = cut.select("id", *learnt, F.explode("grams").alias("gram"))
+    counts = cut_lineage(grams.groupBy("gram").agg(*(F.sum(name).alias(name) for name in learnt)))
+    if not all(counts.agg(*(F.max(name) for name in learnt)).first()):
         return None
-    scored = _differences(labelled.where("fold"), model, ["blocked"])
-    binned = scored.groupBy("blocked", F.round("difference", 2).alias("at")).count().toPandas()
-    return UrlModel(model.counts, _threshold(binned))
+    sums = grams.select("id", "gram").join(_gram_differences(counts), "gram").groupBy("id").agg(F.avg("added").alias("difference"))
+    scored = cut_lineage(distinct.join(sums, "id").select("url", "verdict", "rows", "difference"))
+    calibrating = scored.where(F.col("verdict").isNotNull() & is_calibrating(F.col("url")))
+    bins = calibrating.groupBy((F.col("verdict") == "block").alias("blocked"), F.round("difference", 2).alias("at"))
+    return scored.select("url", "difference"), _threshold(bins.agg(F.sum("rows").alias("count")).toPandas())
 
 
 def _threshold(binned) -> float:
@@ -155,10 +150,6 @@ def _threshold(binned) -> float:
     return float((best[0] + best[-1]) / 2)
 
 
-def _differences(urls: DataFrame, model: UrlModel, keep: list[str]) -> DataFrame:
-    return map_texts(urls, lambda u: [pa.array(model.difference(u))], "difference double", text="url", keep=keep)
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = PAGE_RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``difference`` of each ``url``.
 
@@ -170,11 +161,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = PAGE_RU
     """
     split = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled = split.withColumns({"rule": longest_rule(rules), "verdict": longest_rule(rules, 0)})
-    model = fit_url_model(ruled.select("url", "verdict"))
-    if model is None:
+    found = score_urls(ruled.select("url", "verdict"))
+    if found is None:
         scored, worse = ruled.withColumn("difference", F.lit(0.0)), F.lit(False)
     else:
-        scored, worse = _differences(ruled, model, ruled.columns), F.col("difference") > model.threshold
+        scores, threshold = found
+        scores = scores.select(F.col("url").alias("_url"), F.col("difference").alias("_difference"))
+        scored = ruled.join(scores, F.col("url") == F.col("_url"), "left")
+        scored = scored.withColumn("difference", F.coalesce("_difference", F.lit(0.0))).drop("_url", "_difference")
+        worse = F.col("difference") > threshold
     method = F.when(worse & (F.coalesce(F.col("url"), F.lit("")) != ""), "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", method))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -48,6 +50,39 @@ def test_url_rules_and_model(spark):
         assert expected[3] in (None, found[url][3])
 
 
+def test_url_scores_match_brute_force(spark):
+    """Every context keeps its own count, however many there are."""
+    rng = random.Random(3)
+    # Made-up URLs of random letters, so that nearly every context is new.
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60)) for _ in range(4000)]
+    rows = [(f"http://{n}", ("allow", "block", None)[i % 3]) for i, n in enumerate(names)]
+    pages = spark.createDataFrame(rows, "url string, verdict string")
+    calibrating = {r["url"] for r in pages.where(urls.is_calibrating(pages["url"])).collect()}
+    seen = {"allow": Counter(), "block": Counter()}
+    for url, verdict in rows:
+        if verdict and url not in calibrating:
+            padded = "\0" * urls.ORDER + url
+            for at in range(urls.ORDER, len(padded)):
+                for order in range(urls.ORDER + 1):
+                    seen[verdict].update([(padded[at - order : at], ""), (padded[at - order : at], padded[at])])
+
+    def likelihood(url, counts):
+        padded, total = "\0" * urls.ORDER + url, 0.0
+        for at in range(urls.ORDER, len(padded)):
+            chance = 1 / 256
+            for order in range(urls.ORDER + 1):
+                context = padded[at - order : at]
+                if counts[context, ""] >= urls.LEAST_SEEN:
+                    chance = (counts[context, padded[at]] + urls.BACKOFF * chance) / (counts[context, ""] + urls.BACKOFF)
+            total += math.log(chance)
+        return total / len(url)
+
+    found = {r["url"]: r["difference"] for r in urls.score_urls(pages)[0].collect()}
+    assert len(found) == len(rows)
+    for url, _ in rows[:200]:
+        assert found[url] == pytest.approx(likelihood(url, seen["block"]) - likelihood(url, seen["allow"]), abs=1e-9)
+
+
 STRICT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
