@@ -38,6 +38,10 @@ BAND_REACH = 4.0
 # The bands are never narrower than this share of the median on either side.
 LEAST_BAND = 0.08
 
+# The band of ``byte_share``, whose median is mostly 0, reaches at least this far: one rare
+# character of four bytes rejects no text that has enough words.
+LEAST_BYTE_BAND = 4 / LEAST_WORDS
+
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 # Encoded words remembered by each Python worker; twice as many are held at most.
@@ -150,7 +154,7 @@ def judge_texts(measured: DataFrame, group: str = "lang") -> DataFrame:
     A text is kept when it passes the base rules and each measure lies in the
     band of its ``group`` (null forms a group of its own).  The bands span the
     quartiles over all texts of the group that pass the base rules, widened by
-    ``BAND_REACH`` interquartile ranges.
+    ``BAND_REACH`` interquartile ranges, and by a least width where texts hardly differ.
     """
     named = measured.withColumns({"base_failed": fails_base_rules(), "_band": F.coalesce(F.col(group), F.lit(""))})
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in MEASURES]
@@ -158,7 +162,8 @@ def judge_texts(measured: DataFrame, group: str = "lang") -> DataFrame:
     inside = ~F.col("base_failed")
     for m in MEASURES:
         low, middle, high = (F.col(f"_{m}")[i] for i in range(3))
-        reach = F.greatest(BAND_REACH * (high - low), LEAST_BAND * middle)
+        least = F.lit(LEAST_BYTE_BAND) if m == "byte_share" else LEAST_BAND * middle
+        reach = F.greatest(BAND_REACH * (high - low), least)
         inside &= F.col(m).between(low - reach, high + reach)
     judged = named.join(bands, "_band", "left").withColumn("kept", F.coalesce(inside, F.lit(False)))
     return judged.drop("_band", *(f"_{m}" for m in MEASURES))

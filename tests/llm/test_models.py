@@ -165,6 +165,16 @@ def test_tokenizer_bands_keep_prose_and_reject_noise(spark, vocabularies):
     assert {r["doc_id"] for r in judged.where("not kept").collect()} == {999}
 
 
+def test_one_rare_character_rejects_no_clean_text(spark, vocabularies):
+    from tests.llm.conftest import prose
+
+    rows = [(i, prose(i, 200), "en") for i in range(300)] + [(999, prose(999, 200) + " \U0001fae0", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    measured = fertility.measure_texts(docs, f"{vocabularies}/piece_bpe_32k.model")
+    assert measured.where("byte_share > 0").count() == 1
+    assert fertility.judge_texts(measured).where("not kept").count() == 0
+
+
 def test_letterless_texts_have_no_language(spark):
     model = language.train(["hello there world"] * 5 + ["bonjour le monde"] * 5, ["en"] * 5 + ["fr"] * 5, passes=2)
     docs = spark.createDataFrame([("123 !",), (None,), ("hello",)], "text string")
