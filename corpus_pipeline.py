@@ -12,19 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import bpe, contamination, language, near_duplicates, pii
+from tabulon.llm import bpe, contamination, familiarity, language, near_duplicates, pii
 from tabulon.operators.lineage import checkpoint_root
 from tabulon.sources.tables import read_table
 
-# A text whose best language has less support than this is in none of the learnt ones.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without a letter go."""
     found = language.identify_languages(docs, language.fit_language_model(docs))
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    found = found.where(F.col("lang_pred") != language.UNDETERMINED)
+    profiles = familiarity.fit_profiles(docs)
+    if profiles is not None:
+        found = familiarity.measure_likeness(found, profiles.logs)
+        found = found.where(profiles.accept(F.col("lang_pred"), F.col("likeness")))
+    return found.select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -149,10 +149,10 @@ def _gradients(model: LanguageModel, windows: np.ndarray, target: np.ndarray) ->
     return [embed, *filters, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
 
 
-def fit_language_model(
+def sample_texts(
     labelled: DataFrame, *, text: str = "text", lang: str = "lang", per_language: int = TEXTS_PER_LANGUAGE
-) -> LanguageModel | None:
-    """Train on a sample of about ``per_language`` texts of each language of ``labelled``.
+) -> DataFrame | None:
+    """``text`` and ``lang`` of about ``per_language`` texts of each language; equal texts are drawn together.
 
     Rows without a text, a letter or a language are no examples.  ``None``
     when there is no example at all.
@@ -167,9 +167,21 @@ def fit_language_model(
     for name, count in counts.items():
         chance = F.when(F.col("lang") == name, F.lit(min(1.0, per_language / count))).otherwise(chance)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return rows.where(draw < chance)
+
+
+def take_middle(sample: DataFrame) -> DataFrame:
+    """The sampled texts cut to ``SAMPLE_CHARS`` characters from their middle."""
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - SAMPLE_CHARS // 2)
-    sample = rows.where(draw < chance).select(F.substr("text", middle, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
-    examples = sorted(map(tuple, sample.distinct().collect()))
+    return sample.select(F.substr("text", middle, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
+
+
+def fit_language_model(
+    labelled: DataFrame, *, text: str = "text", lang: str = "lang", per_language: int = TEXTS_PER_LANGUAGE
+) -> LanguageModel | None:
+    """Train on the :func:`sample_texts` of ``labelled``; ``None`` when there is no example at all."""
+    sample = sample_texts(labelled, text=text, lang=lang, per_language=per_language)
+    examples = [] if sample is None else sorted(map(tuple, take_middle(sample).distinct().collect()))
     if not examples:
         return None
     return train(*map(list, zip(*examples)))

@@ -9,7 +9,9 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabulon.llm import fertility, language, pii, quality, urls
 
 
@@ -20,6 +22,16 @@ def test_held_out_language_accuracy(spark, mid_dir):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_languages_without_examples_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang IS NOT NULL AND text RLIKE '[a-z]'")
+    docs = docs.where("doc_id % 3 = 0").withColumn("source", docs["lang"])
+    unlabelled = docs.withColumn("lang", F.expr("nullif(lang, 'fr')"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    before, after = ({r[0]: r[1] for r in d.groupBy("source").count().collect()} for d in (docs, kept))
+    assert after.pop("fr", 0) <= 0.05 * before.pop("fr")
+    assert sum(after.values()) >= 0.97 * sum(before.values())
+
+
 def test_held_out_grades(spark, data_root):
     tables = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
