@@ -152,7 +152,7 @@ def _gradients(model: LanguageModel, windows: np.ndarray, target: np.ndarray) ->
 def sample_texts(
     labelled: DataFrame, *, text: str = "text", lang: str = "lang", per_language: int = TEXTS_PER_LANGUAGE
 ) -> DataFrame | None:
-    """``text`` and ``lang`` of about ``per_language`` texts of each language; equal texts are drawn together.
+    """``text`` and ``lang`` of about ``per_language`` distinct texts of each language; equal texts are drawn together.
 
     Rows without a text, a letter or a language are no examples.  ``None``
     when there is no example at all.
@@ -160,7 +160,8 @@ def sample_texts(
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & has_letter(F.col("text"))
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    distinct = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    counts = dict(map(tuple, distinct.collect()))
     if not counts:
         return None
     chance = F.lit(0.0)

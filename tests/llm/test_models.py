@@ -22,6 +22,12 @@ def test_held_out_language_accuracy(spark, mid_dir):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_copies_do_not_crowd_out_other_examples(spark):
+    rows = [("the same text", "en")] * 20_000 + [(f"text number {i}", "en") for i in range(500)]
+    sample = language.sample_texts(spark.createDataFrame(rows, "text string, lang string"), per_language=400)
+    assert 350 <= sample.distinct().count() <= 450
+
+
 def test_languages_without_examples_are_rejected(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang IS NOT NULL AND text RLIKE '[a-z]'")
     docs = docs.where("doc_id % 3 = 0").withColumn("source", docs["lang"])
