@@ -162,3 +162,30 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 def owners(first: np.ndarray) -> np.ndarray:
     """The text that each word belongs to, from the ``first`` of :func:`words`."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def raw_texts(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text."""
+    data, offsets = text_bytes(column)
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        yield data[begin:end].tobytes()
+
+
+def pieces(raw: bytes, separator: bytes = b" ") -> Iterator[bytes]:
+    """``raw`` cut before separators into pieces of about ``BLOCK_BYTES``."""
+    begin = 0
+    while len(raw) - begin > BLOCK_BYTES:
+        end = raw.find(separator, begin + BLOCK_BYTES)
+        if end < 0:
+            break
+        yield raw[begin:end]
+        begin = end
+    yield raw[begin:]
+
+
+def free_name(docs: DataFrame, wanted: str) -> str:
+    """``wanted``, with as many underscores as it takes not to be a column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
