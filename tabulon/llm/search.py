@@ -34,10 +34,10 @@ LENGTH_SHARE = 90
 BLOCK_DOCUMENTS = 32
 
 # Postings in a segment and entries of block summaries made at once; both bound the memory of a task.
-SEGMENT_POSTINGS, SUMMARY_ENTRIES = 1 << 19, 1 << 21
+SEGMENT_POSTINGS, SUMMARY_ENTRIES = 1 << 19, 1 << 22
 
-# Impacts looked up at once.
-LOOKUPS = 1 << 20
+# Places for terms in the summary of a block.
+COORDINATES = 4096
 
 # One in this many documents is searched first, to know what score the result will take at least.
 OPENING = 64
@@ -115,7 +115,7 @@ class Segment:
     def __init__(self, ids: np.ndarray, start: np.ndarray, term: np.ndarray, impact: np.ndarray, vocabulary: int):
         self.ids, self.start, self.term, self.impact, self.vocabulary = ids, start, term, impact, vocabulary
         self.doc = np.repeat(np.arange(len(ids)), np.diff(start))
-        self.place = self.doc * vocabulary + term
+        self.coordinate = term % COORDINATES
         self.by_term = np.argsort(term, kind="stable")
         self.list_start = np.searchsorted(term[self.by_term], np.arange(vocabulary + 1))
         self.highest = np.zeros(vocabulary, np.int64)
@@ -134,50 +134,46 @@ class Segment:
             total[filled] = np.add.reduceat(weighted, self.start[filled], axis=0)
         return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
 
-    def scores(self, docs: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Exact scores of ``docs`` for a query."""
-        return _sums(self.place, self.impact, docs, self.vocabulary, term, weight)
+    def entries(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all terms of ``docs``, and how many each of them has."""
+        held = self.start[docs + 1] - self.start[docs]
+        return np.arange(held.sum()) + np.repeat(self.start[docs] - np.cumsum(held) + held, held), held
 
-
-def _sums(keys: np.ndarray, values: np.ndarray, rows: np.ndarray, width: int, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """For each row the sum of ``weight`` times its value at each ``term``; ``keys`` are row * width + term, in order."""
-    total = np.zeros(len(rows), np.int64)
-    step = max(1, LOOKUPS // max(1, len(term)))
-    for i in range(0, len(rows), step):
-        wanted = rows[i : i + step, None] * width + term
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        total[i : i + step] = np.where(keys[at] == wanted, values[at], 0) @ weight
-    return total
+    def scores(self, docs: np.ndarray, weight_of: np.ndarray) -> np.ndarray:
+        """Exact scores of ``docs`` for a query with a weight for every term of the vocabulary."""
+        entry, held = self.entries(docs)
+        return np.add.reduceat(self.impact[entry] * weight_of[self.term[entry]], np.cumsum(held) - held)
 
 
 class BlockedLists:
-    """Posting lists of some terms, cut into blocks of similar documents with the greatest impact of every term."""
+    """Posting lists of some terms, cut into blocks of similar documents with the greatest impact of every term.
+
+    Terms share ``COORDINATES`` places, which the greatest of their impacts
+    fills; so the bounds hold for a vocabulary of any size.
+    """
 
     def __init__(self, segment: Segment, wanted: list[int], sketches: np.ndarray):
         docs, sizes, self.blocks = [], [0], {}
         for term in wanted:
-            own = segment.postings(term)
-            centres = own[::BLOCK_DOCUMENTS]
-            nearest = (sketches[own] @ sketches[centres].T).argmax(axis=1)
-            first = len(sizes) - 1
-            docs.append(own[np.argsort(nearest, kind="stable")])
-            sizes += np.unique(nearest, return_counts=True)[1].tolist()
+            own, first = segment.postings(term), len(sizes) - 1
+            if len(own) <= BLOCK_DOCUMENTS:
+                sizes.append(len(own))
+            else:
+                nearest = (sketches[own] @ sketches[own[::BLOCK_DOCUMENTS]].T).argmax(axis=1)
+                own = own[np.argsort(nearest, kind="stable")]
+                sizes += np.unique(nearest, return_counts=True)[1].tolist()
+            docs.append(own)
             self.blocks[term] = (first, len(sizes) - 1)
         self.docs = np.concatenate(docs)
         self.start = np.cumsum(sizes)
-        self.width = segment.vocabulary
         block = np.repeat(np.arange(len(sizes) - 1), np.diff(self.start))
-        held = segment.start[self.docs + 1] - segment.start[self.docs]
-        entry = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held) + np.repeat(segment.start[self.docs], held)
-        keys = np.repeat(block, held) * self.width + segment.term[entry]
-        order = np.argsort(keys)
-        keys, values = keys[order], segment.impact[entry[order]]
-        heads = np.flatnonzero(np.diff(keys, prepend=-1))
-        self.keys, self.highest = keys[heads], np.maximum.reduceat(values, heads)
+        entry, held = segment.entries(self.docs)
+        self.highest = np.zeros((len(sizes) - 1, COORDINATES), np.int64)
+        np.maximum.at(self.highest.ravel(), np.repeat(block * COORDINATES, held) + segment.coordinate[entry], segment.impact[entry])
 
     def bounds(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The score that no document of each block exceeds."""
-        return _sums(self.keys, self.highest, blocks, self.width, term, weight)
+        return self.highest[blocks[:, None], term % COORDINATES] @ weight
 
     def members(self, blocks: np.ndarray) -> np.ndarray:
         """The documents of some blocks, each once."""
@@ -210,7 +206,7 @@ class Search:
         entries = np.diff(segment.start)
         group, size = [], 0
         for t in sorted(needed):
-            more = int(entries[segment.postings(t)].sum())
+            more = int(entries[segment.postings(t)].sum()) + COORDINATES * (1 + len(segment.postings(t)) // BLOCK_DOCUMENTS)
             if group and size + more > SUMMARY_ENTRIES:
                 self._search_lists(segment, BlockedLists(segment, group, sketches), needed)
                 group, size = [], 0
@@ -224,16 +220,19 @@ class Search:
         for t, (first, last) in lists.blocks.items():
             for i in needed[t]:
                 asked.setdefault(i, []).append(np.arange(first, last))
+        weight_of = np.zeros(segment.vocabulary, np.int64)
         for i, parts in asked.items():
             term, weight = self.queries[i]
+            weight_of[term] = weight
             blocks = np.concatenate(parts)
             bounds = lists.bounds(blocks, term, weight)
             order = np.argsort(-bounds)
             blocks, bounds, step = blocks[order], bounds[order], 4
             while len(blocks) and bounds[0] >= self.floors[i]:
                 docs = lists.members(blocks[:step][bounds[:step] >= self.floors[i]])
-                self._keep(i, segment.ids[docs], segment.scores(docs, term, weight))
+                self._keep(i, segment.ids[docs], segment.scores(docs, weight_of))
                 blocks, bounds, step = blocks[step:], bounds[step:], step * 2
+            weight_of[term] = 0
 
     def _keep(self, i: int, ids: np.ndarray, scores: np.ndarray) -> None:
         high = scores >= self.floors[i]
