@@ -11,18 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import as_column
-from tabulon.functions.numbers import exact_difference, read_integer, read_number
+from tabulon.functions.numbers import INTEGER_PATTERN, exact_difference, read_integer, read_number
 
 # Age band labels of the travel reports.
 BELOW_20 = "BELOW 20"
 BETWEEN_20_AND_35 = "BETWEEN 20 & 35"
 ABOVE_35 = "ABOVE 35"
 
-# Player proficiency labels, by medal and by whether the player is 32 or older.
-PROFESSIONAL = "Professional"
-AMATEUR = "Amateur"
-EXPERT = "Expert"
-ROOKIE = "Rookie"
+# Player levels of the medals that have them: from age 32, and below it.  Any other medal is a novice's.
+MEDAL_LEVELS = {"gold": ("Professional", "Amateur"), "silver": ("Expert", "Rookie")}
 NOVICE = "Novice"
 SENIOR_AGE = 32
 
@@ -73,32 +70,32 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 
 
 def proficiency(medal: Column | str, age_text: Column | str) -> Column:
-    """Player level from the medal and the age.
-
-    ``gold`` gives ``Professional`` from age 32 and ``Amateur`` below it;
-    ``silver`` gives ``Expert`` or ``Rookie``.  The medal is compared exactly,
-    without trimming or case folding, and any other medal, or none, gives
-    ``Novice`` without looking at the age.  For gold and silver the age must
-    be a whole number (surrounding spaces allowed): a null age gives null, and
-    any other text fails the job, because a level cannot be given.
-    """
-    medal = as_column(medal)
-    age_text = as_column(age_text)
-    age = read_integer(age_text)
-    unreadable = F.raise_error(
-        F.concat(F.lit("proficiency: unreadable age for a gold or silver record: "), age_text)
-    ).cast("string")
-
-    def level(senior: str, junior: str) -> Column:
-        return (
-            F.when(age_text.isNull(), F.lit(None).cast("string"))
-            .when(age.isNull(), unreadable)
-            .when(age >= SENIOR_AGE, F.lit(senior))
-            .otherwise(F.lit(junior))
-        )
+    """Player level from the medal and the age, by ``MEDAL_LEVELS``.
 
-    return (
-        F.when(medal == "gold", level(PROFESSIONAL, AMATEUR))
-        .when(medal == "silver", level(EXPERT, ROOKIE))
-        .otherwise(F.lit(NOVICE))
+    The medal is compared exactly, without trimming or case folding, and any
+    other medal, or none, gives ``Novice`` without looking at the age.  For
+    gold and silver an age that is missing or not a whole number (surrounding
+    spaces allowed) gives null, because a level cannot be given.
+    """
+    medal, age = as_column(medal), read_integer(age_text)
+    level = F.lit(NOVICE)
+    for name, (senior, junior) in MEDAL_LEVELS.items():
+        own = F.when(age >= SENIOR_AGE, F.lit(senior)).when(age < SENIOR_AGE, F.lit(junior))
+        level = F.when(medal == name, own).otherwise(level)
+    return level
+
+
+def has_unreadable_age(medal: Column | str, age_text: Column | str) -> Column:
+    """True for a gold or silver record whose age is missing or not a whole number."""
+    return F.coalesce(as_column(medal).isin(*MEDAL_LEVELS), F.lit(False)) & read_integer(age_text).isNull()
+
+
+def proficiency_sql(medal: str, age_text: str) -> str:
+    """The rule of :func:`proficiency` as a Spark SQL expression over two column names."""
+    pattern = INTEGER_PATTERN.replace("\\", "\\\\")
+    age = f"try_cast(regexp_extract({age_text}, '{pattern}', 1) AS INT)"
+    levels = "".join(
+        f" WHEN '{name}' THEN CASE WHEN {age} >= {SENIOR_AGE} THEN '{senior}' WHEN {age} < {SENIOR_AGE} THEN '{junior}' END"
+        for name, (senior, junior) in MEDAL_LEVELS.items()
     )
+    return f"CASE {medal}{levels} ELSE '{NOVICE}' END"

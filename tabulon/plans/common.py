@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.sources.sinks import write_table
+from tabulon.operators.lineage import job_folder
+from tabulon.sources.sinks import new_folder_name, write_table
 
 
 def finish(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -12,3 +13,8 @@ def finish(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     if output_dir is None:
         return df
     return write_table(df, f"{output_dir.rstrip('/')}/{name}")
+
+
+def run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A new folder under the checkpoint folder for the tables of one run of ``job``."""
+    return f"{job_folder(spark, job, tables_dir)}/{new_folder_name('run')}"

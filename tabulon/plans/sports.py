@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import read_integer
-from tabulon.functions.rules import full_name, proficiency
+from tabulon.functions.rules import full_name, has_unreadable_age, proficiency
 from tabulon.sources.feeds import Loaded
-from tabulon.plans.common import finish
+from tabulon.plans.common import finish, run_folder
 from tabulon.sources.tables import Tables
 
 MEDALS = ("gold", "silver", "bronze")
@@ -27,6 +27,16 @@ SELECT 'usa_silver_per_sport', NULL, sports, count(*)
 FROM medal_records WHERE country = 'USA' AND medal_type = 'silver' GROUP BY sports
 """
 
+# Reference SQL (DuckDB): display name and level of every record.
+PLAYER_PROFILES_SQL = """
+WITH m AS (SELECT *, try_cast(regexp_extract(age, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INTEGER) AS years FROM medal_records)
+SELECT firstname, lastname, 'Mr.' || substr(firstname, 1, 2) || ' ' || lastname AS fullname,
+       CASE WHEN medal_type = 'gold' THEN CASE WHEN years >= 32 THEN 'Professional' WHEN years < 32 THEN 'Amateur' END
+            WHEN medal_type = 'silver' THEN CASE WHEN years >= 32 THEN 'Expert' WHEN years < 32 THEN 'Rookie' END
+            ELSE 'Novice' END AS proficiency
+FROM m
+"""
+
 # Reference SQL (DuckDB): medal table per country.
 MEDAL_TABLE_BY_COUNTRY_SQL = """
 SELECT country,
@@ -42,8 +52,8 @@ GROUP BY country
 def player_profiles(medals: DataFrame) -> DataFrame:
     """Every record with its display name and proficiency level.
 
-    The job fails when a gold or silver record has an age that is not a
-    whole number, since no level can be given for it.
+    A gold or silver record whose age is missing or not a whole number keeps
+    its row without a level; :func:`unreadable_ages` lists those records.
     """
     return medals.select(
         "firstname",
@@ -53,8 +63,13 @@ def player_profiles(medals: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_ages(medals: DataFrame) -> DataFrame:
+    """The gold and silver records that no level can be given for, unchanged."""
+    return medals.where(has_unreadable_age("medal_type", "age"))
+
+
 def profiles_with_quarantine(medals: DataFrame):
-    """Player profiles that set aside, instead of failing on, records no level can be given for.
+    """Player profiles without the records whose age is there but cannot be read.
 
     A gold or silver record whose age is present but not a whole number goes
     to the rejected side with its reason; every other record gets its
@@ -119,9 +134,15 @@ def medal_table_by_country(medals: DataFrame) -> DataFrame:
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
-def player_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record with its display name and proficiency level."""
-    return player_profiles(Tables(spark, tables_dir).medal_records)
+def player_profiles_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every record with its display name and proficiency level.
+
+    Gold and silver records with an unreadable age are reported in the table
+    ``unreadable_ages`` of ``output_dir``, by default in the checkpoint folder.
+    """
+    medals = Tables(spark, tables_dir).medal_records
+    finish(unreadable_ages(medals), output_dir or run_folder(spark, "player_profiles", tables_dir), "unreadable_ages")
+    return finish(player_profiles(medals), output_dir, "player_profiles")
 
 
 def player_profiles_quarantined_job(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulon.functions.rules import proficiency_sql
 from tabulon.sources.tables import REPORT_TABLES, read_table
 
 # Bodies of the SQL functions; they state the rules of tabulon.functions.rules in SQL.
@@ -23,17 +24,7 @@ SQL_FUNCTIONS = {
     "playerProficiency": (
         "medal STRING, age STRING",
         "STRING",
-        """CASE
-             WHEN medal IN ('gold', 'silver') AND age IS NULL THEN CAST(NULL AS STRING)
-             WHEN medal IN ('gold', 'silver')
-               AND (NOT age RLIKE '^\\\\s*[+-]?[0-9]+\\\\s*$' OR try_cast(trim(age) AS INT) IS NULL)
-               THEN CAST(raise_error(concat('unreadable age: ', age)) AS STRING)
-             WHEN medal = 'gold' THEN
-               CASE WHEN try_cast(trim(age) AS INT) >= 32 THEN 'Professional' ELSE 'Amateur' END
-             WHEN medal = 'silver' THEN
-               CASE WHEN try_cast(trim(age) AS INT) >= 32 THEN 'Expert' ELSE 'Rookie' END
-             ELSE 'Novice'
-           END""",
+        proficiency_sql("medal", "age"),
     ),
     "isTempChange": (
         "target INT, actual INT",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import plan_text
@@ -117,13 +116,6 @@ def test_proficiency_levels(spark):
                    "Novice", None, "Novice", "Professional"]
 
 
-@pytest.mark.parametrize("age", ["n/a", "32.0", "thirty", ""])
-def test_proficiency_fails_on_unreadable_age(spark, age):
-    df = spark.createDataFrame([("gold", age)], "m string, a string")
-    with pytest.raises(PySparkException):
-        df.select(proficiency("m", "a")).collect()
-
-
 def test_sql_functions_match_column_rules(spark):
     from tabulon.sources.catalog import register_functions
 
@@ -139,15 +131,15 @@ def test_sql_functions_match_column_rules(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in expect]
 
 
-@pytest.mark.parametrize("age", ["99999999999", "32.0"])
-def test_sql_proficiency_fails_where_the_column_rule_does(spark, age):
+def test_unreadable_ages_have_no_level(spark):
     from tabulon.sources.catalog import register_functions
 
     register_functions(spark)
-    df = spark.createDataFrame([("gold", age)], "m string, a string")
+    ages = ["n/a", "32.0", "thirty", "", "99999999999", None, " +32 ", "-1", "031"]
+    df = spark.createDataFrame([(m, a) for m in ("gold", "silver", "bronze") for a in ages], "m string, a string")
     for level in (proficiency("m", "a"), F.expr("playerProficiency(m, a)")):
-        with pytest.raises(PySparkException):
-            df.select(level).collect()
+        got = [r[0] for r in df.select(level).collect()]
+        assert got == [None] * 6 + ["Professional", "Amateur", "Amateur"] + [None] * 6 + ["Expert", "Rookie", "Rookie"] + ["Novice"] * 9
 
 
 def test_no_python_udf_in_rules(spark):
