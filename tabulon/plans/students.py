@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import read_number
+from tabulon.operators.lineage import cut_lineage
 from tabulon.plans.common import finish
 from tabulon.sources.tables import Tables
 
@@ -85,7 +86,22 @@ SELECT subject, count(*) AS n,
 FROM q GROUP BY subject
 """
 
+# Reference SQL (DuckDB): one report card per name and grade.
+STUDENT_REPORT_CARDS_SQL = """
+WITH m AS (SELECT *, CASE WHEN regexp_matches(marks, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+                          THEN regexp_replace(marks, '\\s', '', 'g')::DOUBLE END AS mark FROM student_marks),
+c AS (SELECT name, grade, avg(mark) FILTER (subject = 'maths') AS maths, avg(mark) FILTER (subject = 'science') AS science,
+             avg(mark) FILTER (subject = 'history') AS history, avg(mark) FILTER (subject = 'art') AS art,
+             avg(mark) FILTER (subject = 'music') AS music, avg(mark) FILTER (subject = 'geography') AS geography,
+             avg(mark) AS avg_marks
+      FROM m GROUP BY name, grade)
+SELECT *, CASE WHEN avg_marks IS NOT NULL
+               THEN rank() OVER (PARTITION BY grade ORDER BY avg_marks DESC NULLS LAST) END AS rank
+FROM c
+"""
+
 GRADE_2 = "grade-2"
+SUBJECTS = ("maths", "science", "history", "art", "music", "geography")
 PASS_MARK = 50
 
 
@@ -227,6 +243,29 @@ def grade2_above_50_count(student: DataFrame) -> DataFrame:
     return students_above(student).agg(F.count(F.lit(1)).alias("student_count"))
 
 
+def student_report_cards(student: DataFrame) -> DataFrame:
+    """Per name and grade: the mean mark in each subject, the mean of all marks, and the place in the grade.
+
+    Subjects are compared exactly.  Equal means share a place, and without a
+    readable mark there is none.  A grade can hold most students, so places are
+    not counted over its cards but over its distinct means, a band of means at
+    a time; the cards are kept first, so that both see the same means.
+    """
+    subjects = [F.avg(F.when(F.col("subject") == s, F.col("mark"))).alias(s) for s in SUBJECTS]
+    cards = cut_lineage(with_mark(student).groupBy("name", "grade").agg(*subjects, F.avg("mark").alias("avg_marks")))
+    means = cards.where("avg_marks IS NOT NULL").groupBy("grade", "avg_marks").agg(F.count("*").alias("cards"))
+    means = means.withColumn("band", F.floor("avg_marks"))
+    bands = means.groupBy("grade", "band").agg(F.sum("cards").alias("cards"))
+    higher = Window.partitionBy("grade").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    above = bands.select(F.col("grade").alias("_grade"), F.col("band").alias("_band"), F.sum("cards").over(higher).alias("above"))
+    better = Window.partitionBy("grade", "band").orderBy(F.desc("avg_marks")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.sum("cards").over(better), F.lit(0))
+    placed = means.select("*", ahead.alias("ahead")).join(above, F.expr("grade <=> _grade AND band = _band"))
+    rank = (F.col("ahead") + F.coalesce("above", F.lit(0)) + 1).alias("rank")
+    places = placed.select("_grade", F.col("avg_marks").alias("_mean"), rank)
+    return cards.join(places, F.expr("grade <=> _grade AND avg_marks = _mean"), "left").select(*cards.columns, "rank")
+
+
 def distinct_students_per_grade(student: DataFrame) -> DataFrame:
     """Per grade: distinct non-null names and records, counted in two steps without a distinct aggregate."""
     per_name = student.groupBy("grade", "name").agg(F.count(F.lit(1)).alias("n"))
@@ -315,3 +354,8 @@ def distinct_students_per_grade_job(spark: SparkSession, tables_dir: str) -> Dat
 def marks_age_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject, the least-squares line ``marks = intercept + slope * age``."""
     return marks_age_regression(Tables(spark, tables_dir).student_marks)
+
+
+def student_report_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report card per student and grade, with the place in the grade."""
+    return student_report_cards(Tables(spark, tables_dir).student_marks)

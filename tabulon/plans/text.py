@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.text import split_tokens
-from tabulon.operators.ranking import top_rows
+from tabulon.operators.ranking import top_per_group, top_rows
 from tabulon.plans.common import finish
-from tabulon.sources.lines import read_lines
+from tabulon.sources.lines import read_unnumbered_lines
 from tabulon.sources.tables import Tables
 
 # DuckDB form of the space split, for the reference SQL below.
@@ -75,6 +75,23 @@ GROUP BY word
 """
 
 
+# Words listed for each file as its keywords.
+KEYWORDS = 10
+
+# Reference SQL (DuckDB): the ten words that characterise each file best.
+FILE_KEYWORDS_SQL = """
+WITH w AS (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM text_lines),
+c AS (SELECT file_name, word, count(*) AS occurrences FROM w WHERE word <> '' GROUP BY ALL),
+f AS (SELECT word, count(*) AS holders FROM c GROUP BY word),
+s AS (SELECT file_name, c.word, occurrences,
+             round(occurrences * ln((SELECT count(DISTINCT file_name) FROM text_lines) / holders), 6) AS score
+      FROM c JOIN f ON c.word = f.word),
+k AS (SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank, word, occurrences, score
+      FROM s WHERE score > 0)
+SELECT * FROM k WHERE rank <= 10
+"""
+
+
 def line_count(lines: DataFrame) -> DataFrame:
     """Number of lines, blank lines included; 0 for no input."""
     return lines.agg(F.count(F.lit(1)).alias("line_count"))
@@ -138,14 +155,33 @@ def word_document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words that characterise each file best: frequent in it, found in few others.
+
+    The score is occurrences times ln(files / files with the word), so a word
+    found in every file never appears.  Equal scores go to the smaller word.
+    """
+    per_file = tokens(lines, " ", "file_name").where("word != ''").groupBy("file_name", "word").agg(
+        F.count("*").alias("occurrences")
+    )
+    spread = per_file.groupBy("word").agg(F.count("*").alias("holders"))
+    files = lines.select("file_name").distinct().agg(F.count("*").alias("files"))
+    rare = spread.crossJoin(F.broadcast(files)).where("holders < files")  # ``files`` is one row
+    score = F.round(F.col("occurrences") * F.ln(F.col("files") / F.col("holders")), 6).alias("score")
+    scored = per_file.join(rare, "word").select("file_name", "word", "occurrences", score).where("score > 0")
+    return top_per_group(scored, ["file_name"], [F.desc("score"), F.asc("word")], k, "rank").select(
+        "file_name", "rank", "word", "occurrences", "score"
+    )
+
+
 def line_count_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Number of lines of plain text files, read in parallel as lines."""
-    return line_count(read_lines(spark, paths))
+    return line_count(read_unnumbered_lines(spark, paths))
 
 
 def word_frequencies_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Word frequencies of plain text files."""
-    return word_frequencies(read_lines(spark, paths))
+    return word_frequencies(read_unnumbered_lines(spark, paths))
 
 
 # Jobs over a folder of raw tables -------------------------------------------------------
@@ -189,3 +225,8 @@ def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per token: the number of files containing it and its total occurrences."""
     return word_document_frequency(Tables(spark, tables_dir).text_lines)
+
+
+def file_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that characterise each text file best."""
+    return file_keywords(Tables(spark, tables_dir).text_lines)

@@ -16,16 +16,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_unnumbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name`` and ``line`` of the text files at ``paths``, in one scan without a shuffle."""
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None = None) -> DataFrame:
     """One row per line of the text files at ``paths``, blank lines included.
 
     Columns: ``file_name`` (the file's full path), ``line_no`` (1-based within
-    the file) and ``line`` (without its line break).
+    the file) and ``line`` (without its line break).  By default a line feed,
+    a carriage return or both end a line; ``line_end`` names another end.
     """
-    if isinstance(paths, str):
-        paths = [paths]
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
     raw = (
-        spark.read.text(paths)
+        reader.text(paths)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_name"),
@@ -49,9 +54,9 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str, line_end: str | None = None) -> DataFrame:
     """Raw lines of one feed's files, tagged with the feed name."""
-    return read_lines(spark, paths).select(F.lit(feed).alias("feed"), "file_name", "line_no", "line")
+    return read_lines(spark, paths, line_end).select(F.lit(feed).alias("feed"), "file_name", "line_no", "line")
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], columns: tuple[str, ...]):

@@ -24,7 +24,7 @@ cannot double a row.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,22 +151,54 @@ class MergeTable:
         current = None
         if self.committed():
             # A new version may belong to another partition than the one that holds the old version.
-            same = self._current_files().join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+            files = self._current_files()
+            same = files.where(self._key_range(rows)).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
             touched |= {r[0] for r in same.select(self.partition_name).distinct().collect()}
-            part = F.col(self.partition_name)
-            in_touched = part.isin([p for p in touched if p is not None])
-            if None in touched:
-                in_touched = in_touched | part.isNull()
-            current = self._current_files().where(in_touched).select(*rows.columns)
-        merged = merge_latest(current, rows, self.keys, self.order)
+            current = files.where(self._in_partitions(touched)).select(*rows.columns)
+        self.replace(merge_latest(current, rows, self.keys, self.order), touched, batch, note)
+
+    def _key_range(self, rows: DataFrame) -> Column:
+        """A filter for the rows whose first key is in the range of those of ``rows``.
+
+        Keys that are given out in order of arrival lie close together in the
+        files of a partition, so a scan passes over nearly all of them by
+        their least and greatest key.
+        """
+        key = self.keys[0]
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        return F.lit(False) if low is None else F.col(key).between(F.lit(low), F.lit(high))
+
+    def _in_partitions(self, values: Iterable) -> Column:
+        part = F.col(self.partition_name)
+        inside = part.isin([p for p in values if p is not None])
+        return inside | part.isNull() if None in values else inside
+
+    def replace(self, rows: DataFrame, partitions: Iterable, batch: int, note: str = "") -> None:
+        """Make ``rows`` all that the ``partitions`` hold, as batch number ``batch``; safe to repeat after a stop.
+
+        ``rows`` has the partition column and may lack rows for some of the
+        partitions, which are then empty.
+        """
+        if batch in self.committed():
+            return
         attempt = new_folder_name(f"batch-{batch:012d}")
         (
-            merged.hint("rebalance", self.partition_name)
+            rows.hint("rebalance", self.partition_name)
             .write.mode("errorifexists")
             .partitionBy(self.partition_name)
             .parquet(f"{self.attempts_path}/attempt={attempt}")
         )
-        self._commit(batch, attempt, [None if p is None else str(p) for p in touched], note)
+        self._commit(batch, attempt, [None if p is None else str(p) for p in partitions], note)
+
+    def partitions_of(self, batch: int) -> list[str | None]:
+        """The partitions that a committed batch has rewritten, as text."""
+        log = self._read_json("_log", _LOG_SCHEMA)
+        mine = log.where((F.col("batch") == batch) & (F.col("attempt") == self.committed()[batch]))
+        return mine.first()["parts"]
+
+    def read_partitions(self, partitions: Iterable) -> DataFrame:
+        """The current rows of some partitions, with the partition column."""
+        return self._current_files().where(self._in_partitions(partitions))
 
     def _commit(self, batch: int, attempt: str, parts: list[str], note: str) -> None:
         """Record the batch as committed, naming ``attempt`` as the home of ``parts``.

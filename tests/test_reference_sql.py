@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows
-from tabulon.plans import feeds, from_feeds, sensors, sports, students, text, travel
+from tabulon.plans import anomalies, feeds, from_feeds, sensors, sports, students, text, travel, trips
 
 # (report job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -65,6 +65,13 @@ CASES = {
     "holiday_feed": (feeds.load_holiday_feed_job, feeds.LOAD_HOLIDAY_FEED_SQL, False),
     "line_audit": (feeds.feed_line_audit_job, feeds.FEED_LINE_AUDIT_SQL, False),
     "measure_audit": (feeds.unreadable_measure_audit_job, feeds.UNREADABLE_MEASURE_AUDIT_SQL, False),
+    "keywords": (text.file_keywords_job, text.FILE_KEYWORDS_SQL, False),
+    "report_cards": (students.student_report_cards_job, students.STUDENT_REPORT_CARDS_SQL, False),
+    "profiles": (sports.player_profiles_job, sports.PLAYER_PROFILES_SQL, False),
+    "clean_trips": (trips.conform_trips_job, trips.CONFORM_TRIPS_SQL, False),
+    "retention": (trips.traveller_retention_job, trips.TRAVELLER_RETENTION_SQL, False),
+    "recommendations": (trips.destination_recommendations_job, trips.DESTINATION_RECOMMENDATIONS_SQL, False),
+    "anomalies": (anomalies.temperature_anomalies_job, anomalies.TEMPERATURE_ANOMALIES_SQL, False),
     "revenue_rollup": (travel.route_revenue_rollup_job, travel.ROUTE_REVENUE_ROLLUP_SQL, False),
     "sql_deviations": (sensors.sql_temperature_deviations_job, sensors.DEVIATIONS_BY_COUNTRY_SQL, False),
     "student_feed_reports": (from_feeds.student_feed_grade_reports_job, from_feeds.STUDENT_FEED_GRADE_REPORTS_SQL,
