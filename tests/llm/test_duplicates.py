@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 
 from tabulon.llm.contamination import ItemIndex, find_leaks
-from tabulon.llm.near_duplicates import classify_documents, drop_near_duplicates, registers, remaining_pairs
+from tabulon.llm.near_duplicates import band_keys, classify_documents, drop_near_duplicates, finer_pairs, registers
+from tabulon.llm.near_duplicates import shared_buckets
 from tabulon.llm.repeats import repeated_passages
+from tabulon.llm.texts import map_texts
 from tests.llm.conftest import prose
 
 
@@ -142,21 +144,24 @@ def test_outlying_copies_in_a_crowd_are_linked(spark):
     assert found == {i: 0 if i <= 30 else 31 for i in range(len(texts))}
 
 
-def test_remaining_pairs_link_groups_of_a_large_bucket(spark):
-    """Texts outside the group of the centre meet those they share something of their own with, or lack as much as."""
-    central = list(range(100))
-    texts = {
-        "c": central,
-        "near": central[:95] + [200],
-        "far": central[:60] + list(range(300, 340)),
-        "akin": central[:60] + list(range(302, 342)),
-        "cut": central[:70],
-        "cut too": central[:72],
-        "other": central[40:] + list(range(400, 440)),
-    }
-    sets = spark.createDataFrame(list(texts.items()), "node string, shingles array<bigint>")
-    shared = spark.createDataFrame([(1, n, 20) for n in texts], "bucket bigint, node string, size bigint")
-    centres = spark.createDataFrame([(1, "c")], "bucket bigint, centre string")
-    groups = spark.createDataFrame([("c", "c"), ("near", "c")], "node string, label string")
-    found = {tuple(r) for r in remaining_pairs(shared, centres, groups, sets).collect()}
-    assert found == {("akin", "far"), ("cut", "cut too")}
+def test_a_crowd_is_not_compared_pair_by_pair(spark):
+    """Copies of one text, all too far apart to be linked, meet a few others each and not all in their buckets."""
+    base = prose(1, 300)
+    texts = [base, *(changed(base, 14, 10 + i) for i in range(800))]
+    named = spark.createDataFrame([(t, t) for t in texts], "node string, text string")
+    nodes = map_texts(named, band_keys, "buckets array<bigint>", keep=["node"])
+    shared = shared_buckets(nodes)
+    assert shared.selectExpr("sum(size)").first()[0] > 200 * len(texts)
+    groups = spark.createDataFrame([], "node string, label string")
+    assert 0 < finer_pairs(shared, nodes, groups).count() < 10 * len(texts)
+
+
+def test_repeated_shingles_hide_no_copy(spark):
+    """Texts with the same shingles are found alike, however often one of them repeats half of its own."""
+    texts = []
+    for i in range(40):
+        half, other = prose(2 * i, 60), prose(2 * i + 1, 60)
+        texts += [f"{half} {half} {other}", " ".join([half] * 300 + [other])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r[0]: r[1] for r in classify_documents(docs).collect()}
+    assert sum(found[i] == found[i + 1] for i in range(0, 80, 2)) >= 38
