@@ -8,6 +8,7 @@ profile as labelled texts are that the profile has not seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.language import UNDETERMINED, sample_texts, take_middle
-from tabulon.llm.texts import map_texts, owners, text_bytes
+from tabulon.llm.language import UNDETERMINED, LanguageModel, classifier, draw_pieces, sample_texts
+from tabulon.llm.texts import free_name, map_texts, text_bytes
 
 # Share of the held-out texts that may be less likely than the bounds.
 REJECTED = 0.01
@@ -27,6 +28,9 @@ HELD_OUT_FOLD = 5
 # Added to the count of every pair of bytes.
 UNSEEN = 0.01
 
+# Bytes of text whose pairs are counted at once.
+BLOCK = 1 << 18
+
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
 
 
@@ -46,43 +50,65 @@ class Profiles:
         return accepted
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of neighbouring bytes, A-Z in lower case, and the text of each."""
+def _pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of neighbouring bytes, A-Z in lower case, and the text of each, block by block."""
     data, offsets = text_bytes(texts)
-    owner, data = owners(offsets), _LOWER[data]
-    inside = owner[1:] == owner[:-1]
-    return (data[:-1] * 256 + data[1:])[inside], owner[:-1][inside]
+    for begin in range(0, len(data) - 1, BLOCK):
+        end = min(begin + BLOCK + 1, len(data))
+        first, last = np.searchsorted(offsets, begin, "right") - 1, np.searchsorted(offsets, end)
+        owner = np.repeat(np.arange(first, last), np.diff(offsets[first : last + 1].clip(begin, end)))
+        block = _LOWER[data[begin:end]]
+        inside = owner[1:] == owner[:-1]
+        yield (block[:-1] * 256 + block[1:])[inside], owner[:-1][inside]
+
+
+def likeness(texts: pa.Array, logs: np.ndarray) -> pa.Array:
+    """The mean log-chance of each whole text under every profile; 0 for texts of less than two bytes."""
+    total, size = np.zeros((len(texts), len(logs))), np.zeros(len(texts))
+    for pairs, owner in _pairs(texts):
+        size += np.bincount(owner, minlength=len(texts))
+        for i, table in enumerate(logs):
+            total[:, i] += np.bincount(owner, table[pairs], len(texts))
+    means = total / np.maximum(size, 1)[:, None]
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(logs)), pa.array(means.ravel()))
 
 
 def measure_likeness(docs: DataFrame, logs: np.ndarray, *, text: str = "text") -> DataFrame:
-    """``docs`` with ``likeness``: the mean log-chance of each whole text under every profile."""
+    """``docs`` with ``likeness``, see :func:`likeness`; a null text counts as empty."""
+    return map_texts(docs, lambda texts: [likeness(texts, logs)], "likeness array<double>", text=text)
+
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        pairs, owner = _pairs(texts)
-        size = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-        means = [np.bincount(owner, table[pairs], len(texts)) / size for table in logs]
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(logs)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.stack(means, axis=1).ravel()))]
+def keep_familiar(docs: DataFrame, model: LanguageModel | None, profiles: Profiles | None, *, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a learnt language, with their own columns only.
 
-    return map_texts(docs, compute, "likeness array<double>", text=text)
+    Classifier and profiles see each text in one pass.  Texts without a letter
+    go; one of a single byte has no pair to judge, so a lone letter stays.
+    Without labelled examples nothing is familiar.
+    """
+    lang, score, like = (free_name(docs, name) for name in ("lang_pred", "score", "likeness"))
+    classify, logs = classifier(model), profiles.logs if profiles else np.zeros((0, 1 << 16))
+    added = f"`{lang}` string, `{score}` double, `{like}` array<double>"
+    found = map_texts(docs, lambda texts: [*classify(texts), likeness(texts, logs)], added, text=text)
+    accepted = profiles.accept(F.col(lang), F.col(like)) if profiles else F.lit(False)
+    return found.where(accepted).select(docs.columns)
 
 
 def fit_profiles(labelled: DataFrame) -> Profiles | None:
     """Profiles and bounds from ``text`` and ``lang`` of labelled texts; ``None`` without an example.
 
-    A bound lies below the median of the language's held-out texts, by a
+    Rows with a null are no examples.  A bound lies below the median of the language's held-out texts, by a
     distance that nearly all held-out texts of all languages keep, so a few
     texts suffice.  A language without any accepts every text.
     """
     held_out = F.crc32(F.col("text").cast("binary")) % HELD_OUT_FOLD == 0
     learnt, unseen = sample_texts(labelled.where(~held_out)), sample_texts(labelled.where(held_out))
-    examples = None if learnt is None else take_middle(learnt).distinct().toPandas()
+    examples = None if learnt is None else draw_pieces(learnt).distinct().toPandas()
     if examples is None or examples.empty:
         return None
     languages, logs = [], []
     for name, rows in sorted(examples.groupby("lang")["text"]):
-        pairs, _ = _pairs(pa.array(rows.tolist(), pa.string()))
-        counts = np.bincount(pairs, minlength=1 << 16).reshape(256, 256) + UNSEEN
+        seen = _pairs(pa.array(rows.tolist(), pa.string()))
+        counts = sum(np.bincount(pairs, minlength=1 << 16) for pairs, _ in seen).reshape(256, 256) + UNSEEN
         languages.append(name)
         logs.append(np.log(counts / counts.sum(axis=1, keepdims=True)).ravel())
     bounds = dict.fromkeys(languages, float("-inf"))

@@ -9,6 +9,7 @@ windows, weighted by their length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,8 @@ WINDOW = 256
 # Labelled texts the network is trained on, for each language; a bound on the training sample only.
 TEXTS_PER_LANGUAGE = 400
 
-# Characters of a sampled text that training sees, taken from its middle.
-SAMPLE_CHARS = 600
+# Pieces of each sampled text that training sees, drawn from anywhere in it, and characters in a piece.
+PIECES, PIECE_CHARS = 3, 200
 
 # Label of texts without a letter.
 UNDETERMINED = "und"
@@ -82,26 +83,30 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of the texts, padded with zero bytes, with the text and the length of each."""
+def place_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts, and of each window its start, its length and its text."""
     data, offsets = text_bytes(column)
     counts = -(-np.diff(offsets) // WINDOW)
     owner = np.repeat(np.arange(len(column)), counts)
     order = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     start = offsets[owner] + order * WINDOW
-    length = np.minimum(offsets[owner + 1] - start, WINDOW)
+    return data, start, np.minimum(offsets[owner + 1] - start, WINDOW), owner
+
+
+def read_windows(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Some windows as rows of bytes, padded with zeros."""
     place = np.arange(WINDOW)
-    padded = np.concatenate([data, np.zeros(WINDOW, np.uint8)])
-    windows = padded[start[:, None] + place]
+    windows = data[np.minimum(start[:, None] + place, len(data) - 1)]
     windows[place >= length[:, None]] = 0
-    return windows, owner, length
+    return windows
 
 
 def train(texts: list[str], labels: list[str], *, passes: int = 6, seed: int = 7) -> LanguageModel:
     """Fit the network to labelled texts by gradient descent (Adam), the same for the same rows."""
     rng = np.random.default_rng(seed)
     languages = tuple(sorted(set(labels)))
-    windows, owner, _ = cut_windows(pa.array(texts, pa.string()))
+    *places, owner = place_windows(pa.array(texts, pa.string()))
+    windows = read_windows(*places)
     target = np.array([languages.index(x) for x in labels], dtype=np.int64)[owner]
     size = len(languages)
     shapes = [(256, _DEPTH), *((w * _DEPTH, _FILTERS) for w in _WIDTHS), (len(_WIDTHS) * _FILTERS, size)]
@@ -171,10 +176,12 @@ def sample_texts(
     return rows.where(draw < chance)
 
 
-def take_middle(sample: DataFrame) -> DataFrame:
-    """The sampled texts cut to ``SAMPLE_CHARS`` characters from their middle."""
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - SAMPLE_CHARS // 2)
-    return sample.select(F.substr("text", middle, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
+def draw_pieces(sample: DataFrame) -> DataFrame:
+    """``PIECES`` pieces of each sampled text, from places that depend on the text alone."""
+    places = F.greatest(F.lit(1), F.length("text") - PIECE_CHARS + 1)
+    begins = [(F.pmod(F.xxhash64("text", F.lit(i)), places) + 1).cast("int") for i in range(PIECES)]
+    pieces = F.array(*(F.substr("text", begin, F.lit(PIECE_CHARS)) for begin in begins))
+    return sample.select(F.explode(F.array_distinct(pieces)).alias("text"), "lang")
 
 
 def fit_language_model(
@@ -182,7 +189,7 @@ def fit_language_model(
 ) -> LanguageModel | None:
     """Train on the :func:`sample_texts` of ``labelled``; ``None`` when there is no example at all."""
     sample = sample_texts(labelled, text=text, lang=lang, per_language=per_language)
-    examples = [] if sample is None else sorted(map(tuple, take_middle(sample).distinct().collect()))
+    examples = [] if sample is None else sorted(map(tuple, draw_pieces(sample).distinct().collect()))
     if not examples:
         return None
     return train(*map(list, zip(*examples)))
@@ -193,13 +200,8 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, *, text: str = "text", keep=None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of each whole text.
-
-    A null, empty or letterless text, and any text when there is no model, is
-    ``und`` with score 0.  Equal texts get equal answers; columns named
-    ``lang_pred`` or ``score`` are replaced.
-    """
+def classifier(model: LanguageModel | None) -> Callable[[pa.Array], list[pa.Array]]:
+    """Gives the language of each text and its score; see :func:`identify_languages`."""
     names = pa.array(model.languages if model else [UNDETERMINED], pa.string())
     tables: list[np.ndarray] = []
 
@@ -208,16 +210,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, *, text: st
         total = np.zeros((len(texts), len(names)))
         if model:
             tables[:] = tables or model.pair_tables()
-            windows, owner, length = cut_windows(texts)
-            for i in range(0, len(windows), 32):
+            data, start, length, owner = place_windows(texts)
+            for i in range(0, len(start), 32):
                 part = slice(i, i + 32)
-                np.add.at(total, owner[part], model.probabilities(windows[part], tables) * length[part, None])
+                windows = read_windows(data, start[part], length[part])
+                np.add.at(total, owner[part], model.probabilities(windows, tables) * length[part, None])
         total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
         known = lettered & (model is not None)
         best = pa.array(total.argmax(axis=1), mask=~known)
         return [names.take(best).fill_null(UNDETERMINED), pa.array(np.where(known, total.max(axis=1), 0.0).clip(0, 1))]
 
-    return map_texts(docs, compute, "lang_pred string, score double", text=text, keep=keep)
+    return compute
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | None, *, text: str = "text", keep=None) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of each whole text.
+
+    A null, empty or letterless text, and any text when there is no model, is
+    ``und`` with score 0.  Equal texts get equal answers; columns named
+    ``lang_pred`` or ``score`` are replaced.
+    """
+    return map_texts(docs, classifier(model), "lang_pred string, score double", text=text, keep=keep)
 
 
 def is_held_out(doc_id: Column) -> Column:

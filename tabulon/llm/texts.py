@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Bytes of text worked on at once; a single longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Bytes hashed at once inside a slice, so that long texts need no long temporaries.
 BLOCK_BYTES = 1 << 20

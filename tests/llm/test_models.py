@@ -7,12 +7,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabulon.llm import fertility, language, pii, quality, urls
+from tabulon.llm import familiarity, fertility, language, pii, quality, urls
+from tests.llm.conftest import ENGLISH, FRENCH, prose
 
 
 def test_held_out_language_accuracy(spark, mid_dir):
@@ -22,6 +24,32 @@ def test_held_out_language_accuracy(spark, mid_dir):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_lookup_tables_equal_plain_convolution():
+    texts = [prose(i, 60, FRENCH if i % 2 else ENGLISH) for i in range(30)]
+    model = language.train(texts, ["fr" if i % 2 else "en" for i in range(30)], passes=1)
+    *places, _ = language.place_windows(pa.array(texts))
+    windows = language.read_windows(*places)
+    found = model.probabilities(windows, model.pair_tables())
+    for row, window in zip(found, windows):
+        seen = model.embed[window]
+        pooled = [
+            max((seen[at : at + width].ravel() @ weights[:, i]) for at in range(language.WINDOW - 3))
+            for width, weights in zip((2, 3, 4), model.filters)
+            for i in range(weights.shape[1])
+        ]
+        raw = np.maximum(np.array(pooled) + model.bias, 0) @ model.out + model.out_bias
+        assert np.allclose(row, np.exp(raw - raw.max()) / np.exp(raw - raw.max()).sum(), atol=1e-4)
+
+
+def test_likeness_of_long_texts_equals_that_of_one_block(monkeypatch):
+    texts = pa.array([prose(1, 500), "", "x", prose(2, 300), "é"])
+    logs = np.random.default_rng(1).random((2, 1 << 16))
+    whole = familiarity.likeness(texts, logs).to_pylist()
+    monkeypatch.setattr(familiarity, "BLOCK", 7)
+    assert np.allclose(familiarity.likeness(texts, logs).to_pylist(), whole)
+    assert whole[1] == whole[2] == [0, 0]
+
+
 def test_copies_do_not_crowd_out_other_examples(spark):
     rows = [("the same text", "en")] * 20_000 + [(f"text number {i}", "en") for i in range(500)]
     sample = language.sample_texts(spark.createDataFrame(rows, "text string, lang string"), per_language=400)

@@ -62,4 +62,6 @@ def test_stages_take_odd_rows(spark, odd_docs, tables, stage):
     assert ids >= {1, 8, 10, None}
     if stage != "tokens":
         assert kept.columns == odd_docs.columns
+        own = odd_docs.columns[odd_docs.columns.index("n_chars") + 1 :]
+        assert {tuple(r) for r in kept.select(own).collect()} == {("x",) * len(own)}
     assert function(spark, odd_docs.limit(0), tables).collect() == []
