@@ -17,15 +17,14 @@ from tabulon.operators.lineage import checkpoint_root
 from tabulon.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns in ``row``, where no working column of a stage can take their place."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without a letter go."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
-    found = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    profiles = familiarity.fit_profiles(docs)
-    if profiles is not None:
-        found = familiarity.measure_likeness(found, profiles.logs)
-        found = found.where(profiles.accept(F.col("lang_pred"), F.col("likeness")))
-    return found.select(docs.columns)
+    return familiarity.keep_familiar(docs, language.fit_language_model(docs), familiarity.fit_profiles(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,14 +34,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = contamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = contamination.find_leaks(_packed(docs), read_table(spark, tables_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("row.*", "text").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with the kind of personal data in place of the data itself."""
-    found = pii.find_personal_data(docs, pii.fit_detector(docs))
-    clean = found.withColumn("text", pii.redact(F.col("text"), F.col("private")))
+    found = pii.find_personal_data(_packed(docs), pii.fit_detector(docs))
+    clean = found.select("row.*", pii.redact(F.col("text"), F.col("private")).alias("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
