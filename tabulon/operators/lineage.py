@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Layout of the state that jobs keep under the checkpoint root; state of another layout is not read.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -138,14 +138,16 @@ def destination_recommendations(trips: DataFrame, k: int = RECOMMENDED) -> DataF
     """Up to ``k`` cities for each traveller that people with the same cities visit, best first.
 
     The score of a city adds up its similarity to each city the traveller
-    knows.  Known cities enter the sum with a mark of their own, which takes
-    them out afterwards without another join.
+    knows.  Each city also leads to itself, without a similarity, which marks
+    the known ones without another join.  Every visit turns into a row for
+    each city similar to it, so visits are few for the work they make: they are
+    dealt to all tasks by traveller, where the sums can be finished.
     """
-    visits = cut_lineage(visited_cities(trips))
-    links = city_similarities(visits).select("city", F.col("other").alias("destination"), "similarity")
-    offered = visits.join(links, "city").select("id", "destination", "similarity")
-    known = visits.select("id", F.col("city").alias("destination"), F.lit(None).cast("double").alias("similarity"))
-    scores = offered.unionByName(known).groupBy("id", "destination").agg(
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = cut_lineage(visited_cities(trips)).repartition(tasks, "id")
+    itself = visits.select("city", F.col("city").alias("other"), F.lit(None).cast("double").alias("similarity")).distinct()
+    links = city_similarities(visits).unionByName(itself).withColumnRenamed("other", "destination")
+    scores = visits.join(links, "city").groupBy("id", "destination").agg(
         F.round(F.sum("similarity"), 9).alias("score"), F.count_if(F.col("similarity").isNull()).alias("known")
     )
     order = [F.desc("score"), F.asc("destination")]

@@ -82,7 +82,7 @@ def load_csv_with_header(lines: DataFrame, columns: tuple[tuple[str, str], ...])
 
     One trailing carriage return and a leading byte-order mark are ignored
     and blank lines are skipped.  Line 1 of each file is its header; other
-    lines equal to it are rejected.  A missing or empty field is null.  A
+    lines equal to it are rejected, and so are those of a file without a line 1.  A missing or empty field is null.  A
     line with fewer fields than the header, or with a non-empty typed field
     that cannot be read as its type, is rejected.  Text fields stay untrimmed.
     """
@@ -101,8 +101,9 @@ def load_csv_with_header(lines: DataFrame, columns: tuple[tuple[str, str], ...])
         values.append(value.alias(name))
         if data_type != "string":
             problems.append(present.isNotNull() & value.isNull())
-    is_header = F.col("text") == F.col("header")
-    short = F.size("_fields") < F.col("_width")
+    headless = F.col("header").isNull()
+    is_header = F.coalesce(F.col("text") == F.col("header"), F.lit(False))
+    short = headless | (F.size("_fields") < F.col("_width"))
     bad_value = F.lit(False)
     for p in problems:
         bad_value = bad_value | p
@@ -112,6 +113,7 @@ def load_csv_with_header(lines: DataFrame, columns: tuple[tuple[str, str], ...])
     accepted = df.where(ok).select("file_name", "line_no", *values)
     reason = (
         F.when(F.col("_is_header"), F.lit("repeated header"))
+        .when(headless, F.lit("file without a header"))
         .when(F.col("_short"), F.lit("short"))
         .otherwise(F.lit("unreadable value"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tabulon.functions.text import split_tokens
 from tabulon.operators.latest import merge_latest
 from tabulon.plans.sensors import is_flagged
-from tabulon.sources.feeds import HEADERLESS_WIDTHS, parse_fixed_width
+from tabulon.sources.feeds import HEADERLESS_COLUMNS, HEADERLESS_WIDTHS, parse_fixed_width
 from tabulon.sources.sinks import VersionedTable
 from tabulon.streaming.runner import arrivals, run_until_caught_up
 
@@ -251,34 +251,37 @@ def latest_building_state_stream(
 def feed_quarantine_stream(
     spark: SparkSession, source_dir: str, schema: StructType, work_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Validate streamed feed lines: ok lines go to the records table, short lines to quarantine.
+    """Validate streamed feed lines: ok lines go to their feed's table, short lines to quarantine.
 
-    The records table holds the ok lines of every feed with their ``feed``
-    and fields (a feed's table is its rows there).  Returns the lines seen so
-    far per headerless feed (``feed, ok_lines, short_lines``), counted from
-    the two output tables.
+    Each feed has a table of its own name, with its columns.  Returns the lines
+    seen so far per headerless feed (``feed, ok_lines, short_lines``), counted
+    from the output tables.
     """
     parsed = arrivals(spark, source_dir, schema, files_per_batch).where(
         F.col("feed").isin(list(HEADERLESS_WIDTHS))
     )
-    records = VersionedTable(spark, f"{work_dir}/records")
+    records = {feed: VersionedTable(spark, f"{work_dir}/{feed}") for feed in HEADERLESS_COLUMNS}
     quarantine = VersionedTable(spark, f"{work_dir}/quarantine")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = parse_fixed_width(batch)
-        records.commit(
-            checked.where(F.col("status") == "ok").select("feed", "file_name", "line_no", "fields"), batch_id
-        )
+        for feed, columns in HEADERLESS_COLUMNS.items():
+            ok = checked.where((F.col("feed") == feed) & (F.col("status") == "ok"))
+            named = [F.col("fields")[i].alias(name) for i, name in enumerate(columns)]
+            records[feed].commit(ok.select("file_name", "line_no", *named), batch_id)
         quarantine.commit(
             checked.where(F.col("status") == "short").select("feed", "file_name", "line_no"), batch_id
         )
 
     run_until_caught_up(parsed, f"{work_dir}/checkpoint", route, "append")
     parts = []
-    for table, status in ((records, "ok"), (quarantine, "short")):
+    for feed, table in records.items():
         rows = table.read_all()
         if rows is not None:
-            parts.append(rows.select("feed", F.lit(status).alias("status")))
+            parts.append(rows.select(F.lit(feed).alias("feed"), F.lit("ok").alias("status")))
+    short = quarantine.read_all()
+    if short is not None:
+        parts.append(short.select("feed", F.lit("short").alias("status")))
     if not parts:
         return _empty(spark, "feed string, ok_lines bigint, short_lines bigint")
     seen = parts[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, duck_rows
 from tabulon.plans import ingest, sensors, text
 from tabulon.sources import read_table
-from tabulon.sources.feeds import parse_fixed_width
+from tabulon.sources.feeds import load_feed
 from tabulon.streaming import jobs
 
 
@@ -171,10 +171,9 @@ def test_feed_stream_routes_and_counts(spark, odd_dir, scratch):
     add_rest()
     got = jobs.feed_quarantine_stream(spark, f"{source}/*", lines.schema, work).collect()
     assert_same_rows([tuple(r) for r in got], duck_rows(jobs.FEED_QUARANTINE_COUNTS_SQL, odd_dir))
-    records = jobs.VersionedTable(spark, f"{work}/records").read_all()
     for feed in ("students", "users", "transport", "holidays"):
-        expect_ok = parse_fixed_width(lines).where(f"status = 'ok' AND feed = '{feed}'").count()
-        assert records.where(F.col("feed") == feed).count() == expect_ok
+        records = jobs.VersionedTable(spark, f"{work}/{feed}").read_all()
+        assert_same_rows(records.collect(), load_feed(lines, feed).accepted.collect())
 
 
 def test_hourly_stream_emits_closed_hours_only(spark, odd_dir, scratch):

@@ -357,3 +357,14 @@ def test_times_do_not_depend_on_the_session_zone(spark):
         assert (read.selectExpr("string(ReadingTime)").first()[0], hours) == (skipped, "2025-03-09 02:00:00")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_csv_lines_without_a_header_are_rejected(spark):
+    """Every line but headers and blank ones is accepted or rejected, also in a file that lacks its line 1."""
+    # Made-up feed: the second file lost its first line on the way.
+    rows = [("a.csv", 1, "BuildingID,BuildingMgr,BuildingAge,HVACproduct,Country"), ("a.csv", 2, "1,M1,3,AC,Fin"),
+            ("b.csv", 2, "2,M2,3,AC,Fin"), ("b.csv", 3, "")]
+    lines = spark.createDataFrame([("buildings_csv", *r) for r in rows], "feed string, file_name string, line_no bigint, line string")
+    loaded = load_csv_with_header(lines, BUILDING_COLUMNS)
+    assert [r["BuildingID"] for r in loaded.accepted.collect()] == [1]
+    assert [(r["line"], r["reason"]) for r in loaded.rejected.collect()] == [("2,M2,3,AC,Fin", "file without a header")]
