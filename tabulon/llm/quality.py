@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.texts import map_texts, mix, text_bytes
+from tabulon.llm.texts import BLOCK_BYTES, map_texts, mix, pieces, raw_texts, text_bytes
 from tabulon.sources.tables import read_table
 
 # Slots for hashed features.
@@ -46,7 +46,17 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A feature is a run of letters, digits or marks whatever its case, and
     for words of two capitals or more also the fact that they are written so.
+    Very long texts are read in pieces.
     """
+    if len(text_bytes(texts)[0]) <= 2 * BLOCK_BYTES:
+        return _features(texts)
+    found = [np.zeros(0, np.int64)]
+    for i, raw in enumerate(raw_texts(texts)):
+        found += (i * SLOTS + _features(pa.array([piece], pa.binary()))[1] for piece in pieces(raw))
+    return np.divmod(np.unique(np.concatenate(found)), SLOTS)
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -84,33 +94,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str], ratings: list[int], *, steps: int = 300, penalty: float = 5e-4) -> GradeModel:
+def train(
+    owner: np.ndarray, slots: np.ndarray, ratings: np.ndarray, *, steps: int = 300, penalty: float = 5e-4
+) -> GradeModel:
     """Fit weights and thresholds to rated texts by gradient descent (Adam) on the likelihood of their grades.
 
+    The texts are given by their :func:`features`.
+
     Every grade weighs the same, however many texts have it.  ``penalty`` is
     the gain in likelihood below which a feature gets no weight at all, so
     that only telling ones count; features of a single text never do.
     """
-    grades = tuple(sorted(set(ratings)))
+    grades = tuple(np.unique(ratings).tolist())
     level = np.searchsorted(grades, ratings)
     share = 1 / np.bincount(level)[level] / len(grades)
-    owner, slots = features(pa.array(texts, pa.string()))
     used, seen = np.unique(slots, return_counts=True)
     used = used[seen > 1]
     told = np.isin(slots, used)
     owner, place = owner[told], np.searchsorted(used, slots[told])
     weights, gaps = np.zeros(len(used)), np.zeros(len(grades) - 1)
     moments = [np.zeros((2, len(p))) for p in (weights, gaps)]
-    rows = np.arange(len(texts))
+    rows = np.arange(len(ratings))
     for step in range(1, steps + 1 if len(grades) > 1 else 1):
         cuts = _ordered(gaps)
-        score = np.bincount(owner, weights[place], len(texts))
+        score = np.bincount(owner, weights[place], len(ratings))
         above = _sigmoid(score[:, None] - cuts)
         edge = np.pad(above, ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
         chance = np.maximum(edge[rows, level] - edge[rows, level + 1], 1e-9)
         slope = edge * (1 - edge)
         by_score = -share * (slope[rows, level] - slope[rows, level + 1]) / chance
-        by_cut = np.zeros((len(texts), len(grades) + 1))
+        by_cut = np.zeros((len(ratings), len(grades) + 1))
         by_cut[rows, level] = share * slope[rows, level] / chance
         by_cut[rows, level + 1] = -share * slope[rows, level + 1] / chance
         cut_sum = by_cut[:, 1:-1].sum(axis=0)
@@ -150,11 +163,24 @@ def _draw(name: str) -> Column:
 def fit_grades(rated: DataFrame, *, text: str = "text", grade: str = "grade") -> GradeModel | None:
     """Fit to a sample of about ``TEXTS_PER_GRADE`` texts of each grade; rows with a null are no examples.
 
-    ``None`` when there is no example.
+    Only the features of the texts leave the executors.  ``None`` when there
+    is no example.
     """
     rows = rated.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).dropna()
-    examples = sorted(map(tuple, rows.where(_draw("text") < _chances(rows)).distinct().collect()))
-    return train(*map(list, zip(*examples))) if examples else None
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        owner, slots = features(texts)
+        ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(ends, slots.astype(np.int32))]
+
+    drawn = rows.where(_draw("text") < _chances(rows)).distinct().withColumn("draw", F.xxhash64("text"))
+    found = map_texts(drawn, compute, "slots array<int>", keep=["grade", "draw"])
+    examples = found.toArrow().sort_by([("draw", "ascending"), ("grade", "ascending")])
+    if not examples.num_rows:
+        return None
+    slots = examples["slots"].combine_chunks()
+    owner = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
+    return train(owner, slots.flatten().to_numpy(), examples["grade"].to_numpy())
 
 
 def grade_texts(docs: DataFrame, model: GradeModel | None, *, text: str = "text", keep=None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabulon.llm import familiarity, fertility, language, pii, quality, urls
+from tabulon.llm import texts as text_helpers
 from tests.llm.conftest import ENGLISH, FRENCH, prose
 
 
@@ -66,6 +67,14 @@ def test_languages_without_examples_are_rejected(spark, data_root):
     assert sum(after.values()) >= 0.97 * sum(before.values())
 
 
+def test_features_of_long_texts_equal_those_of_one_piece(monkeypatch):
+    texts = pa.array([prose(1, 400) + " LOUD 12:30", "", None, prose(2, 200).title()]).fill_null("")
+    whole = [x.tolist() for x in quality.features(texts)]
+    for module in (quality, text_helpers):
+        monkeypatch.setattr(module, "BLOCK_BYTES", 100)
+    assert [x.tolist() for x in quality.features(texts)] == whole
+
+
 def test_held_out_grades(spark, data_root):
     tables = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
