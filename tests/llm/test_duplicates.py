@@ -126,6 +126,38 @@ def test_edited_items_of_any_length_are_found():
         assert [[leak["item_id"] for leak in found] for found in index.find(pa.array(texts))] == [[n] for n in lengths]
 
 
+def fewest_edits(item: list[str], text: list[str]) -> int:
+    """Edits between the item and the nearest run of words of the text, one word at a time."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+    return min(row)
+
+
+def test_leaks_equal_edit_distances_over_all_windows():
+    """Every pair of a text and an item is compared in full; edits reach past the limit in both directions."""
+    rng = random.Random(11)
+    items = [prose(i, rng.randint(1, 45)) for i in range(30)]
+    texts = []
+    for trial in range(120):
+        words = items[trial % 30].split()
+        for _ in range(rng.randint(0, len(words) // 10 + 2)):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.choice([0, 1])] = rng.choice([[], ["other"]])
+        texts.append(" ".join([prose(1000 + trial, rng.randint(0, 20)), *words, prose(2000 + trial, rng.randint(0, 20))]))
+    expected = set()
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            edits = fewest_edits(item.split(), text.split())
+            if edits <= len(item.split()) // 10:
+                expected.add((t, i, edits))
+    found = {(t, x["item_id"], x["edits"]) for t, leaks in enumerate(ItemIndex(range(30), items).find(pa.array(texts))) for x in leaks}
+    assert {pair[:2] for pair in found} <= {pair[:2] for pair in expected}
+    assert len(found & expected) >= 0.98 * len(expected)
+
+
 def test_place_of_a_leak(spark):
     docs = spark.createDataFrame([(1, "a b c d the item has these words e f"), (2, "a b c")], "doc_id bigint, text string")
     items = spark.createDataFrame([(7, "the item has these words")], "item_id bigint, text string")
