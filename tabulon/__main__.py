@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tabulon.sources.sinks import write_table
 
 REPORT_MODULES = ("text", "students", "travel", "sports", "sensors", "feeds", "ingest", "estimates", "network",
-                  "models", "from_feeds")
+                  "models", "from_feeds", "trips", "anomalies", "incidents")
 
 
 def reports() -> dict:

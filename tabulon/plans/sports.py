@@ -7,11 +7,12 @@ the USA-silver count and the proficiency rule compare the medal exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import read_integer
 from tabulon.functions.rules import full_name, has_unreadable_age, proficiency
+from tabulon.functions.text import strip
 from tabulon.sources.feeds import Loaded
 from tabulon.plans.common import finish, run_folder
 from tabulon.sources.tables import Tables
@@ -48,6 +49,23 @@ FROM medal_records WHERE trim(medal_type, ' ') IN ('gold', 'silver', 'bronze')
 GROUP BY country
 """
 
+# Reference SQL (DuckDB): one career per athlete, namesakes told apart by country and year of birth.
+ATHLETE_CAREERS_SQL = """
+WITH t AS (SELECT regexp_replace(columns(*), '^\\s+|\\s+$', '', 'g') FROM medal_records),
+r AS (SELECT lower(firstname) AS firstname, lower(lastname) AS lastname, lower(country) AS country, lower(sports) AS sport,
+             medal_type, year::INTEGER AS year, year::INTEGER - age::INTEGER AS birth
+      FROM t WHERE firstname <> '' AND lastname <> '' AND country <> ''
+        AND regexp_full_match(year, '[0-9]{4}') AND regexp_full_match(age, '[0-9]{1,3}')),
+j AS (SELECT *, coalesce(birth - lag(birth) OVER w > 1, false)::INTEGER AS other FROM r
+      WINDOW w AS (PARTITION BY firstname, lastname, country ORDER BY birth)),
+a AS (SELECT *, sum(other) OVER (PARTITION BY firstname, lastname, country ORDER BY birth) AS person FROM j)
+SELECT firstname, lastname, country, min(birth) AS born, min(year) AS first_year, max(year) AS last_year,
+       coalesce(list_sort(list(DISTINCT sport) FILTER (WHERE sport <> '')), []) AS sports,
+       count(*) FILTER (WHERE medal_type = 'gold') AS gold, count(*) FILTER (WHERE medal_type = 'silver') AS silver,
+       count(*) FILTER (WHERE medal_type = 'bronze') AS bronze, count(*) AS record_count
+FROM a GROUP BY firstname, lastname, country, person
+"""
+
 
 def player_profiles(medals: DataFrame) -> DataFrame:
     """Every record with its display name and proficiency level.
@@ -131,6 +149,42 @@ def medal_table_by_country(medals: DataFrame) -> DataFrame:
     return counted
 
 
+def athlete_careers(medals: DataFrame) -> DataFrame:
+    """One row per athlete with years, sports and medals.
+
+    Records belong to one athlete when names and country agree and the years of
+    birth, worked out from year and age, are at most one apart or linked by
+    such steps.  Records without a name, a country, a year or an age are left
+    out.  Records are first summed per year of birth, so only a few rows of a
+    frequent name meet when its years of birth are put in order.
+    """
+    clean = medals.select(*(strip(c).alias(c) for c in ("firstname", "lastname", "country", "sports", "medal_type", "year", "age")))
+    person = [F.lower(c).alias(c) for c in ("firstname", "lastname", "country")]
+    readable = F.col("year").rlike(r"\A[0-9]{4}\z") & F.col("age").rlike(r"\A[0-9]{1,3}\z")
+    year = F.when(readable, F.col("year")).try_cast("int")
+    records = clean.where(readable).where("firstname <> '' AND lastname <> '' AND country <> ''").select(
+        *person, F.lower("sports").alias("sport"), "medal_type", year.alias("year"), (year - F.col("age").try_cast("int")).alias("born")
+    )
+    names = ["firstname", "lastname", "country"]
+    per_birth = records.groupBy(*names, "born").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.collect_set(F.when(F.col("sport") != "", F.col("sport"))).alias("sports"),
+        *(F.count_if(F.col("medal_type") == m).alias(m) for m in MEDALS),
+        F.count("*").alias("record_count"),
+    )
+    in_order = Window.partitionBy(*names).orderBy("born")
+    apart = F.coalesce(F.col("born") - F.lag("born").over(in_order) > 1, F.lit(False))
+    numbered = per_birth.withColumn("_apart", apart).withColumn("_athlete", F.count_if("_apart").over(in_order))
+    return numbered.groupBy(*names, "_athlete").agg(
+        F.min("born").alias("born"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sports")))).alias("sports"),
+        *(F.sum(c).alias(c) for c in (*MEDALS, "record_count")),
+    ).drop("_athlete")
+
+
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
@@ -163,3 +217,8 @@ def medal_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def medal_table_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold, silver and bronze counts per country (exact text), for countries with a medal."""
     return medal_table_by_country(Tables(spark, tables_dir).medal_records)
+
+
+def athlete_careers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One career summary per athlete, with namesakes told apart by country and year of birth."""
+    return athlete_careers(Tables(spark, tables_dir).medal_records)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import is_readable_number, read_number
+from tabulon.functions.text import strip
 from tabulon.operators.lineage import cut_lineage
 from tabulon.operators.ranking import top_per_group
 from tabulon.plans.common import finish, run_folder
@@ -65,11 +66,6 @@ SELECT * FROM k WHERE rank <= 5
 """
 
 
-def strip(text: Column | str) -> Column:
-    """``text`` without surrounding white space."""
-    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
-
-
 def conform_trips(trips: DataFrame) -> Loaded:
     """Trips with clean, typed columns, and the rows that cannot be read, unchanged, with the reason.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows
-from tabulon.plans import anomalies, feeds, from_feeds, sensors, sports, students, text, travel, trips
+from tabulon.plans import anomalies, feeds, from_feeds, incidents, sensors, sports, students, text, travel, trips
 
 # (report job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -72,6 +72,9 @@ CASES = {
     "retention": (trips.traveller_retention_job, trips.TRAVELLER_RETENTION_SQL, False),
     "recommendations": (trips.destination_recommendations_job, trips.DESTINATION_RECOMMENDATIONS_SQL, False),
     "anomalies": (anomalies.temperature_anomalies_job, anomalies.TEMPERATURE_ANOMALIES_SQL, False),
+    "incidents": (incidents.deviation_incidents_job, incidents.DEVIATION_INCIDENTS_SQL, False),
+    "count_revisions": (incidents.deviation_count_revisions_job, incidents.DEVIATION_COUNT_REVISIONS_SQL, False),
+    "careers": (sports.athlete_careers_job, sports.ATHLETE_CAREERS_SQL, False),
     "revenue_rollup": (travel.route_revenue_rollup_job, travel.ROUTE_REVENUE_ROLLUP_SQL, False),
     "sql_deviations": (sensors.sql_temperature_deviations_job, sensors.DEVIATIONS_BY_COUNTRY_SQL, False),
     "student_feed_reports": (from_feeds.student_feed_grade_reports_job, from_feeds.STUDENT_FEED_GRADE_REPORTS_SQL,
