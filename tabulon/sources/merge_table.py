@@ -108,9 +108,11 @@ class MergeTable:
         last = self.last_committed()
         return 0 if last is None else last + 1
 
-    def _current_files(self) -> DataFrame:
+    def _current_files(self) -> DataFrame | None:
         """Rows of the attempts that hold each partition's current version (partition column kept).
 
+        None while no batch has had a row: such batches leave no files to read.
+
         Only the attempt folders that still hold a current partition are
         listed, so reads do not slow down as superseded attempts pile up.
         The map from partition to attempt has one row per partition value.
@@ -125,6 +127,8 @@ class MergeTable:
             .collect()
         )
         live = sorted({r["attempt"] for r in current})
+        if not live:
+            return None
         files = self.spark.read.option("basePath", self.attempts_path).parquet(
             *[f"{self.attempts_path}/attempt={a}" for a in live]
         )
@@ -137,10 +141,9 @@ class MergeTable:
         return files.join(F.broadcast(homes), match, "left_semi").drop("attempt")
 
     def read(self) -> DataFrame | None:
-        """The current table without its partition column, or None before the first commit."""
-        if not self.committed():
-            return None
-        return self._current_files().drop(self.partition_name)
+        """The current table without its partition column, or None before the first row."""
+        files = self._current_files() if self.committed() else None
+        return None if files is None else files.drop(self.partition_name)
 
     def merge(self, updates: DataFrame, batch: int, note: str = "") -> None:
         """Merge ``updates`` as batch number ``batch``; safe to repeat after a stop."""
@@ -149,9 +152,9 @@ class MergeTable:
         rows = updates.withColumn(self.partition_name, self.partition_value)
         touched = {r[0] for r in rows.select(self.partition_name).distinct().collect()}
         current = None
-        if self.committed():
+        files = self._current_files() if self.committed() else None
+        if files is not None:
             # A new version may belong to another partition than the one that holds the old version.
-            files = self._current_files()
             same = files.where(self._key_range(rows)).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
             touched |= {r[0] for r in same.select(self.partition_name).distinct().collect()}
             current = files.where(self._in_partitions(touched)).select(*rows.columns)

@@ -71,15 +71,15 @@ def building_state_history_stream(
 
     Both tables record a batch under its number.  A run stopped between the
     two finds the readings merged when it starts again, and goes on with the
-    changes of the same days.
+    changes of the same days.  A file without a reading changes no day.
     """
     readings = readings_table(spark, f"{work_dir}/readings")
     changes = MergeTable(spark, f"{work_dir}/changes", [*SYSTEM, "ReadingTime"], [], "reading_date", F.to_date("ReadingTime"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         readings.merge(batch.select(*READING_COLUMNS), batch_id)
-        days = readings.partitions_of(batch_id)
-        changes.replace(state_changes(readings.read_partitions(days), "reading_date"), days, batch_id)
+        if days := readings.partitions_of(batch_id):
+            changes.replace(state_changes(readings.read_partitions(days), "reading_date"), days, batch_id)
 
     run_until_caught_up(arrivals(spark, source_dir, schema, files_per_batch), f"{work_dir}/checkpoint", update)
     known = changes.read()

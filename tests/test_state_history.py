@@ -82,6 +82,18 @@ def test_history_grows_with_arrivals(spark, scratch):
         assert_same_rows(found.collect(), plainly(rows[:end]))
 
 
+def test_files_without_readings(spark, scratch):
+    """Files without a row may arrive first, last and in between."""
+    rows = made_up_readings(4, 60)
+    folder, work = os.path.join(scratch, "history-empty"), os.path.join(scratch, "history-empty-work")
+    schema = spark.createDataFrame([], READINGS).schema
+    land(spark, folder, [], 0)
+    assert building_state_history_stream(spark, f"{folder}/*", schema, work).collect() == []
+    for number, part in enumerate((rows[:40], [], rows[40:], []), 1):
+        land(spark, folder, part, number)
+    assert_same_rows(building_state_history_stream(spark, f"{folder}/*", schema, work).collect(), plainly(rows))
+
+
 def test_stop_between_the_two_tables(spark, scratch, monkeypatch):
     """A run that stops after merging the readings of a batch completes their history later."""
     rows = made_up_readings(2, 150)
