@@ -7,6 +7,11 @@ distances that cannot be read.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,9 @@ RECOMMENDED = 5
 # Cities of one traveller that meet the others in one task; the pairs of a busier traveller are dealt to several.
 CITIES_AT_ONCE = 200
 
+# Visits that are scored in one task, and pairs of similar cities that they are scored with.
+VISITS_AT_ONCE, PAIRS_AT_ONCE = 500_000, 2_000_000
+
 # Reference SQL (DuckDB): trips with cleaned and typed columns, without those that cannot be read.
 CONFORM_TRIPS_SQL = """
 WITH t AS (SELECT nullif(regexp_replace(columns(*), '^\\s+|\\s+$', '', 'g'), '') FROM trips)
@@ -123,31 +131,72 @@ def city_similarities(visits: DataFrame) -> DataFrame:
     dealt = visits.join(parts, "id")
     left = dealt.select("id", "city", F.pmod(F.xxhash64("city"), "parts").cast("int").alias("part"))
     right = dealt.select("id", F.col("city").alias("other"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    both = left.join(right, ["id", "part"]).where("city != other").groupBy("city", "other").agg(F.count("*").alias("both"))
+    met = left.join(right, ["id", "part"]).where("city < other").groupBy("city", "other").agg(F.count("*").alias("both"))
+    both = met.unionByName(met.select(F.col("other").alias("city"), F.col("city").alias("other"), "both"))
     people = visits.groupBy("city").agg(F.count("*").alias("people"))
     others = people.select(F.col("city").alias("other"), F.col("people").alias("other_people"))
     similarity = F.col("both") / F.sqrt(F.col("people") * F.col("other_people"))
     return both.join(people, "city").join(others, "other").select("city", "other", similarity.alias("similarity"))
 
 
+def best_unvisited(visits: pa.Table, links: pa.Table, k: int) -> pa.Table:
+    """Up to ``k`` cities of ``links`` with the highest score for each traveller of ``visits``, none of them visited.
+
+    ``links`` are pairs ``(city, other, similarity)``.  Travellers are scored a
+    few at a time, as many as have ``PAIRS_AT_ONCE`` pairs between them.
+    """
+    cities, others, ids = links["city"].unique(), links["other"].unique().sort(), visits["id"].unique()
+    place = lambda values, known: pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
+    source = place(links["city"], cities)
+    order = np.argsort(source, kind="stable")
+    column, similarity = place(links["other"], others)[order], links["similarity"].to_numpy()[order]
+    count = np.append(np.bincount(source, minlength=len(cities)), 0)  # the last is that of cities without a link
+    start = np.cumsum(count) - count
+    person = place(visits["id"], ids)
+    order = np.argsort(person, kind="stable")
+    person, city, known = person[order], place(visits["city"], cities)[order], place(visits["city"], others)[order]
+    width = len(others)
+    load = np.cumsum(np.maximum(np.bincount(person, count[city], len(ids)), width))
+    begins = np.flatnonzero(np.diff(load // PAIRS_AT_ONCE, prepend=-1)) if width else []
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for begin, end in zip(begins, [*begins[1:], len(ids)]):
+        rows = slice(*np.searchsorted(person, [begin, end]))
+        who, n = person[rows] - begin, count[city[rows]]
+        pair = np.repeat(start[city[rows]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        cell = np.repeat(who * width, n) + column[pair]
+        scores = np.bincount(cell, similarity[pair], (end - begin) * width).reshape(-1, width).round(9)
+        visited = known[rows] >= 0
+        scores[who[visited], known[rows][visited]] = 0
+        everyone = np.arange(end - begin)
+        for _ in range(k):
+            best = scores.argmax(axis=1)  # of equal scores the first city
+            score = scores[everyone, best]
+            scores[everyone, best] = 0
+            found.append((everyone[score > 0] + begin, best[score > 0], score[score > 0]))
+    who, best, score = map(np.concatenate, zip(*found))
+    return pa.table({"id": ids.take(pa.array(who)), "destination": others.take(pa.array(best)), "score": score})
+
+
 def destination_recommendations(trips: DataFrame, k: int = RECOMMENDED) -> DataFrame:
     """Up to ``k`` cities for each traveller that people with the same cities visit, best first.
 
     The score of a city adds up its similarity to each city the traveller
-    knows.  Each city also leads to itself, without a similarity, which marks
-    the known ones without another join.  Every visit turns into a row for
-    each city similar to it, so visits are few for the work they make: they are
-    dealt to all tasks by traveller, where the sums can be finished.
+    knows.  Travellers are dealt to tasks, and so are the cities to recommend
+    where they have very many pairs; each task finds the best cities of its
+    travellers, and the best of these remain.
     """
-    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = cut_lineage(visited_cities(trips)).repartition(tasks, "id")
-    itself = visits.select("city", F.col("city").alias("other"), F.lit(None).cast("double").alias("similarity")).distinct()
-    links = city_similarities(visits).unionByName(itself).withColumnRenamed("other", "destination")
-    scores = visits.join(links, "city").groupBy("id", "destination").agg(
-        F.round(F.sum("similarity"), 9).alias("score"), F.count_if(F.col("similarity").isNull()).alias("known")
+    visits = cut_lineage(visited_cities(trips))
+    links = cut_lineage(city_similarities(visits))
+    groups = max(1, math.ceil(visits.count() / VISITS_AT_ONCE))
+    parts = max(1, math.ceil(links.count() / PAIRS_AT_ONCE))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    people = visits.select("*", dealt("id", groups).alias("group"), every(parts).alias("part")).groupBy("group", "part")
+    cities = links.select("*", every(groups).alias("group"), dealt("other", parts).alias("part")).groupBy("group", "part")
+    scores = people.cogroup(cities).applyInArrow(
+        lambda visits, links: best_unvisited(visits, links, k), "id string, destination string, score double"
     )
-    order = [F.desc("score"), F.asc("destination")]
-    return top_per_group(scores.where("known = 0 AND score > 0"), ["id"], order, k, "rank").select(
+    return top_per_group(scores, ["id"], [F.desc("score"), F.asc("destination")], k, "rank").select(
         "id", "rank", "destination", "score"
     )
 

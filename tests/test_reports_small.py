@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows
-from tabulon.plans import sensors, sports, students, text, travel
+from tests.conftest import assert_same_rows, duck_rows
+from tabulon.plans import sensors, sports, students, text, travel, trips
 
 
 @pytest.fixture(scope="module")
@@ -268,3 +268,11 @@ def test_profiles_with_quarantine_sets_aside_unreadable_ages(spark, medals):
     profiles = {r["firstname"]: r["proficiency"] for r in loaded.accepted.collect()}
     assert profiles["alex"] == "Professional" and profiles["jo"] is None and "hal" not in profiles
     assert loaded.accepted.count() + loaded.rejected.count() == medals.count() + 3
+
+
+def test_recommendations_in_parts(spark, small_dir, monkeypatch):
+    """Travellers and cities dealt to many tasks, and scored a few at a time, get the same recommendations."""
+    monkeypatch.setattr(trips, "VISITS_AT_ONCE", 100)
+    monkeypatch.setattr(trips, "PAIRS_AT_ONCE", 500)
+    found = trips.destination_recommendations_job(spark, small_dir).collect()
+    assert_same_rows(found, duck_rows(trips.DESTINATION_RECOMMENDATIONS_SQL, small_dir))
