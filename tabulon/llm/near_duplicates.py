@@ -6,14 +6,16 @@ its weight, to random registers; each register keeps the shingle that arrived
 first (ProbMinHash).  Two texts agree in a register with the probability that
 is their probability Jaccard similarity.  Texts that agree in a whole band of
 registers are compared shingle by shingle, and links of enough similarity join
-them into classes.
+them into classes.  Where very many texts agree in a band, a few comparisons
+for each text join most of them; an exact search by rare shingles finds every
+link that is left between the classes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.texts import map_texts, mix, owners, runs, words
@@ -175,6 +177,31 @@ def finer_pairs(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataF
     return met.select(*_ordered("centre", "node")).distinct()
 
 
+def remaining_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair of large buckets that may be similar and would link two ``groups``.
+
+    Similar texts share one of their rarest shingles: those that are left when
+    each text drops as many of its most frequent ones as similar texts must
+    have in common, less one.  The places of the first such shingle bound how
+    many can follow it in both texts, so texts that share little more than
+    frequent shingles are not paired.
+    """
+    label = F.coalesce("label", "node").alias("label")
+    large = shared.where(F.col("size") > SMALL_BUCKET).join(groups, "node", "left").select("bucket", "node", label)
+    split = large.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("split")).where("split")
+    apart = large.join(split, "bucket", "left_semi").select("node", "label").distinct()
+    each = sets.join(apart, "node").select("node", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = each.join(each.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    rare = each.withColumn("place", place).where((F.col("texts") > 1) & (F.col("place") <= F.col("n") * (1 - SIMILARITY) + 1 + 1e-6))
+    rare = cut_lineage(rare.drop("texts"))
+    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "place"))) for x in "ab")
+    most = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = most * (1 + SIMILARITY) >= (F.col("n_a") + F.col("n_b")) * SIMILARITY - 1e-6
+    met = left.join(right, "shingle").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & enough)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _ordered(one: str, other: str) -> tuple[Column, Column]:
     return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
@@ -206,9 +233,11 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     sets = cut_lineage(map_texts(wanted, _shingle_sets, "shingles array<bigint>", keep=["node"]))
     compared = cut_lineage(distances(candidate_pairs(shared, centres), sets))
     groups = _linked_groups(compared)
-    rest = cut_lineage(distances(finer_pairs(shared, nodes, groups), sets))
-    if not rest.where(_SIMILAR).isEmpty():
-        groups = _linked_groups(compared.unionByName(rest))
+    for more in (lambda: finer_pairs(shared, nodes, groups), lambda: remaining_pairs(shared, sets, groups)):
+        rest = cut_lineage(distances(more(), sets))
+        if not rest.where(_SIMILAR).isEmpty():
+            compared = compared.unionByName(rest)
+            groups = _linked_groups(compared)
     labelled = nodes.drop("buckets").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     return labelled.join(smallest, "label").select(F.col("node").alias("digest"), "class_id")

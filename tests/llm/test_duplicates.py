@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tabulon.llm.contamination import ItemIndex, find_leaks
 from tabulon.llm.near_duplicates import band_keys, classify_documents, drop_near_duplicates, finer_pairs, registers
-from tabulon.llm.near_duplicates import shared_buckets
+from tabulon.llm.near_duplicates import distances, remaining_pairs, shared_buckets
 from tabulon.llm.repeats import repeated_passages
 from tabulon.llm.texts import map_texts
 from tests.llm.conftest import prose
@@ -197,3 +197,19 @@ def test_repeated_shingles_hide_no_copy(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r[0]: r[1] for r in classify_documents(docs).collect()}
     assert sum(found[i] == found[i + 1] for i in range(0, 80, 2)) >= 38
+
+
+def test_no_link_is_lost_in_a_large_bucket(spark):
+    """Of texts that all share a bucket, every similar pair in different groups is proposed, and few others."""
+    base = prose(7, 300)
+    texts = [changed(base, edits, 70 + i) for i, edits in enumerate([1, 2, 3, 4, 5, 6] * 4 + [30] * 40)]
+    sets = [sorted({hash(tuple(text.split()[i : i + 5])) for i in range(296)}) for text in texts]
+    similar = {(a, b) for a, b in combinations(range(len(sets)), 2)
+               if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    shared = spark.createDataFrame([(1, i, len(sets)) for i in range(len(sets))], "bucket bigint, node bigint, size bigint")
+    groups = spark.createDataFrame([(i, 0) for i in range(4)], "node bigint, label bigint")
+    shingles = spark.createDataFrame(list(enumerate(sets)), "node bigint, shingles array<bigint>")
+    pairs = distances(remaining_pairs(shared, shingles, groups), shingles).collect()
+    found = {(r["a"], r["b"]) for r in pairs if r["distance"] <= 0.2 + 1e-9}
+    assert found == {(a, b) for a, b in similar if b > 3} and len(found) > 20
+    assert not any(a >= 24 for a, _ in ((r["a"], r["b"]) for r in pairs))
