@@ -47,9 +47,6 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 # Characters before a span that the model sees.
 CONTEXT = 12
 
-# Documents the trees are trained on, about; a bound on the training sample only.
-TRAINING_DOCUMENTS = 20_000
-
 # Share of added spans that should be as good as confirmed ones, measured on texts kept from training.
 PRECISION = 0.95
 
@@ -180,33 +177,30 @@ def read_tree(description: str):
 
 
 def fit_detector(docs: DataFrame, *, text: str = "text") -> Detector | None:
-    """Train on the proposals in a sample of about ``TRAINING_DOCUMENTS`` different texts.
+    """Train on the proposals in all texts; those that look alike to the trees are one example with their number as weight.
 
-    ``None`` when the sample has no proposal that the strict patterns confirm, or none
+    ``None`` when there is no proposal that the strict patterns confirm, or none
     that they do not, or no score is precise enough: then nothing is added.
     """
-    rows = docs.select(F.col(text).alias("text")).dropna()
-    share = min(1.0, TRAINING_DOCUMENTS / max(rows.count(), 1))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    text = F.col("text")
-    found = rows.where(draw < share).distinct().coalesce(8).select(
-        F.crc32("text").alias("part"),
-        strict_spans(text).alias("strict"),
-        wide_spans(text).alias("wide"),
+    whole = F.col(text)
+    found = docs.where(whole.isNotNull()).select(
+        (F.crc32(whole) % 4 == 0).alias("held_out"), strict_spans(whole).alias("strict"), wide_spans(whole).alias("wide")
     )
-    each = found.select("part", "strict", F.explode("wide").alias("span"))
+    each = found.select("held_out", "strict", F.explode("wide").alias("span"))
     confirmed = F.exists("strict", lambda s: (s["kind"] == F.col("span.kind")) & _overlaps(F.col("span"), F.array(s)))
     features = [value.alias(name) for name, value in _features(F.col("span")).items()]
-    examples = each.select("part", confirmed.cast("double").alias("label"), *features).persist()
+    alike = each.select("held_out", confirmed.cast("double").alias("label"), *features).groupBy("held_out", "label", *FEATURES)
+    examples = alike.agg(F.count("*").cast("double").alias("weight"))
+    examples = examples.repartition(8, *FEATURES).sortWithinPartitions(*FEATURES, "label").persist()
     try:
-        held_out = F.col("part") % 4 == 0
-        if examples.where(~held_out).select("label").distinct().count() < 2:
+        learnt = examples.where("NOT held_out")
+        if learnt.select("label").distinct().count() < 2:
             return None
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.where(~held_out))
-        model = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, stepSize=0.3, seed=5).fit(vectors)
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learnt)
+        model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, stepSize=0.3, seed=5).fit(vectors)
         trees = tuple((float(w), read_tree(t.toDebugString)) for t, w in zip(model.trees, model.treeWeights))
-        scored = examples.where(held_out).groupBy(F.round(Detector(trees).score(F.col), 2).alias("score"))
-        bins = scored.agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect()
+        scored = examples.where("held_out").groupBy(F.round(Detector(trees).score(F.col), 2).alias("score"))
+        bins = scored.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).orderBy(F.desc("score")).collect()
     finally:
         examples.unpersist()
     right = seen = 0

@@ -236,3 +236,15 @@ def test_letterless_texts_have_no_language(spark):
     found = {r["text"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()}
     assert found["123 !"] == found[None] == "und" and found["hello"] in ("en", "fr")
     assert pa.array(model.languages).to_pylist() == ["en", "fr"]
+
+
+def test_detector_learns_from_all_texts(spark):
+    """A few proposals among very many texts without any are enough to learn from."""
+    # Made-up addresses; a fifth are written with a space before the sign.
+    rows = spark.range(200_000).selectExpr(
+        "CASE WHEN id % 4000 > 0 THEN concat('text ', id) WHEN id % 20000 = 0 THEN concat('to u', id, ' @m.example') "
+        "ELSE concat('to u', id, '@m.example') END AS text"
+    )
+    detector = pii.fit_detector(rows)
+    found = pii.find_personal_data(rows.where("text LIKE '%@%'"), detector)
+    assert detector and found.where("size(private) > 0").count() > found.where("size(confirmed) > 0").count()
