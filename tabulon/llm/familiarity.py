@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.language import UNDETERMINED, LanguageModel, classifier, draw_pieces, sample_texts
-from tabulon.llm.texts import free_name, map_texts, text_bytes
+from tabulon.llm.language import UNDETERMINED, LanguageModel, classifier, has_letter
+from tabulon.llm.texts import free_name, map_texts, slices, text_bytes
 
 # Share of the held-out texts that may be less likely than the bounds.
 REJECTED = 0.01
@@ -31,6 +31,9 @@ UNSEEN = 0.01
 # Bytes of text whose pairs are counted at once.
 BLOCK = 1 << 18
 
+# Likeness is told apart to one part in this many where bounds are set.
+STEPS = 10_000
+
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
 
 
@@ -93,32 +96,64 @@ def keep_familiar(docs: DataFrame, model: LanguageModel | None, profiles: Profil
     return found.where(accepted).select(docs.columns)
 
 
+def count_pairs(labelled: DataFrame) -> DataFrame:
+    """``(lang, pair, count)``: how often each pair of bytes occurs in all texts of a language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for part in slices(batch, "text"):
+                names = part.column("lang").dictionary_encode()
+                found = np.zeros(len(names.dictionary) << 16, np.int64)
+                of = names.indices.to_numpy().astype(np.int64) << 16
+                for pairs, owner in _pairs(part.column("text")):
+                    found += np.bincount(of[owner] + pairs, minlength=len(found))
+                for name, counts in zip(names.dictionary.to_pylist(), found.reshape(-1, 1 << 16)):
+                    totals[name] = totals.get(name, 0) + counts
+        for name, counts in totals.items():
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], names=["lang", "pair", "count"]
+            )
+
+    each = labelled.select("lang", "text").mapInArrow(run, "lang string, pair bigint, count bigint")
+    return each.groupBy("lang", "pair").agg(F.sum("count").alias("count"))
+
+
+def _quantile(values: np.ndarray, counts: np.ndarray, share: float) -> float:
+    """The least value that, with those below it, makes up ``share`` of the counts."""
+    order = np.argsort(values)
+    reach = np.cumsum(counts[order])
+    return float(values[order][np.searchsorted(reach, share * reach[-1])])
+
+
 def fit_profiles(labelled: DataFrame) -> Profiles | None:
-    """Profiles and bounds from ``text`` and ``lang`` of labelled texts; ``None`` without an example.
+    """Profiles and bounds from ``text`` and ``lang`` of all labelled texts; ``None`` without an example.
 
-    Rows with a null are no examples.  A bound lies below the median of the language's held-out texts, by a
-    distance that nearly all held-out texts of all languages keep, so a few
-    texts suffice.  A language without any accepts every text.
+    Rows with a null are no examples, nor are texts without a letter.  A bound
+    lies below the median of the language's held-out texts, by a distance that
+    nearly all held-out texts of all languages keep, so a few texts suffice.  A
+    language without any accepts every text.
     """
+    examples = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     held_out = F.crc32(F.col("text").cast("binary")) % HELD_OUT_FOLD == 0
-    learnt, unseen = sample_texts(labelled.where(~held_out)), sample_texts(labelled.where(held_out))
-    examples = None if learnt is None else draw_pieces(learnt).distinct().toPandas()
-    if examples is None or examples.empty:
+    seen = count_pairs(examples.where(~held_out)).toPandas()
+    if seen.empty:
         return None
     languages, logs = [], []
-    for name, rows in sorted(examples.groupby("lang")["text"]):
-        seen = _pairs(pa.array(rows.tolist(), pa.string()))
-        counts = sum(np.bincount(pairs, minlength=1 << 16) for pairs, _ in seen).reshape(256, 256) + UNSEEN
+    for name, rows in seen.groupby("lang"):
+        counts = np.bincount(rows["pair"], rows["count"], 1 << 16).reshape(256, 256) + UNSEEN
         languages.append(name)
         logs.append(np.log(counts / counts.sum(axis=1, keepdims=True)).ravel())
+    own = F.lit(None).cast("double")
+    for i, name in enumerate(languages):
+        own = F.when(F.col("lang") == name, F.col("likeness")[i]).otherwise(own)
+    steps = measure_likeness(examples.where(held_out), np.stack(logs)).select("lang", F.floor(own * STEPS).alias("own"))
+    measured = steps.dropna().groupBy("lang", "own").count().toPandas()
     bounds = dict.fromkeys(languages, float("-inf"))
-    if unseen is not None:
-        own = F.lit(None).cast("double")
-        for i, name in enumerate(languages):
-            own = F.when(F.col("lang") == name, F.col("likeness")[i]).otherwise(own)
-        measured = measure_likeness(unseen.distinct(), np.stack(logs)).select("lang", own.alias("own")).dropna().toPandas()
-        if not measured.empty:
-            middle = measured.groupby("lang")["own"].median()
-            distance = (measured["own"] - measured["lang"].map(middle)).quantile(REJECTED)
-            bounds.update((middle + distance).to_dict())
+    if not measured.empty:
+        middle = {name: _quantile(*rows[["own", "count"]].to_numpy().T, 0.5) for name, rows in measured.groupby("lang")}
+        below = (measured["own"] - measured["lang"].map(middle)).to_numpy()
+        distance = _quantile(below, measured["count"].to_numpy(), REJECTED)
+        bounds.update({name: (value + distance) / STEPS for name, value in middle.items()})
     return Profiles(tuple(languages), np.stack(logs), tuple(map(bounds.get, languages)))
