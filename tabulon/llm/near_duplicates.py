@@ -246,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 def _linked_groups(compared: DataFrame) -> DataFrame:
     """``(node, label)`` of the texts that similar pairs connect."""
     links = cut_lineage(compared.where(_SIMILAR).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return connected_components(links, links.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    return connected_components(links, links.select(F.explode(F.array("src", "dst")).alias("node")))
 
 
 def text_digest(text: Column) -> Column:

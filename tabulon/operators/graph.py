@@ -75,37 +75,42 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The component of every node: the smallest node name it is connected to.
 
-    Edges are taken in both directions.  Each round every node takes the
-    smallest label among itself and its neighbours; labels only decrease, and
-    the loop stops when no label changes.  ``nodes`` has one column ``node``.
+    Edges are taken in both directions.  Every node starts with the smallest
+    name among itself and its neighbours, and takes the smallest label among
+    them in each round; labels only decrease, and the loop stops when none
+    changes.  One aggregate gathers own and offered labels, so a round shuffles
+    them once after its join.  ``nodes`` has one column ``node``.
     """
     both = cut_lineage(
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(
-            edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-            .select(F.col("dst").alias("a"), F.col("src").alias("b"))
-        )
+        .select(F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                                  F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("edge"))
+        .select("edge.a", "edge.b")
         .distinct()
     )
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
+    own = nodes.select("node", F.col("node").alias("label"))
+    offered = both.select(F.col("b").alias("node"), F.col("a").alias("label"))
+    labels = cut_lineage(_smallest_labels(own, offered).select("node", "label"))
     while True:
-        offered = (
-            labels.join(both, labels["node"] == both["a"])
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("offered"))
-        )
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
+        offered = labels.join(both, labels["node"] == both["a"]).select(F.col("b").alias("node"), "label")
+        updated = cut_lineage(_smallest_labels(labels, offered))
         labels = updated.select("node", "label")
         if updated.where(F.col("changed")).isEmpty():
             return labels
 
 
+def _smallest_labels(own: DataFrame, offered: DataFrame) -> DataFrame:
+    """``(node, label, changed)``: the smallest label that each node of ``own`` has or is offered."""
+    had = own.select("node", "label", F.col("label").alias("previous"), F.lit(True).alias("known"))
+    return (
+        had.unionByName(offered, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("label").alias("label"), F.min("previous").alias("previous"), F.max("known").alias("known"))
+        .where("known")
+        .select("node", "label", (F.col("label") < F.col("previous")).alias("changed"))
+    )
+
+
 def weighted_rank(
     edges: DataFrame,
     nodes: DataFrame,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tabulon.functions import read_number, split_tokens
+from tabulon.operators import graph
+from tabulon.operators.lineage import cut_lineage
 from tabulon.plans import estimates, network
 from tabulon.sources import read_table
 
@@ -28,6 +30,18 @@ def _cities(rows):
     return {c for r in rows for c in (r["source"], r["destination"]) if c is not None}
 
 
+def test_components_of_a_star_settle_in_two_rounds(spark, monkeypatch):
+    """Each step that is materialised costs the Spark driver several jobs."""
+    steps = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: steps.append(df) or cut_lineage(df))
+    edges = spark.createDataFrame([("m", x) for x in "abxyz"] + [("m", "a"), ("p", "q"), ("q", None)], "src string, dst string")
+    nodes = spark.createDataFrame([(x,) for x in "abmxyzpqqs"] + [(None,)], "node string")
+    found = graph.connected_components(edges, nodes)
+    expect = [(x, "a") for x in "abmxyz"] + [("p", "p"), ("q", "p"), ("s", "s"), (None, None)]
+    assert_same_rows(found.collect(), expect)
+    assert len(steps) <= 4
+
+
 def test_reachability_matches_bfs(spark, small_dir, trip_rows):
     out = defaultdict(set)
     for a, b in _edges(trip_rows):
