temperature_anomalies: shuffle the readings once

Symptom: the report moved ten times as many bytes between tasks as its input holds.
Evidence: ten exchanges and five scans. Readings were grouped by moment, dealt out by day, grouped by moment again and joined back to themselves: 380 MB shuffled, 9.1 million rows read and 841 CPU seconds a GB over 1.8 million readings.
Fix: a reading now enters its building's running total after its moment and leaves it 30 days later, so one exchange by building and day gives every reading its baseline. Only totals of whole days are added by a join.
Effect: at 1 GB of input CPU 677 -> 334 s, shuffle 4.13 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.62 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 319 MB; at 6 GB of input CPU 2766 -> 1164 s, shuffle 25.50 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.71 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 547 -> 333 s, shuffle 3.95 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.61 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 604 -> 319 MB.

@@ -1,11 +1,11 @@
 """Readings far outside what their building reported over the 30 days before.
 
 A moving window over a building's readings would bring all of them into one
-task, and a busy building has a tenth of all readings.  Sums over a moving
-window are differences of running totals, though: the total before a reading
-less the total before the moment 30 days earlier.  Running totals are made per
-building and day, and the totals of whole days, of which there are few, are
-carried over from day to day.
+task, and a busy building has a tenth of all readings.  Time is cut into days
+instead.  The baseline of a reading is what the 30 days before its own hold,
+and what its own day has had so far, less what has meanwhile become too old.
+That takes the readings of two days, which meet in one running total, and the
+totals of whole days.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ LEAST_BASELINE = 10
 DEVIATIONS = 3
 MARGIN = 0.000001
 
+# Slots of time that make up the length of a baseline: days, for one of 30 days.
+SLOTS = 30
+
 _SUMS = ("readings", "total", "squares")
-_DAY = 86_400_000_000
 
 # Reference SQL (DuckDB): anomalous readings with their baselines, by a moving window.
 TEMPERATURE_ANOMALIES_SQL = """
@@ -38,32 +40,38 @@ WHERE n >= 10 AND abs(ActualTemp - m) > 3 * d + 0.000001
 
 
 def baselines(readings: DataFrame, hours: int = BASELINE_HOURS) -> DataFrame:
-    """Count, sum and sum of squares of the temperatures in the ``hours`` before every moment of a building.
+    """Every reading with the count, sum and sum of squares of its building's temperatures in the ``hours`` before it.
 
     ``readings`` has ``BuildingID``, ``moment`` (microseconds) and
-    ``ActualTemp``.  The readings of the moment itself stay out; those exactly
-    ``hours`` before it are in.
+    ``ActualTemp``; further columns are kept.  The readings of the moment
+    itself stay out; those exactly ``hours`` before it are in.  Readings
+    without a building or a moment have no baseline and are left out.
     """
-    temp = F.col("ActualTemp").cast("bigint")
-    moments = readings.groupBy("BuildingID", "moment").agg(
+    length = hours * 3_600_000_000
+    width = F.lit(length // SLOTS)
+    moment, temp, sign = F.col("moment"), F.col("ActualTemp").cast("bigint"), F.col("sign")
+    slot = ((moment - F.pmod(moment, width)) / width).cast("bigint").alias("slot")
+
+    # The whole slots that a baseline reaches back over from the start of its reading's slot.
+    slots = readings.groupBy("BuildingID", slot).agg(
         F.count("*").alias("readings"), F.sum(temp).alias("total"), F.sum(temp * temp).alias("squares")
     )
-    # Each moment asks for the total before itself, and takes off the total before the start of its baseline.
-    nothing = [F.lit(0).cast("bigint").alias(c) for c in _SUMS]
-    ends = moments.select("BuildingID", "moment", F.col("moment").alias("at"), F.lit(1).alias("sign"), *_SUMS)
-    start = (F.col("moment") - hours * 3_600_000_000).alias("at")
-    starts = moments.select("BuildingID", "moment", start, F.lit(-1).alias("sign"), *nothing)
-    asked = ends.unionByName(starts).withColumn("day", F.floor(F.col("at") / _DAY))
-
-    within = Window.partitionBy("BuildingID", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    running = asked.select(
-        "BuildingID", "moment", "day", "sign", *(F.coalesce(F.sum(c).over(within), F.lit(0)).alias(c) for c in _SUMS)
+    back = Window.partitionBy("BuildingID").orderBy("slot").rangeBetween(-SLOTS, -1)
+    slots = slots.select("BuildingID", "slot", *(F.coalesce(F.sum(c).over(back), F.lit(0)).alias(f"{c}_before") for c in _SUMS))
+
+    # Within the slot, a reading counts from just after its moment, and one of the earliest slot no longer does.
+    entering = readings.withColumn("sign", F.lit(1))
+    leaving = readings.select("BuildingID", (moment + length).alias("moment"), "ActualTemp", F.lit(-1).alias("sign"))
+    changes = entering.unionByName(leaving, allowMissingColumns=True).select("*", slot)
+    earlier = Window.partitionBy("BuildingID", "slot").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    running = changes.select(
+        "*",
+        F.sum(sign).over(earlier).alias("readings"),
+        F.sum(sign * temp).over(earlier).alias("total"),
+        F.sum(sign * temp * temp).over(earlier).alias("squares"),
     )
-    earlier = Window.partitionBy("BuildingID").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = asked.groupBy("BuildingID", "day").agg(*(F.sum(c).alias(c) for c in _SUMS))
-    days = days.select("BuildingID", "day", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in _SUMS))
-    return running.join(days, ["BuildingID", "day"]).groupBy("BuildingID", "moment").agg(
-        *(F.sum(F.col("sign") * (F.col(c) + F.col(f"{c}_before"))).alias(c) for c in _SUMS)
+    return running.where(sign == 1).join(slots, ["BuildingID", "slot"]).select(
+        *readings.columns, *((F.coalesce(c, F.lit(0)) + F.col(f"{c}_before")).alias(c) for c in _SUMS)
     )
 
 
@@ -79,14 +87,14 @@ def temperature_anomalies(hvac: DataFrame) -> DataFrame:
         "reading_id", "BuildingID", "SystemID", "ReadingTime", "ActualTemp",
         F.timestamp_diff("MICROSECOND", epoch, F.col("ReadingTime")).alias("moment"),
     )
-    enough = baselines(read).where(F.col("readings") >= LEAST_BASELINE)
     n = F.col("readings")
     spread = F.sqrt((n * F.col("squares") - F.col("total") * F.col("total")).cast("double")) / n
-    known = enough.select("BuildingID", "moment", n.alias("baseline_count"), (F.col("total") / n).alias("baseline_mean"),
-                          spread.alias("baseline_stddev"))
-    far = F.abs(F.col("ActualTemp") - F.col("baseline_mean")) > DEVIATIONS * F.col("baseline_stddev") + MARGIN
-    return read.join(known, ["BuildingID", "moment"]).where(far).select(
-        "reading_id", "BuildingID", "SystemID", "ReadingTime", "ActualTemp", "baseline_count", "baseline_mean", "baseline_stddev"
+    known = baselines(read).where(n >= LEAST_BASELINE).select(
+        "reading_id", "BuildingID", "SystemID", "ReadingTime", "ActualTemp",
+        n.alias("baseline_count"), (F.col("total") / n).alias("baseline_mean"), spread.alias("baseline_stddev"),
+    )
+    return known.where(
+        F.abs(F.col("ActualTemp") - F.col("baseline_mean")) > DEVIATIONS * F.col("baseline_stddev") + MARGIN
     )
 
 

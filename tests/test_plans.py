@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.conftest import plan_text
-from tabulon.plans import feeds, sensors, sports, students, text, travel
+from tabulon.plans import anomalies, feeds, sensors, sports, students, text, travel
 
 BATCH_JOBS = [
     text.text_line_count_job, text.text_word_frequencies_job, text.text_space_word_total_job,
@@ -54,3 +54,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 def test_top_per_group_is_limited_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan_text(sensors.building_deviation_ranking_job(spark, small_dir))
+
+
+def test_anomalies_shuffle_the_readings_once(spark, small_dir):
+    """Readings meet in one exchange; the others, three at most, carry the totals of days."""
+    plan = plan_text(anomalies.temperature_anomalies_job(spark, small_dir))
+    assert plan.count("Arguments: hashpartitioning(") <= 4
+    assert plan.count("ReadSchema: ") == 3

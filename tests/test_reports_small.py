@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows
-from tabulon.plans import sensors, sports, students, text, travel, trips
+from tabulon.plans import anomalies, sensors, sports, students, text, travel, trips
 
 
 @pytest.fixture(scope="module")
@@ -276,3 +276,17 @@ def test_recommendations_in_parts(spark, small_dir, monkeypatch):
     monkeypatch.setattr(trips, "PAIRS_AT_ONCE", 500)
     found = trips.destination_recommendations_job(spark, small_dir).collect()
     assert_same_rows(found, duck_rows(trips.DESTINATION_RECOMMENDATIONS_SQL, small_dir))
+
+
+def test_baselines_of_odd_readings(spark):
+    """Copies, gaps, the exact limits of a baseline, moments before 1970, and readings without a building or moment."""
+    hour = 3_600_000_000
+    moments = [-721 * hour, -720 * hour, -1, 0, 0, 1, 24 * hour, 719 * hour, 720 * hour, 720 * hour, 720 * hour + 1, 1441 * hour]
+    rows = [(i, b, m, (i * 7) % 11 - 3) for b in (1, 2) for i, m in enumerate(moments) if b == 1 or i % 3]
+    odd = [(90, None, 5, 1), (91, 1, None, 1)]
+    readings = spark.createDataFrame(rows + odd, "reading_id bigint, BuildingID bigint, moment bigint, ActualTemp int")
+    expected = []
+    for i, b, m, t in rows:
+        before = [x for _, c, at, x in rows if c == b and m - 720 * hour <= at < m]
+        expected.append((i, b, m, t, len(before), sum(before), sum(x * x for x in before)))
+    assert_same_rows(anomalies.baselines(readings).collect(), expected)
