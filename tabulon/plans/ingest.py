incremental_hvac_ingest: read every arrival batch once

Symptom: ingesting readings in batches went over all readings again and again.
Evidence: each batch was evaluated six times, to find its last moment, the readings of that moment, its days, its range of ids and its ids, and to merge it. 15.4 million rows were read and 23 MB shuffled to ingest 180,000 readings in 13 batches.
Fix: the last moments come with the list of periods, a batch is read once and kept on disk while it is merged, and its days and range of ids come from one aggregate. The merge table keeps its commit log in memory instead of reading it for every batch.
Effect: at 1 GB of input CPU 801 -> 995 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 17.81 -> 8.51 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 3526 -> 2936 s, shuffle 13.94 -> 13.94 GB, spill 0.00 -> 0.00 GB, read 106.28 -> 50.65 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1182 -> 900 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 17.85 -> 8.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,14 +108,16 @@ def ingest_in_batches(
         moment = F.lit(latest).cast("timestamp_ntz")
         known = readings.where(received == moment).count() == int(count)
         readings = readings.where(received > moment if known else received >= moment)
-    pending = sorted(r[0] for r in readings.select(arrival_batch(days)).distinct().collect())
-    if max_batches is not None:
-        pending = pending[:max_batches]
+    last = dict(readings.groupBy(arrival_batch(days)).agg(F.max("ReceivedAt").cast("string")).collect())
+    pending = sorted(last)[:max_batches]
     for period in pending:
-        batch = readings.where(in_arrival_batch(period, days)).select(*READING_COLUMNS)
-        latest = batch.agg(F.max("ReceivedAt").cast("string")).first()[0]
-        count = batch.where(received == F.lit(latest).cast("timestamp_ntz")).count()
-        table.merge(batch, table.next_batch(), note=f"{latest}|{count}")
+        # Counting and merging go over a batch several times; its readings are read once and kept on disk meanwhile.
+        batch = readings.where(in_arrival_batch(period, days)).select(*READING_COLUMNS).persist(StorageLevel.DISK_ONLY)
+        try:
+            count = batch.where(received == F.lit(last[period]).cast("timestamp_ntz")).count()
+            table.merge(batch, table.next_batch(), note=f"{last[period]}|{count}")
+        finally:
+            batch.unpersist()
     return len(pending)
 
 

@@ -27,7 +27,7 @@ import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +63,7 @@ class MergeTable:
         self.order = list(order)
         self.partition_name = partition_name
         self.partition_value = partition_value
-        self._committed: dict[int, str] | None = None
-        self._notes: dict[int, str] = {}
+        self._committed: dict[int, Row] | None = None
 
     @property
     def attempts_path(self) -> str:
@@ -76,21 +75,16 @@ class MergeTable:
         except AnalysisException:
             return None
 
-    def committed(self) -> dict[int, str]:
-        """The committed attempt of each batch (a small table: one row per commit).
+    def committed(self) -> dict[int, Row]:
+        """The log's record of each committed batch (a small table: one row per commit).
 
         Read once per ``MergeTable`` object and then kept up to date by its
         own commits; one job owns a table at a time.
         """
         if self._committed is None:
             log = self._read_json("_log", _LOG_SCHEMA)
-            latest: dict[int, tuple[int, str]] = {}
-            if log is not None:
-                for r in log.collect():
-                    if r["batch"] not in latest or r["committed_at"] > latest[r["batch"]][0]:
-                        latest[r["batch"]] = (r["committed_at"], r["attempt"])
-                        self._notes[r["batch"]] = r["note"] or ""
-            self._committed = {b: a for b, (_, a) in latest.items()}
+            records = [] if log is None else log.collect()
+            self._committed = {r["batch"]: r for r in sorted(records, key=lambda r: r["committed_at"])}
         return self._committed
 
     def last_committed(self) -> int | None:
@@ -101,7 +95,7 @@ class MergeTable:
     def last_note(self) -> str:
         """The note of the last committed batch; empty without one."""
         last = self.last_committed()
-        return "" if last is None else self._notes[last]
+        return "" if last is None else self.committed()[last]["note"] or ""
 
     def next_batch(self) -> int:
         """A batch number that no commit has used."""
@@ -117,28 +111,20 @@ class MergeTable:
         listed, so reads do not slow down as superseded attempts pile up.
         The map from partition to attempt has one row per partition value.
         """
-        log = self._read_json("_log", _LOG_SCHEMA)
-        committed = self.spark.createDataFrame(list(self.committed().items()), "batch bigint, attempt string")
-        current = (
-            log.join(committed, ["batch", "attempt"], "left_semi")
-            .select("batch", "attempt", F.explode("parts").alias("part"))
-            .groupBy("part")
-            .agg(F.max_by("attempt", "batch").alias("attempt"))
-            .collect()
-        )
-        live = sorted({r["attempt"] for r in current})
+        homes = {part: r["attempt"] for _, r in sorted(self.committed().items()) for part in r["parts"]}
+        live = sorted(set(homes.values()))
         if not live:
             return None
         files = self.spark.read.option("basePath", self.attempts_path).parquet(
             *[f"{self.attempts_path}/attempt={a}" for a in live]
         )
         part_type = files.schema[self.partition_name].dataType
-        homes = self.spark.createDataFrame(
-            [(r["attempt"], r["part"]) for r in current], "attempt string, part string"
-        ).select(F.col("attempt").alias("_home"), F.col("part").cast(part_type).alias("_part"))
+        current = self.spark.createDataFrame(list(homes.items()), "_part string, _home string").select(
+            "_home", F.col("_part").cast(part_type)
+        )
         # Null-safe on the partition value: rows without one live in a partition of their own.
-        match = (files["attempt"] == homes["_home"]) & files[self.partition_name].eqNullSafe(homes["_part"])
-        return files.join(F.broadcast(homes), match, "left_semi").drop("attempt")
+        match = (files["attempt"] == current["_home"]) & files[self.partition_name].eqNullSafe(current["_part"])
+        return files.join(F.broadcast(current), match, "left_semi").drop("attempt")
 
     def read(self) -> DataFrame | None:
         """The current table without its partition column, or None before the first row."""
@@ -146,30 +132,36 @@ class MergeTable:
         return None if files is None else files.drop(self.partition_name)
 
     def merge(self, updates: DataFrame, batch: int, note: str = "") -> None:
-        """Merge ``updates`` as batch number ``batch``; safe to repeat after a stop."""
+        """Merge ``updates`` as batch number ``batch``; safe to repeat after a stop.
+
+        ``updates`` is evaluated up to three times; persist it if reading it
+        again costs more than a copy on disk.
+        """
         if batch in self.committed():
             return
         rows = updates.withColumn(self.partition_name, self.partition_value)
-        touched = {r[0] for r in rows.select(self.partition_name).distinct().collect()}
-        current = None
         files = self._current_files() if self.committed() else None
-        if files is not None:
+        current = None
+        if files is None:
+            touched = {r[0] for r in rows.select(self.partition_name).distinct().collect()}
+        else:
+            key = self.keys[0]
+            spans = rows.groupBy(self.partition_name).agg(F.min(key), F.max(key)).collect()
             # A new version may belong to another partition than the one that holds the old version.
-            same = files.where(self._key_range(rows)).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-            touched |= {r[0] for r in same.select(self.partition_name).distinct().collect()}
+            near = files.where(self._key_range([k for _, *span in spans for k in span if k is not None]))
+            same = near.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+            touched = {r[0] for r in spans} | {r[0] for r in same.select(self.partition_name).distinct().collect()}
             current = files.where(self._in_partitions(touched)).select(*rows.columns)
         self.replace(merge_latest(current, rows, self.keys, self.order), touched, batch, note)
 
-    def _key_range(self, rows: DataFrame) -> Column:
-        """A filter for the rows whose first key is in the range of those of ``rows``.
+    def _key_range(self, keys: list) -> Column:
+        """A filter for the rows whose first key is in the range of ``keys``.
 
         Keys that are given out in order of arrival lie close together in the
         files of a partition, so a scan passes over nearly all of them by
         their least and greatest key.
         """
-        key = self.keys[0]
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        return F.lit(False) if low is None else F.col(key).between(F.lit(low), F.lit(high))
+        return F.col(self.keys[0]).between(F.lit(min(keys)), F.lit(max(keys))) if keys else F.lit(False)
 
     def _in_partitions(self, values: Iterable) -> Column:
         part = F.col(self.partition_name)
@@ -195,9 +187,7 @@ class MergeTable:
 
     def partitions_of(self, batch: int) -> list[str | None]:
         """The partitions that a committed batch has rewritten, as text."""
-        log = self._read_json("_log", _LOG_SCHEMA)
-        mine = log.where((F.col("batch") == batch) & (F.col("attempt") == self.committed()[batch]))
-        return mine.first()["parts"]
+        return self.committed()[batch]["parts"]
 
     def read_partitions(self, partitions: Iterable) -> DataFrame:
         """The current rows of some partitions, with the partition column."""
@@ -209,8 +199,6 @@ class MergeTable:
         The record is one small file written by one task, so it appears
         whole or not at all.
         """
-        self.spark.createDataFrame(
-            [(batch, attempt, parts, note, time.time_ns())], _LOG_SCHEMA
-        ).coalesce(1).write.mode("append").json(f"{self.root}/_log")
-        self.committed()[batch] = attempt
-        self._notes[batch] = note
+        record = Row(batch=batch, attempt=attempt, parts=parts, note=note, committed_at=time.time_ns())
+        self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        self.committed()[batch] = record

@@ -73,6 +73,24 @@ def test_ingest_takes_the_rest_of_a_period(spark, odd_dir, scratch):
     assert_same_rows(got, duck_rows(ingest.LATEST_READINGS_SQL, odd_dir))
 
 
+def test_ingest_reads_each_batch_once(spark, scratch):
+    """The readings are gone over once to find the periods, and then once for every period."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def reading(day):
+        seen.add(1)
+        moment = datetime.datetime(2025, 3, day)
+        return day, 1, moment, moment, 1, 1, 70, 70 + day
+
+    columns = "reading_id bigint, BuildingID bigint, ReadingTime timestamp_ntz, ReceivedAt timestamp_ntz, " \
+              "SystemID int, SystemAge int, TargetTemp int, ActualTemp int"
+    readings = spark.createDataFrame(spark.sparkContext.parallelize([1, 2, 3], 1).map(reading), columns)
+    table = ingest.readings_table(spark, _fresh(scratch, "read-once-"))
+    assert ingest.ingest_in_batches(table, readings, days=1) == 3
+    assert seen.value == 3 * (1 + 3)
+    assert table.read().count() == 3
+
+
 def test_correction_with_another_date_replaces_the_reading(spark, scratch):
     columns = "reading_id bigint, BuildingID bigint, ReadingTime timestamp_ntz, ReceivedAt timestamp_ntz, " \
               "SystemID int, SystemAge int, TargetTemp int, ActualTemp int"
