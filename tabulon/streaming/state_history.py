@@ -11,6 +11,7 @@ days: a change that only repeats the state of the day before is no change.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,7 +78,12 @@ def building_state_history_stream(
     changes = MergeTable(spark, f"{work_dir}/changes", [*SYSTEM, "ReadingTime"], [], "reading_date", F.to_date("ReadingTime"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        readings.merge(batch.select(*READING_COLUMNS), batch_id)
+        # Merging goes over a batch several times; its files are read once and the readings kept on disk meanwhile.
+        received = batch.select(*READING_COLUMNS).persist(StorageLevel.DISK_ONLY)
+        try:
+            readings.merge(received, batch_id)
+        finally:
+            received.unpersist()
         if days := readings.partitions_of(batch_id):
             changes.replace(state_changes(readings.read_partitions(days), "reading_date"), days, batch_id)
 

@@ -70,6 +70,26 @@ def land(spark, folder: str, rows: list[tuple], number: int) -> None:
     spark.createDataFrame(rows, READINGS).coalesce(1).write.parquet(f"{folder}/arrival={number:03d}")
 
 
+def test_each_arrival_is_read_once(spark, scratch, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    arrivals = state_history.arrivals
+    monkeypatch.setattr(state_history, "arrivals", lambda *args: arrivals(*args).mapInArrow(counted, READINGS))
+    folder = os.path.join(scratch, "history-read-once")
+    rows = made_up_readings(5, 60)
+    land(spark, folder, rows[:30], 0)
+    land(spark, folder, rows[30:], 1)
+    schema = spark.createDataFrame([], READINGS).schema
+    got = building_state_history_stream(spark, f"{folder}/*", schema, os.path.join(scratch, "history-read-once-work")).collect()
+    assert_same_rows(got, plainly(rows))
+    assert seen.value == len(rows)
+
+
 def test_history_grows_with_arrivals(spark, scratch):
     """After each arrival the history is that of all readings so far, however they were split."""
     rows = made_up_readings(1, 400)
